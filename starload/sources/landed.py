@@ -62,7 +62,8 @@ def decode(landed: DataFrame, kind: str) -> DataFrame:
     """Decode each landed row: usability, error reason, lateness and typed payload.
 
     Columns: kind, fetch_id, run_date, request_key, status, fetched_at, usable,
-    error, late, field_count, payload (typed struct, null unless usable).
+    error, late, field_count, body_hash (64-bit hash of the raw body, to compare
+    bodies without moving them) and payload (typed struct, null unless usable).
     A response is usable when its status is 200 and its body is exactly one
     JSON object. Decoding never fails: bad bodies get a reason instead.
     """
@@ -104,6 +105,7 @@ def decode(landed: DataFrame, kind: str) -> DataFrame:
             error.alias("error"),
             (X.utc_date(F.col("fetched_at")) > F.col("run_date")).alias("late"),
             F.when(F.col("usable"), F.size("_keys")).alias("field_count"),
+            F.xxhash64("body").alias("body_hash"),
             F.when(F.col("usable"), payload).alias("payload"),
         )
     )
