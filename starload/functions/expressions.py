@@ -107,7 +107,7 @@ def float_text(value: Column) -> Column:
     """
     magnitude = F.abs(value)
     plain = F.regexp_replace(
-        F.regexp_replace(value.cast("decimal(38,12)").cast("string"), "0+$", ""), r"\.$", ".0"
+        F.regexp_replace(value.cast("decimal(38,21)").cast("string"), "0+$", ""), r"\.$", ".0"
     )
     java = value.cast("string")
     mantissa = F.regexp_replace(F.regexp_extract(java, "^(-?[0-9.]+)E", 1), r"\.0$", "")
