@@ -19,6 +19,8 @@ DIRECTOR_JOB = "Director"
 PLACE_SEPARATOR = ", "
 # Widest text a warehouse column accepts, in UTF-8 bytes.
 MAX_TEXT_BYTES = 255
+# Characters JSON allows around a value.
+JSON_BLANKS = " \t\n\r"
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
@@ -34,7 +36,8 @@ def json_object_keys_checked(body: Column) -> Column:
     json_object_keys rejects truncated text, HTML and non-objects; the extra
     test on the closing brace rejects text trailing a complete object.
     """
-    return F.when(body.rlike(r"\}\s*$"), F.json_object_keys(body))
+    ends_as_object = F.rtrim(body, F.lit(JSON_BLANKS)).endswith("}")
+    return F.when(ends_as_object, F.json_object_keys(body))
 
 
 def release_year(release_date: Column) -> Column:

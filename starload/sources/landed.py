@@ -23,18 +23,17 @@ def read_landed(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return spark.read.schema(S.landed_schema(kind)).parquet(path)
 
 
-def _listing_payload(body: Column) -> Column:
-    parsed = F.from_json(body, S.LISTING_BODY)
+def _listing_payload(parsed: Column) -> Column:
     return F.struct(
         parsed["total_pages"].alias("total_pages"),
         parsed["results"].alias("results"),
     )
 
 
-def _movie_payload(body: Column, keys: Column) -> Column:
-    parsed = F.from_json(body, S.MOVIE_BODY)
+def _movie_payload(parsed: Column, keys: Column) -> Column:
     crew = parsed["credits"]["crew"]
-    director = X.first_director(crew)
+    directors = F.col("_directors")
+    director = F.get(directors, 0)
     return F.struct(
         *[parsed[m].alias(m) for m in S.MEASURES],
         X.missing_keys(keys, S.MEASURES).alias("missing_fields"),
@@ -42,13 +41,12 @@ def _movie_payload(body: Column, keys: Column) -> Column:
         director.isNotNull().alias("has_director"),
         director["id"].alias("director_id"),
         director["name"].alias("director_name"),
-        F.coalesce(F.size(X.directors_of(crew)), F.lit(0)).alias("directors"),
+        F.coalesce(F.size(directors), F.lit(0)).alias("directors"),
         X.first_language(parsed["spoken_languages"]).alias("language"),
     )
 
 
-def _person_payload(body: Column, keys: Column) -> Column:
-    parsed = F.from_json(body, S.PERSON_BODY)
+def _person_payload(parsed: Column, keys: Column) -> Column:
     return F.struct(
         parsed["name"].alias("name"),
         parsed["birthday"].alias("birthday"),
@@ -58,6 +56,9 @@ def _person_payload(body: Column, keys: Column) -> Column:
     )
 
 
+BODY_SCHEMA = {S.LISTING: S.LISTING_BODY, S.MOVIE: S.MOVIE_BODY, S.PERSON: S.PERSON_BODY}
+
+
 def decode(landed: DataFrame, kind: str) -> DataFrame:
     """Decode each landed row: usability, error reason, lateness and typed payload.
 
@@ -66,23 +67,21 @@ def decode(landed: DataFrame, kind: str) -> DataFrame:
     bodies without moving them) and payload (typed struct, null unless usable).
     A response is usable when its status is 200 and its body is exactly one
     JSON object. Decoding never fails: bad bodies get a reason instead.
+
+    Each body is parsed once for its keys and once for its typed fields; the
+    parsed values sit in their own columns, so the optimizer does not inline a
+    separate parse for every field that is read.
     """
     body = F.col("body")
-    keys = F.when(F.col("status") == 200, X.json_object_keys_checked(body))
-    usable = (F.col("status") == 200) & keys.isNotNull()
-    if kind == S.LISTING:
-        payload = _listing_payload(body)
-    elif kind == S.MOVIE:
-        payload = _movie_payload(body, F.col("_keys"))
-    else:
-        payload = _person_payload(body, F.col("_keys"))
+    keys = F.col("_keys")
+    parsed = F.col("_parsed")
     error = (
         F.when(F.col("usable"), F.lit(None).cast("string"))
         .when(F.col("status") != 200, F.lit("status"))
         .when(body.isNull(), F.lit("null_body"))
         .otherwise(F.lit("unparsable"))
     )
-    return (
+    rows = (
         landed.select(
             F.lit(kind).alias("kind"),
             "fetch_id",
@@ -91,23 +90,31 @@ def decode(landed: DataFrame, kind: str) -> DataFrame:
             "status",
             "fetched_at",
             "body",
-            keys.alias("_keys"),
-        )
-        .withColumn("usable", usable)
-        .select(
-            "kind",
-            "fetch_id",
-            "run_date",
-            "request_key",
-            "status",
-            "fetched_at",
-            "usable",
-            error.alias("error"),
-            (X.utc_date(F.col("fetched_at")) > F.col("run_date")).alias("late"),
-            F.when(F.col("usable"), F.size("_keys")).alias("field_count"),
-            F.xxhash64("body").alias("body_hash"),
-            F.when(F.col("usable"), payload).alias("payload"),
+            F.when(F.col("status") == 200, X.json_object_keys_checked(body)).alias("_keys"),
         )
+        .withColumn("usable", (F.col("status") == 200) & keys.isNotNull())
+        .withColumn("_parsed", F.when(F.col("usable"), F.from_json(body, BODY_SCHEMA[kind])))
+    )
+    if kind == S.MOVIE:
+        rows = rows.withColumn("_directors", X.directors_of(parsed["credits"]["crew"]))
+        payload = _movie_payload(parsed, keys)
+    elif kind == S.PERSON:
+        payload = _person_payload(parsed, keys)
+    else:
+        payload = _listing_payload(parsed)
+    return rows.select(
+        "kind",
+        "fetch_id",
+        "run_date",
+        "request_key",
+        "status",
+        "fetched_at",
+        "usable",
+        error.alias("error"),
+        (X.utc_date(F.col("fetched_at")) > F.col("run_date")).alias("late"),
+        F.when(F.col("usable"), F.size(keys)).alias("field_count"),
+        F.xxhash64("body").alias("body_hash"),
+        F.when(F.col("usable"), payload).alias("payload"),
     )
 
 
