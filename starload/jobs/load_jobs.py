@@ -394,3 +394,53 @@ def warehouse_after_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.join(m, "movie_id", "left").join(d, "director_id", "left").select(
         *S.FACT.fieldNames(), "title", "language", "name", "birth_country"
     )
+
+
+# Reference SQL (DuckDB, over the tables registered as views) -------------------
+
+# Distinct stored keys of each warehouse table with their copies.
+STORED_KEYS_SQL = """
+SELECT 'movie' AS table_name, movie_id, NULL::BIGINT AS director_id, NULL::DATE AS snapshot_date, count(*)::BIGINT AS copies
+FROM dw_movie GROUP BY movie_id
+UNION ALL SELECT 'director', NULL, director_id, NULL, count(*) FROM dw_director GROUP BY director_id
+UNION ALL SELECT 'fact', movie_id, director_id, snapshot_date, count(*) FROM dw_fact GROUP BY movie_id, director_id, snapshot_date
+UNION ALL SELECT 'date', NULL, NULL, snapshot_date, count(*) FROM dw_date GROUP BY snapshot_date
+"""
+
+# Keys stored more than once, with copies and distinct whole-row variants.
+REPEATED_STORED_KEYS_SQL = """
+WITH m AS (SELECT movie_id, count(*) AS c FROM dw_movie GROUP BY ALL),
+     d AS (SELECT director_id, count(*) AS c FROM dw_director GROUP BY ALL),
+     f AS (SELECT movie_id, director_id, snapshot_date, count(*) AS c FROM dw_fact GROUP BY ALL),
+     t AS (SELECT snapshot_date, count(*) AS c FROM dw_date GROUP BY ALL),
+     mv AS (SELECT movie_id, count(*) AS v FROM (SELECT DISTINCT * FROM dw_movie) GROUP BY movie_id),
+     dv AS (SELECT director_id, count(*) AS v FROM (SELECT DISTINCT * FROM dw_director) GROUP BY director_id),
+     fv AS (SELECT movie_id, director_id, snapshot_date, count(*) AS v FROM (SELECT DISTINCT * FROM dw_fact) GROUP BY ALL),
+     tv AS (SELECT snapshot_date, count(*) AS v FROM (SELECT DISTINCT * FROM dw_date) GROUP BY snapshot_date)
+SELECT 'movie' AS table_name, movie_id, NULL::BIGINT AS director_id, NULL::DATE AS snapshot_date, c::BIGINT AS copies, v::BIGINT AS variants
+FROM m JOIN mv USING (movie_id) WHERE c > 1
+UNION ALL SELECT 'director', NULL, director_id, NULL, c, v FROM d JOIN dv USING (director_id) WHERE c > 1
+UNION ALL SELECT 'fact', movie_id, director_id, snapshot_date, c, v FROM f JOIN fv USING (movie_id, director_id, snapshot_date) WHERE c > 1
+UNION ALL SELECT 'date', NULL, NULL, snapshot_date, c, v FROM t JOIN tv USING (snapshot_date) WHERE c > 1
+"""
+
+# Stored facts whose movie, director or date has no dimension row.
+ORPHAN_FACTS_SQL = """
+WITH flagged AS (
+    SELECT f.movie_id, f.director_id, f.snapshot_date,
+           list_filter([
+               CASE WHEN f.movie_id NOT IN (SELECT movie_id FROM dw_movie) THEN 'movie' END,
+               CASE WHEN f.director_id NOT IN (SELECT director_id FROM dw_director) THEN 'director' END,
+               CASE WHEN f.snapshot_date NOT IN (SELECT snapshot_date FROM dw_date) THEN 'date' END
+           ], lambda x: x IS NOT NULL) AS missing
+    FROM dw_fact f
+)
+SELECT * FROM flagged WHERE len(missing) > 0
+"""
+
+# Run dates of the listing that the date dimension lacks.
+UNSTORED_RUN_DATES_SQL = """
+SELECT DISTINCT run_date AS snapshot_date, year(run_date)::INTEGER AS year, month(run_date)::INTEGER AS month,
+       day(run_date)::INTEGER AS day
+FROM listing_pages WHERE run_date NOT IN (SELECT snapshot_date FROM dw_date)
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions import expressions as X
+from starload.jobs.staging_jobs import LISTING_SLOTS_SQL
 from starload.operators.keys import first_per_key, null_safe_condition
 from starload.plans.staging import Staging
 from starload.sources import landed as L
@@ -312,3 +313,41 @@ def birthplace_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where(~F.col("birth_country").eqNullSafe(F.col("reference_country")))
     )
+
+
+# Reference SQL (DuckDB, over the tables registered as views) -------------------
+
+# For every listed movie: first and last listed date, days listed, slots and best rank.
+MOVIE_LISTING_SPAN_SQL = f"""
+SELECT movie_id, min(run_date) AS first_date, max(run_date) AS last_date,
+       count(DISTINCT run_date)::BIGINT AS days_listed, count(*)::BIGINT AS slots, min(rank) AS best_rank
+FROM ({LISTING_SLOTS_SQL}) WHERE movie_id IS NOT NULL GROUP BY movie_id
+"""
+
+# Each movie's best daily rank and its move since the calendar day before.
+DAILY_RANK_MOVES_SQL = f"""
+WITH best AS (
+    SELECT run_date, movie_id, min(rank) AS rank FROM ({LISTING_SLOTS_SQL})
+    WHERE movie_id IS NOT NULL GROUP BY run_date, movie_id
+)
+SELECT b.run_date, b.movie_id, b.rank, p.rank AS prev_rank, p.rank - b.rank AS rank_change
+FROM best b LEFT JOIN best p ON p.movie_id = b.movie_id AND p.run_date = b.run_date - INTERVAL 1 DAY
+"""
+
+# Per run date: landed and usable listing pages, gaps, announced page count and short pages.
+LISTING_PAGE_COVERAGE_SQL = """
+WITH flagged AS (
+    SELECT DISTINCT fetch_id, run_date, page, status, fetched_at, body,
+           coalesce(CASE WHEN status = 200 AND json_valid(body) THEN json_type(body::JSON) = 'OBJECT' END, false) AS usable
+    FROM listing_pages
+), pages AS (
+    SELECT run_date, page, bool_or(usable) AS has_usable,
+           arg_max(CASE WHEN usable THEN body END, (fetched_at, fetch_id)) FILTER (WHERE usable) AS body
+    FROM flagged GROUP BY run_date, page
+)
+SELECT run_date, count(*)::BIGINT AS pages_landed, count(*) FILTER (WHERE has_usable)::BIGINT AS pages_usable,
+       min(page) AS min_page, max(page) AS max_page, (max(page) - min(page) + 1 - count(*))::BIGINT AS gaps,
+       max(TRY_CAST(json_extract(body, '$.total_pages') AS INTEGER)) AS announced,
+       count(*) FILTER (WHERE has_usable AND json_array_length(json_extract(body, '$.results')) < 20)::BIGINT AS short_pages
+FROM pages GROUP BY run_date
+"""

@@ -266,3 +266,102 @@ def star_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The star schema of every run date: each fact with its three dimensions."""
     return star_join(_staging(spark, tables_dir))
 
+
+
+# Reference SQL (DuckDB, over the tables registered as views) -------------------
+
+# Every distinct landed response of the three kinds, decoded.
+DECODED_RESPONSES_SQL = """
+WITH landed AS (
+    SELECT 'listing' AS kind, fetch_id, run_date, page::BIGINT AS request_key, status, fetched_at, body FROM listing_pages
+    UNION ALL
+    SELECT 'movie', fetch_id, run_date, movie_id, status, fetched_at, body FROM movie_details
+    UNION ALL
+    SELECT 'person', fetch_id, run_date, person_id, status, fetched_at, body FROM person_details
+), flagged AS (
+    SELECT *, coalesce(CASE WHEN status = 200 AND json_valid(body) THEN json_type(body::JSON) = 'OBJECT' END, false) AS usable
+    FROM (SELECT DISTINCT * FROM landed)
+)
+SELECT kind, fetch_id, run_date, request_key, status, usable,
+       CASE WHEN usable THEN NULL WHEN status <> 200 THEN 'status' WHEN body IS NULL THEN 'null_body' ELSE 'unparsable' END AS error,
+       CAST(timezone('UTC', fetched_at) AS DATE) > run_date AS late,
+       CASE WHEN usable THEN len(json_keys(body::JSON))::INTEGER END AS field_count
+FROM flagged
+"""
+
+# One chosen response per run date and listing page.
+CHOSEN_LISTING_PAGES_SQL = """
+WITH flagged AS (
+    SELECT DISTINCT fetch_id, run_date, page, status, fetched_at, body,
+           coalesce(CASE WHEN status = 200 AND json_valid(body) THEN json_type(body::JSON) = 'OBJECT' END, false) AS usable
+    FROM listing_pages
+)
+SELECT run_date, page,
+       arg_max(fetch_id, (fetched_at, fetch_id)) FILTER (WHERE usable) AS fetch_id,
+       max(fetched_at) FILTER (WHERE usable) AS fetched_at,
+       arg_max(item_count, (fetched_at, fetch_id)) FILTER (WHERE usable) AS item_count,
+       count(DISTINCT fetch_id) AS responses
+FROM (
+    SELECT *, CASE WHEN usable THEN json_array_length(json_extract(body, '$.results'))::INTEGER END AS item_count
+    FROM flagged
+) GROUP BY run_date, page
+"""
+
+# One ordered row per listing slot of the chosen pages.
+LISTING_SLOTS_SQL = """
+WITH flagged AS (
+    SELECT DISTINCT fetch_id, run_date, page, status, fetched_at, body,
+           coalesce(CASE WHEN status = 200 AND json_valid(body) THEN json_type(body::JSON) = 'OBJECT' END, false) AS usable
+    FROM listing_pages
+), chosen AS (
+    SELECT run_date, page, arg_max(body, (fetched_at, fetch_id)) AS body
+    FROM flagged WHERE usable GROUP BY run_date, page
+), pages AS (
+    SELECT run_date, page, json_extract(body, '$.results') AS results,
+           coalesce(json_array_length(json_extract(body, '$.results')), 0) AS n
+    FROM chosen
+), offsets AS (
+    SELECT *, coalesce(sum(n) OVER (PARTITION BY run_date ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offset_
+    FROM pages
+), items AS (
+    SELECT run_date, page, offset_, unnest(range(n::BIGINT)) AS pos, results FROM offsets
+)
+SELECT run_date, page, pos::INTEGER AS pos, (offset_ + pos + 1)::BIGINT AS rank,
+       TRY_CAST(json_extract(results, '$[' || pos || '].id') AS BIGINT) AS movie_id,
+       json_extract_string(results, '$[' || pos || '].title') AS title,
+       json_extract_string(results, '$[' || pos || '].release_date') AS release_date,
+       TRY_CAST(json_extract(results, '$[' || pos || '].vote_average') AS DOUBLE) AS listing_rating
+FROM items
+"""
+
+# The first 15 listing slots of each run date.
+FIRST_15_SLOTS_SQL = f"SELECT * FROM ({LISTING_SLOTS_SQL}) WHERE rank <= 15"
+
+# Release year of every listing slot.
+SLOT_RELEASE_YEARS_SQL = f"""
+SELECT run_date, page, pos, release_date,
+       CASE WHEN regexp_full_match(substr(release_date, 1, 4), '[0-9]{{4}}') THEN substr(release_date, 1, 4)::INTEGER END AS release_year
+FROM ({LISTING_SLOTS_SQL})
+"""
+
+# The first-listed slot of each movie per run date.
+FIRST_SLOT_PER_MOVIE_SQL = f"""
+SELECT run_date, movie_id,
+       arg_min(page, rank) AS page, arg_min(pos, rank) AS pos, min(rank) AS rank,
+       arg_min(title, rank) AS title, arg_min(release_date, rank) AS release_date,
+       arg_min(listing_rating, rank) AS listing_rating, count(*)::BIGINT AS slots
+FROM ({LISTING_SLOTS_SQL}) WHERE movie_id IS NOT NULL GROUP BY run_date, movie_id
+"""
+
+# Listing pages a run limited to 15 movies reads, per run date.
+PAGES_FOR_15_SQL = """
+SELECT DISTINCT run_date, page, least(20, 15 - 20 * (page - 1))::INTEGER AS needed_items
+FROM listing_pages WHERE page BETWEEN 1 AND 1
+"""
+
+# The date dimension: one row per run date of the listing.
+RUN_DATES_SQL = """
+SELECT DISTINCT run_date AS snapshot_date, year(run_date)::INTEGER AS year, month(run_date)::INTEGER AS month,
+       day(run_date)::INTEGER AS day
+FROM listing_pages
+"""
