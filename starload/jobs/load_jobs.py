@@ -319,16 +319,30 @@ def fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _kept_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One history row per movie and date: smallest director id, then largest vote count."""
+    """One history row per movie and date: smallest director id, then largest vote count.
+
+    Further ties go to the larger rating, popularity and revenue; nulls lose.
+    Chosen with a partially aggregated min_by, so a key stored many times is
+    combined map-side.
+    """
     h = fact_history(spark, tables_dir)
-    w = Window.partitionBy("movie_id", "snapshot_date").orderBy(
-        F.col("director_id").asc_nulls_last(),
-        F.col("vote_count").desc_nulls_last(),
-        F.col("rating").desc_nulls_last(),
-        F.col("popularity").desc_nulls_last(),
-        F.col("revenue").desc_nulls_last(),
+
+    def larger_first(c: str):
+        return [F.col(c).isNull(), -F.col(c).cast("double")]
+
+    order = F.struct(
+        F.col("director_id").isNull(),
+        F.col("director_id"),
+        *larger_first("vote_count"),
+        *larger_first("rating"),
+        *larger_first("popularity"),
+        *larger_first("revenue"),
+    )
+    values = ["director_id", "rating", "vote_count", "popularity", "revenue"]
+    kept = h.groupBy("movie_id", "snapshot_date").agg(F.min_by(F.struct(*values), order).alias("_k"))
+    return kept.select(
+        "movie_id", F.col("_k.director_id").alias("director_id"), "snapshot_date", *[F.col(f"_k.{v}").alias(v) for v in values[1:]]
     )
-    return h.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
 
 def movie_measure_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -245,16 +245,13 @@ def fact_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_join(st: Staging) -> DataFrame:
-    """Each staged fact joined to its staged movie, director and date rows of the same run date."""
-    f = st.fact
-    m = st.dim_movie
-    d = st.dim_director
-    t = st.dim_date
-    joined = (
-        f.join(m, ["snapshot_date", "movie_id"])
-        .join(d, ["snapshot_date", "director_id"])
-        .join(t, ["snapshot_date"])
-    )
+    """Each staged fact joined to its staged movie, director and date rows of the same run date.
+
+    Facts and movie rows share one per-movie aggregate, so only the director
+    and date rows are joined.
+    """
+    first = st.first_slots.withColumnRenamed("run_date", "snapshot_date").drop("director_name", "birth_date", "birth_country")
+    joined = first.join(st.dim_director, ["snapshot_date", "director_id"]).join(st.dim_date, ["snapshot_date"])
     return joined.select(
         "movie_id", "director_id", "snapshot_date", *FACT_MEASURES,
         "title", "release_year", "listing_rating", "runtime", "language", "budget",

@@ -299,19 +299,31 @@ class Staging:
 
     # Staged star tables ---------------------------------------------------------
 
+    @cached_property
+    def first_slots(self) -> DataFrame:
+        """Per run date and movie, every staged value taken from its first-listed accepted slot.
+
+        A movie's director comes from its one chosen detail of the date, so the
+        key (run_date, movie_id, director_id) is one row per movie and date, and
+        the movie, director and fact values all come from one aggregation.
+        """
+        values = ["rank", *MOVIE_COLS[1:], "director_name", "birth_date", "birth_country", *FACT_MEASURES]
+        return first_per_key(self.enriched, ["run_date", "movie_id", "director_id"], "rank", values)
+
     @cached_property
     def dim_movie(self) -> DataFrame:
         """One row per run date and movie, from its first-listed accepted slot."""
-        values = [c for c in MOVIE_COLS if c != "movie_id"]
-        return first_per_key(self.enriched, ["run_date", "movie_id"], "rank", values).select(
-            F.col("run_date").alias("snapshot_date"), "movie_id", *values
-        )
+        return self.first_slots.select(F.col("run_date").alias("snapshot_date"), *MOVIE_COLS)
 
     @cached_property
     def dim_director(self) -> DataFrame:
-        """One row per run date and director, from the first-listed accepted slot naming them."""
+        """One row per run date and director, from the first-listed accepted slot naming them.
+
+        That slot is the first slot of one of the director's movies, so the
+        per-movie rows are enough.
+        """
         values = ["director_name", "birth_date", "birth_country"]
-        return first_per_key(self.enriched, ["run_date", "director_id"], "rank", values).select(
+        return first_per_key(self.first_slots, ["run_date", "director_id"], "rank", values).select(
             F.col("run_date").alias("snapshot_date"),
             "director_id",
             F.col("director_name").alias("name"),
@@ -322,8 +334,7 @@ class Staging:
     @cached_property
     def fact(self) -> DataFrame:
         """One snapshot fact per movie, first director and run date, with the detail's measures."""
-        picked = first_per_key(self.enriched, ["run_date", "movie_id", "director_id"], "rank", FACT_MEASURES)
-        return picked.select("movie_id", "director_id", F.col("run_date").alias("snapshot_date"), *FACT_MEASURES)
+        return self.first_slots.select("movie_id", "director_id", F.col("run_date").alias("snapshot_date"), *FACT_MEASURES)
 
     @cached_property
     def dim_date(self) -> DataFrame:
