@@ -13,11 +13,13 @@ Several run dates load in one pass. Because stored rows never change, the rows
 day k adds are the staged rows of day k whose key is neither stored at the
 start nor staged on an earlier day, so each key is added on its first staged
 date. The deltas of all days are computed once and then appended one date at a
-time, in date order, so a stop leaves the warehouse as after some day.
+time, in date order (tables with nothing new that day are skipped), so a stop
+leaves the warehouse as after some day.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,14 +104,17 @@ def load(
         deltas[t] = materialize(delta, f"{work_dir}/delta/{t}", "load_date")
     if dates is None:
         dates = [r.snapshot_date for r in staged["date"].select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    added_counts = materialize(_counts(deltas, "added"), f"{work_dir}/added_counts")
+    nonempty = {(r.load_date, r.table_name) for r in added_counts.where(F.col("added") > 0).collect()}
     for d in dates:
         for t in ALL_TABLES:
+            if (d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)), t) not in nonempty:
+                continue
             day = deltas[t].where(F.col("load_date") == F.lit(d).cast("date"))
             warehouse.append(t, day)
     staged_counts = _counts(
         {t: df.withColumn("load_date", F.col("snapshot_date")) for t, df in staged.items()}, "staged"
     )
-    added_counts = _counts(deltas, "added")
     rejected = st.checked.where(F.size("reasons") > 0).groupBy("run_date").agg(F.count(F.lit(1)).alias("rejected"))
     return LoadResult(staged_counts, added_counts, deltas, rejected)
 
