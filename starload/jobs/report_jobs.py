@@ -178,6 +178,32 @@ def movie_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def listing_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date: movies listed, and those that entered or dropped out since the previous run date."""
+    s = _staging(spark, tables_dir).all_slots
+    listed = s.where(F.col("movie_id").isNotNull()).select("run_date", "movie_id").distinct()
+    dates = s.select("run_date").distinct()
+    order = Window.orderBy("run_date")
+    steps = dates.select(F.col("run_date").alias("prev_date"), F.lead("run_date").over(order).alias("run_date")).where(
+        F.col("run_date").isNotNull()
+    )
+    carried = listed.withColumnRenamed("run_date", "prev_date").join(steps, "prev_date").select(
+        "run_date", "movie_id", F.lit(True).alias("_before")
+    )
+    both = listed.withColumn("_now", F.lit(True)).join(carried, ["run_date", "movie_id"], "full")
+    counts = both.groupBy("run_date").agg(
+        F.count_if(F.col("_now")).alias("listed"),
+        F.count_if(F.col("_now") & F.col("_before").isNull()).alias("entered"),
+        F.count_if(F.col("_before") & F.col("_now").isNull()).alias("dropped"),
+        F.count_if(F.col("_now") & F.col("_before")).alias("kept"),
+    )
+    return dates.join(steps, "run_date", "left").join(counts, "run_date", "left").select(
+        "run_date",
+        "prev_date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("listed", "entered", "dropped", "kept")],
+    )
+
+
 def approx_distinct_listed_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run date: estimated distinct listed movies (HyperLogLog++) and exact slots."""
     s = _staging(spark, tables_dir).all_slots

@@ -32,8 +32,10 @@ def build_session(master: str | None = None, app_name: str = "starload", conf: d
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test run, a fresh local folder
-    is made and set as the checkpoint folder.
+    When the session names none and runs in local mode, as in a test, a fresh
+    local folder is made and set as the checkpoint folder; on a cluster a
+    missing setting is an error, since a machine-local folder would not be
+    shared.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -41,6 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(current)
         return sc.getCheckpointDir() or current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="starload-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

@@ -88,3 +88,20 @@ def test_stored_facts_read_with_date_partition_filter(spark, tmp_path):
     wh.append("fact", spark.createDataFrame([(1, 2, DAY, 1.0, 3, 4.0, 5.0)], S.FACT))
     plan = _plan(wh.read("fact").where(F.col("snapshot_date") == F.lit(DAY)))
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan
+
+
+def test_listing_churn_against_sets(spark, sf001):
+    from starload.jobs import report_jobs, staging_jobs
+
+    slots = staging_jobs.unnest_listing(spark, sf001).where("movie_id IS NOT NULL").collect()
+    by_date = {}
+    for r in slots:
+        by_date.setdefault(r.run_date, set()).add(r.movie_id)
+    dates = sorted({r.run_date for r in staging_jobs.unnest_listing(spark, sf001).collect()})
+    want = set()
+    for i, d in enumerate(dates):
+        now = by_date.get(d, set())
+        prev = by_date.get(dates[i - 1], set()) if i else set()
+        want.add((d, dates[i - 1] if i else None, len(now), len(now - prev), len(prev - now), len(now & prev)))
+    got = {tuple(r) for r in report_jobs.listing_churn(spark, sf001).collect()}
+    assert got == want
