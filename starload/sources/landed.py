@@ -18,9 +18,20 @@ from starload import schemas as S
 from starload.functions import expressions as X
 
 
-def read_landed(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read a landed-response table of the given kind with its declared schema."""
-    return spark.read.schema(S.landed_schema(kind)).parquet(path)
+def read_landed(spark: SparkSession, path: str, kind: str, spread: bool = True) -> DataFrame:
+    """Read a landed-response table of the given kind with its declared schema.
+
+    With spread, a table whose files give fewer input partitions than the
+    session's parallelism (a few large row groups) is hash-spread by fetch id,
+    so that decoding its bodies uses every core. Large inputs already have many
+    more partitions than cores and are left as they are.
+    """
+    df = spark.read.schema(S.landed_schema(kind)).parquet(path)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, "fetch_id")
+    return df
 
 
 def _listing_payload(parsed: Column) -> Column:
