@@ -20,6 +20,7 @@ leaves the warehouse as after some day.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,15 @@ def materialize(df: DataFrame, path: str, partition: str | None = None) -> DataF
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def in_parallel(tasks: list) -> list:
+    """Run independent Spark actions as concurrent jobs from driver threads; re-raise the first failure."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def first_staged(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Per table, the staged rows a run in date order would add to an empty warehouse.
 
@@ -97,21 +107,25 @@ def load(
     staged = _staged_with_dates(st)
     warehouse.create_all()
     candidates = first_staged(staged)
-    deltas = {}
-    for t in ALL_TABLES:
-        keys = S.STAR_TABLES[t][1]
-        delta = new_rows(candidates[t], warehouse.keys(t), keys)
-        deltas[t] = materialize(delta, f"{work_dir}/delta/{t}", "load_date")
+
+    def fix_delta(t: str):
+        delta = new_rows(candidates[t], warehouse.keys(t), S.STAR_TABLES[t][1])
+        return materialize(delta, f"{work_dir}/delta/{t}", "load_date")
+
+    deltas = dict(zip(ALL_TABLES, in_parallel([lambda t=t: fix_delta(t) for t in ALL_TABLES])))
     if dates is None:
         dates = [r.snapshot_date for r in staged["date"].select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
     added_counts = materialize(_counts(deltas, "added"), f"{work_dir}/added_counts")
     nonempty = {(r.load_date, r.table_name) for r in added_counts.where(F.col("added") > 0).collect()}
+    def append(t: str, d) -> None:
+        warehouse.append(t, deltas[t].where(F.col("load_date") == F.lit(d).cast("date")))
+
     for d in dates:
-        for t in ALL_TABLES:
-            if (d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)), t) not in nonempty:
-                continue
-            day = deltas[t].where(F.col("load_date") == F.lit(d).cast("date"))
-            warehouse.append(t, day)
+        day = d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
+        dims = [t for t in ALL_TABLES if t != "fact" and (day, t) in nonempty]
+        in_parallel([lambda t=t: append(t, d) for t in dims])
+        if (day, "fact") in nonempty:
+            append("fact", d)
     staged_counts = _counts(
         {t: df.withColumn("load_date", F.col("snapshot_date")) for t, df in staged.items()}, "staged"
     )

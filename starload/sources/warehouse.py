@@ -15,6 +15,8 @@ not atomic.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,9 +122,12 @@ class Warehouse:
     def copy_from(self, tables: dict[str, DataFrame]) -> None:
         """Create the tables and append the given rows of each, dimensions before facts."""
         self.create_all()
-        for t in S.LOAD_ORDER:
-            if t in tables:
-                self.append(t, tables[t])
+        dims = [t for t in S.LOAD_ORDER if t in tables and t != "fact"]
+        with ThreadPoolExecutor(max_workers=max(1, len(dims))) as pool:
+            for f in [pool.submit(self.append, t, tables[t]) for t in dims]:
+                f.result()
+        if "fact" in tables:
+            self.append("fact", tables["fact"])
 
 
 def read_stored(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
