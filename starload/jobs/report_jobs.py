@@ -377,3 +377,69 @@ SELECT run_date, count(*)::BIGINT AS pages_landed, count(*) FILTER (WHERE has_us
        count(*) FILTER (WHERE has_usable AND json_array_length(json_extract(body, '$.results')) < 20)::BIGINT AS short_pages
 FROM pages GROUP BY run_date
 """
+
+# Every distinct landed row of the three kinds with its decode outcome (shared by the landing reports).
+_DECODED_LANDINGS = """
+WITH landed AS (
+    SELECT 'listing' AS kind, fetch_id, run_date, page::BIGINT AS request_key, status, fetched_at, body FROM listing_pages
+    UNION ALL SELECT 'movie', fetch_id, run_date, movie_id, status, fetched_at, body FROM movie_details
+    UNION ALL SELECT 'person', fetch_id, run_date, person_id, status, fetched_at, body FROM person_details
+), counted AS (
+    SELECT kind, fetch_id, run_date, request_key, status, fetched_at, body, count(*) AS copies
+    FROM landed GROUP BY ALL
+)
+SELECT *,
+       coalesce(CASE WHEN status = 200 AND json_valid(body) THEN json_type(body::JSON) = 'OBJECT' END, false) AS usable,
+       CAST(timezone('UTC', fetched_at) AS DATE) > run_date AS late,
+       CAST(timezone('UTC', fetched_at) AS DATE) - run_date AS days_late
+FROM counted
+"""
+
+# Per run date and response kind: attempts, failures, unparsable bodies, repeats and late arrivals.
+LANDING_HEALTH_SQL = f"""
+WITH d AS ({_DECODED_LANDINGS}),
+r AS (
+    SELECT kind, run_date, request_key, bool_or(usable) AS served FROM d GROUP BY ALL
+)
+SELECT kind, run_date, sum(copies)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows,
+       count(DISTINCT request_key)::BIGINT AS requests, count(*) FILTER (WHERE usable)::BIGINT AS usable,
+       count(*) FILTER (WHERE status <> 200)::BIGINT AS failed_status,
+       count(*) FILTER (WHERE status = 200 AND body IS NULL)::BIGINT AS null_body,
+       count(*) FILTER (WHERE status = 200 AND body IS NOT NULL AND NOT usable)::BIGINT AS unparsable,
+       count(*) FILTER (WHERE late)::BIGINT AS late,
+       (SELECT count(*) FROM r WHERE r.kind = d.kind AND r.run_date = d.run_date AND NOT r.served)::BIGINT AS unserved
+FROM d GROUP BY kind, run_date
+"""
+
+# Requests with landed rows but no usable one, with their last attempt.
+UNSERVED_REQUESTS_SQL = f"""
+WITH d AS ({_DECODED_LANDINGS})
+SELECT kind, run_date, request_key, count(*)::BIGINT AS attempts,
+       arg_max(status, (fetched_at, fetch_id)) AS last_status,
+       arg_max(CASE WHEN status <> 200 THEN 'status' WHEN body IS NULL THEN 'null_body' ELSE 'unparsable' END,
+               (fetched_at, fetch_id)) AS last_error
+FROM d GROUP BY kind, run_date, request_key HAVING NOT bool_or(usable)
+"""
+
+# Requests answered by more than one landed row.
+REPEATED_LANDINGS_SQL = f"""
+WITH d AS ({_DECODED_LANDINGS})
+SELECT kind, run_date, request_key, sum(copies)::BIGINT AS copies, (sum(copies) - count(*))::BIGINT AS exact_repeats,
+       count(*) FILTER (WHERE usable)::BIGINT AS usable_versions,
+       count(DISTINCT body) FILTER (WHERE usable) > 1 AS differing
+FROM d GROUP BY kind, run_date, request_key HAVING sum(copies) > 1
+"""
+
+# Rows that landed after their run date, and whether each is its request's chosen response.
+LATE_LANDINGS_SQL = f"""
+WITH d AS ({_DECODED_LANDINGS}),
+chosen AS (
+    SELECT kind, run_date, request_key, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id
+    FROM d WHERE usable GROUP BY ALL
+)
+SELECT d.kind, d.fetch_id, d.run_date, d.request_key, d.days_late::INTEGER AS days_late, d.usable,
+       c.fetch_id IS NOT NULL AS chosen
+FROM d LEFT JOIN chosen c
+  ON c.kind = d.kind AND c.run_date = d.run_date AND c.request_key = d.request_key AND c.fetch_id = d.fetch_id
+WHERE d.late
+"""

@@ -28,6 +28,10 @@ CASES = [
     (report_jobs.movie_first_last_seen, report_jobs.MOVIE_LISTING_SPAN_SQL),
     (report_jobs.listing_rank_history, report_jobs.DAILY_RANK_MOVES_SQL),
     (report_jobs.page_coverage, report_jobs.LISTING_PAGE_COVERAGE_SQL),
+    (report_jobs.fetch_health_report, report_jobs.LANDING_HEALTH_SQL),
+    (staging_jobs.fetch_retry_list, report_jobs.UNSERVED_REQUESTS_SQL),
+    (report_jobs.duplicate_landings, report_jobs.REPEATED_LANDINGS_SQL),
+    (report_jobs.late_landings, report_jobs.LATE_LANDINGS_SQL),
 ]
 
 
