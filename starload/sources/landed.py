@@ -28,8 +28,12 @@ def read_landed(spark: SparkSession, path: str, kind: str, spread: bool = True)
     """
     df = spark.read.schema(S.landed_schema(kind)).parquet(path)
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            inputs = df.rdd.getNumPartitions()
+        except Exception:
+            return df
+        if inputs < cores:
             df = df.repartition(cores, "fetch_id")
     return df
 
