@@ -34,10 +34,15 @@ from starload.plans.staging import Staging
 from starload.session import exists
 
 
-def chosen_updates(stream: DataFrame, kind: str) -> DataFrame:
+def chosen_updates(stream: DataFrame, kind: str, state_days: int | None = None) -> DataFrame:
     """A streaming aggregation: the current chosen response of each request of one kind.
 
-    Only the usable responses compete; the state holds one response per request.
+    Only the usable responses compete; the state holds one response per
+    request. With state_days, a watermark on the run date lets Spark drop the
+    state of run dates more than that many days older than the newest run date
+    seen; set it only when responses are known to land within that many days,
+    since later ones would then be ignored. Without it the state keeps every
+    request.
     """
     key = S.REQUEST_KEY[kind]
     body = F.col("body")
@@ -52,8 +57,12 @@ def chosen_updates(stream: DataFrame, kind: str) -> DataFrame:
         "body",
     ).where(usable)
     choice = F.max_by(F.struct("fetch_id", "status", "fetched_at", "body"), F.struct("fetched_at", "fetch_id"))
+    keys = ["kind", "run_date", "request_key"]
+    if state_days is not None:
+        rows = rows.withColumn("_run_ts", F.col("run_date").cast("timestamp")).withWatermark("_run_ts", f"{state_days} days")
+        keys.append("_run_ts")
     return (
-        rows.groupBy("kind", "run_date", "request_key")
+        rows.groupBy(*keys)
         .agg(choice.alias("_c"))
         .select("kind", "run_date", "request_key", "_c.fetch_id", "_c.status", "_c.fetched_at", "_c.body")
     )
@@ -94,8 +103,9 @@ def _start(
     checkpoint: str,
     on_batch,
     trigger: dict | None,
+    state_days: int | None = None,
 ):
-    updates = reduce(DataFrame.unionByName, [chosen_updates(df, kind) for kind, df in streams.items()])
+    updates = reduce(DataFrame.unionByName, [chosen_updates(df, kind, state_days) for kind, df in streams.items()])
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(on_batch)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -126,9 +136,11 @@ class SnapshotFactStream:
             self.facts_path
         )
 
-    def start(self, details: DataFrame, people: DataFrame, checkpoint: str, trigger: dict | None = None):
+    def start(
+        self, details: DataFrame, people: DataFrame, checkpoint: str, trigger: dict | None = None, state_days: int | None = None
+    ):
         """Start the query over streaming details and people; returns the StreamingQuery."""
-        return _start({S.MOVIE: details, S.PERSON: people}, checkpoint, self._on_batch, trigger)
+        return _start({S.MOVIE: details, S.PERSON: people}, checkpoint, self._on_batch, trigger, state_days)
 
     def facts(self) -> DataFrame:
         if not exists(self.spark, self.facts_path):
