@@ -362,3 +362,90 @@ SELECT DISTINCT run_date AS snapshot_date, year(run_date)::INTEGER AS year, mont
        day(run_date)::INTEGER AS day
 FROM listing_pages
 """
+
+# The chosen usable response of each request of one landed table (movie_details or person_details).
+_CHOSEN_RESPONSES = """
+WITH flagged AS (
+    SELECT DISTINCT fetch_id, run_date, {key} AS request_key, status, fetched_at, body,
+           coalesce(CASE WHEN status = 200 AND json_valid(body) THEN json_type(body::JSON) = 'OBJECT' END, false) AS usable
+    FROM {table}
+)
+SELECT run_date, request_key AS {key},
+       arg_max(fetch_id, (fetched_at, fetch_id)) FILTER (WHERE usable) AS fetch_id,
+       arg_max(CASE WHEN usable THEN body END, (fetched_at, fetch_id)) FILTER (WHERE usable) AS body,
+       count(DISTINCT fetch_id)::BIGINT AS responses
+FROM flagged GROUP BY run_date, request_key HAVING bool_or(usable)
+"""
+_CHOSEN_DETAILS = _CHOSEN_RESPONSES.format(key="movie_id", table="movie_details")
+_CHOSEN_PEOPLE = _CHOSEN_RESPONSES.format(key="person_id", table="person_details")
+
+# One chosen, typed movie detail per run date and movie.
+CHOSEN_DETAILS_SQL = f"""
+SELECT run_date, movie_id, fetch_id,
+       TRY_CAST(json_extract(body, '$.popularity') AS DOUBLE) AS popularity,
+       TRY_CAST(json_extract(body, '$.budget') AS DOUBLE) AS budget,
+       TRY_CAST(json_extract(body, '$.revenue') AS DOUBLE) AS revenue,
+       TRY_CAST(json_extract(body, '$.vote_count') AS BIGINT) AS vote_count,
+       TRY_CAST(json_extract(body, '$.vote_average') AS DOUBLE) AS vote_average,
+       TRY_CAST(json_extract(body, '$.runtime') AS BIGINT) AS runtime,
+       coalesce(json_array_length(json_extract(body, '$.credits.crew')), 0)::INTEGER AS crew_size,
+       responses
+FROM ({_CHOSEN_DETAILS})
+"""
+
+# Absent measure keys of each chosen movie detail, in measure order.
+ABSENT_MEASURES_SQL = f"""
+SELECT run_date, movie_id,
+       list_filter(['popularity', 'budget', 'revenue', 'vote_count', 'vote_average', 'runtime'],
+                   lambda k: NOT list_contains(json_keys(body), k)) AS missing_fields,
+       TRY_CAST(json_extract(body, '$.popularity') AS DOUBLE) AS popularity,
+       TRY_CAST(json_extract(body, '$.budget') AS DOUBLE) AS budget,
+       TRY_CAST(json_extract(body, '$.revenue') AS DOUBLE) AS revenue,
+       TRY_CAST(json_extract(body, '$.vote_count') AS BIGINT) AS vote_count,
+       TRY_CAST(json_extract(body, '$.vote_average') AS DOUBLE) AS vote_average,
+       TRY_CAST(json_extract(body, '$.runtime') AS BIGINT) AS runtime
+FROM ({_CHOSEN_DETAILS})
+"""
+
+# Each chosen detail's first crew entry whose job is exactly Director, and how many qualify.
+FIRST_DIRECTORS_SQL = f"""
+WITH crews AS (
+    SELECT run_date, movie_id,
+           list_filter(coalesce(from_json(json_extract(body, '$.credits.crew'), '[{{"id": "BIGINT", "name": "VARCHAR", "job": "VARCHAR"}}]'), []),
+                       lambda m: m.job = 'Director') AS directors
+    FROM ({_CHOSEN_DETAILS})
+)
+SELECT run_date, movie_id, directors[1].id AS director_id, directors[1].name AS director_name,
+       len(directors)::INTEGER AS directors
+FROM crews
+"""
+
+# Each chosen detail's language: its first spoken language's name, or the default text.
+FIRST_LANGUAGES_SQL = f"""
+SELECT run_date, movie_id,
+       CASE WHEN json_type(json_extract(body, '$.spoken_languages[0]')) = 'OBJECT'
+                 AND list_contains(json_keys(json_extract(body, '$.spoken_languages[0]')), 'name')
+            THEN json_extract_string(body, '$.spoken_languages[0].name')
+            ELSE 'Desconocido' END AS language
+FROM ({_CHOSEN_DETAILS})
+"""
+
+# One chosen person response per run date and person.
+CHOSEN_PEOPLE_SQL = f"""
+SELECT run_date, person_id, fetch_id,
+       json_extract_string(body, '$.name') AS name,
+       json_extract_string(body, '$.birthday') AS birthday,
+       list_contains(json_keys(body), 'birthday') AS has_birthday,
+       json_extract_string(body, '$.place_of_birth') AS place_of_birth,
+       list_contains(json_keys(body), 'place_of_birth') AS has_place,
+       responses
+FROM ({_CHOSEN_PEOPLE})
+"""
+
+# Each chosen person's birth country: the text after the last ', ' of the birthplace, or 'N/A'.
+BIRTH_COUNTRIES_SQL = f"""
+SELECT run_date, person_id, place_of_birth,
+       CASE WHEN place_of_birth IS NULL OR place_of_birth = '' THEN 'N/A'
+            ELSE string_split(place_of_birth, ', ')[-1] END AS birth_country
+FROM (SELECT run_date, person_id, json_extract_string(body, '$.place_of_birth') AS place_of_birth FROM ({_CHOSEN_PEOPLE}))
+"""

@@ -32,6 +32,12 @@ CASES = [
     (staging_jobs.fetch_retry_list, report_jobs.UNSERVED_REQUESTS_SQL),
     (report_jobs.duplicate_landings, report_jobs.REPEATED_LANDINGS_SQL),
     (report_jobs.late_landings, report_jobs.LATE_LANDINGS_SQL),
+    (staging_jobs.source_movie_details, staging_jobs.CHOSEN_DETAILS_SQL),
+    (staging_jobs.absent_field_defaults, staging_jobs.ABSENT_MEASURES_SQL),
+    (staging_jobs.first_director, staging_jobs.FIRST_DIRECTORS_SQL),
+    (staging_jobs.first_language, staging_jobs.FIRST_LANGUAGES_SQL),
+    (staging_jobs.source_people, staging_jobs.CHOSEN_PEOPLE_SQL),
+    (staging_jobs.birth_country, staging_jobs.BIRTH_COUNTRIES_SQL),
 ]
 
 
