@@ -449,3 +449,99 @@ SELECT run_date, person_id, place_of_birth,
             ELSE string_split(place_of_birth, ', ')[-1] END AS birth_country
 FROM (SELECT run_date, person_id, json_extract_string(body, '$.place_of_birth') AS place_of_birth FROM ({_CHOSEN_PEOPLE}))
 """
+
+# Each listing slot with its chosen detail and person, and its rejection reasons.
+_CHECKED_SLOTS = f"""
+WITH d AS (
+    SELECT run_date, movie_id, fetch_id AS detail_fetch_id,
+           TRY_CAST(json_extract(body, '$.popularity') AS DOUBLE) AS popularity,
+           TRY_CAST(json_extract(body, '$.budget') AS DOUBLE) AS budget,
+           TRY_CAST(json_extract(body, '$.revenue') AS DOUBLE) AS revenue,
+           TRY_CAST(json_extract(body, '$.vote_count') AS BIGINT) AS vote_count,
+           TRY_CAST(json_extract(body, '$.vote_average') AS DOUBLE) AS vote_average,
+           TRY_CAST(json_extract(body, '$.runtime') AS BIGINT) AS runtime,
+           list_filter(['popularity', 'budget', 'revenue', 'vote_count', 'vote_average', 'runtime'],
+                       lambda k: NOT list_contains(json_keys(body), k)) AS missing_fields,
+           list_filter(coalesce(from_json(json_extract(body, '$.credits.crew'), '[{{"id": "BIGINT", "name": "VARCHAR", "job": "VARCHAR"}}]'), []),
+                       lambda m: m.job = 'Director')[1] AS director,
+           CASE WHEN json_type(json_extract(body, '$.spoken_languages[0]')) = 'OBJECT'
+                     AND list_contains(json_keys(json_extract(body, '$.spoken_languages[0]')), 'name')
+                THEN json_extract_string(body, '$.spoken_languages[0].name') ELSE 'Desconocido' END AS language
+    FROM ({_CHOSEN_DETAILS})
+), p AS (
+    SELECT run_date, person_id, fetch_id AS person_fetch_id,
+           json_extract_string(body, '$.birthday') AS birthday,
+           list_contains(json_keys(body), 'birthday') AS has_birthday,
+           CASE WHEN coalesce(json_extract_string(body, '$.place_of_birth'), '') = '' THEN 'N/A'
+                ELSE string_split(json_extract_string(body, '$.place_of_birth'), ', ')[-1] END AS birth_country
+    FROM ({_CHOSEN_PEOPLE})
+), joined AS (
+    SELECT s.*,
+           CASE WHEN regexp_full_match(substr(s.release_date, 1, 4), '[0-9]{{4}}') THEN substr(s.release_date, 1, 4)::INTEGER END AS release_year,
+           d.detail_fetch_id, d.popularity, d.budget, d.revenue, d.vote_count, d.vote_average, d.runtime,
+           d.missing_fields, d.director IS NOT NULL AS has_director, d.director.id AS director_id,
+           d.director.name AS director_name, d.language,
+           p.person_fetch_id, p.birthday, p.has_birthday, p.birth_country,
+           CASE WHEN regexp_full_match(p.birthday, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(p.birthday AS DATE) END AS birth_date
+    FROM ({LISTING_SLOTS_SQL}) s
+    LEFT JOIN d ON d.run_date = s.run_date AND d.movie_id = s.movie_id
+    LEFT JOIN p ON p.run_date = s.run_date AND p.person_id = d.director.id
+)
+SELECT *, list_sort(list_distinct(list_filter([
+    CASE WHEN movie_id IS NULL THEN 'null_key' END,
+    CASE WHEN (movie_id IS NOT NULL AND detail_fetch_id IS NULL)
+              OR (coalesce(has_director, false) AND (person_fetch_id IS NULL OR NOT has_birthday)) THEN 'bad_payload' END,
+    CASE WHEN detail_fetch_id IS NOT NULL AND NOT has_director THEN 'no_director' END,
+    CASE WHEN release_year IS NULL THEN 'bad_year' END,
+    CASE WHEN detail_fetch_id IS NOT NULL AND len(missing_fields) > 0 THEN 'missing_measure' END,
+    CASE WHEN coalesce(strlen(title) > 255, false)
+              OR (coalesce(has_director, false) AND coalesce(strlen(director_name) > 255, false))
+              OR (detail_fetch_id IS NOT NULL AND coalesce(strlen(language) > 255, false))
+              OR (person_fetch_id IS NOT NULL AND coalesce(strlen(birth_country) > 255, false))
+              OR (person_fetch_id IS NOT NULL AND birthday IS NOT NULL AND birth_date IS NULL)
+              OR (detail_fetch_id IS NOT NULL AND (runtime NOT BETWEEN -2147483648 AND 2147483647
+                                                   OR vote_count NOT BETWEEN -2147483648 AND 2147483647))
+         THEN 'bad_value' END
+], lambda x: x IS NOT NULL))) AS reasons
+FROM joined
+"""
+
+# Listing slots that cannot be loaded, with every reason.
+REJECTED_SLOTS_SQL = f"SELECT run_date, page, pos, movie_id, reasons FROM ({_CHECKED_SLOTS}) WHERE len(reasons) > 0"
+
+# One wide typed record per accepted listing slot.
+_ACCEPTED_SLOTS = f"""
+SELECT run_date, page, pos, rank, movie_id, title, release_year, listing_rating, popularity, budget, revenue,
+       vote_count::INTEGER AS vote_count, vote_average AS rating, runtime::INTEGER AS runtime, language,
+       director_id, director_name, birth_date, birth_country
+FROM ({_CHECKED_SLOTS}) WHERE len(reasons) = 0
+"""
+ACCEPTED_SLOTS_SQL = f"SELECT * EXCLUDE (rank) FROM ({_ACCEPTED_SLOTS})"
+
+# Staged movie dimension: each movie's first-listed accepted slot per run date.
+STAGED_MOVIES_SQL = f"""
+SELECT run_date AS snapshot_date, movie_id, arg_min(title, rank) AS title, arg_min(release_year, rank) AS release_year,
+       arg_min(listing_rating, rank) AS listing_rating, arg_min(runtime, rank) AS runtime,
+       arg_min(language, rank) AS language, arg_min(budget, rank) AS budget
+FROM ({_ACCEPTED_SLOTS}) GROUP BY run_date, movie_id
+"""
+
+# Staged director dimension: the first-listed accepted slot naming each director per run date.
+STAGED_DIRECTORS_SQL = f"""
+SELECT run_date AS snapshot_date, director_id, arg_min(director_name, rank) AS name,
+       arg_min(birth_date, rank) AS birth_date, arg_min(birth_country, rank) AS birth_country
+FROM ({_ACCEPTED_SLOTS}) GROUP BY run_date, director_id
+"""
+
+# Staged snapshot facts: one per movie, first director and run date.
+STAGED_FACTS_SQL = f"""
+SELECT movie_id, director_id, run_date AS snapshot_date, arg_min(rating, rank) AS rating,
+       arg_min(vote_count, rank) AS vote_count, arg_min(popularity, rank) AS popularity, arg_min(revenue, rank) AS revenue
+FROM ({_ACCEPTED_SLOTS}) GROUP BY movie_id, director_id, run_date
+"""
+
+# Each listing slot with its chosen detail of the same run date.
+SLOT_DETAILS_SQL = f"""
+SELECT run_date, page, pos, movie_id, detail_fetch_id, popularity, budget, revenue, vote_count, vote_average, runtime
+FROM ({_CHECKED_SLOTS})
+"""

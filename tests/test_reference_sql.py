@@ -38,6 +38,12 @@ CASES = [
     (staging_jobs.first_language, staging_jobs.FIRST_LANGUAGES_SQL),
     (staging_jobs.source_people, staging_jobs.CHOSEN_PEOPLE_SQL),
     (staging_jobs.birth_country, staging_jobs.BIRTH_COUNTRIES_SQL),
+    (staging_jobs.rejected_rows, staging_jobs.REJECTED_SLOTS_SQL),
+    (staging_jobs.enriched_movies, staging_jobs.ACCEPTED_SLOTS_SQL),
+    (staging_jobs.dim_movie, staging_jobs.STAGED_MOVIES_SQL),
+    (staging_jobs.dim_director, staging_jobs.STAGED_DIRECTORS_SQL),
+    (staging_jobs.fact_snapshot, staging_jobs.STAGED_FACTS_SQL),
+    (staging_jobs.join_movie_details, staging_jobs.SLOT_DETAILS_SQL),
 ]
 
 
