@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload import schemas as S
+from starload.jobs.staging_jobs import STAGED_DIRECTORS_SQL, STAGED_FACTS_SQL, STAGED_MOVIES_SQL
 from starload.operators.keys import first_per_key, key_variants, match_marker, new_rows
 from starload.plans import load as LD
 from starload.plans.staging import Staging
@@ -458,3 +459,53 @@ SELECT DISTINCT run_date AS snapshot_date, year(run_date)::INTEGER AS year, mont
        day(run_date)::INTEGER AS day
 FROM listing_pages WHERE run_date NOT IN (SELECT snapshot_date FROM dw_date)
 """
+
+# Staged movies the warehouse lacks, with their values on the earliest run date staging them.
+UNSTORED_MOVIES_SQL = f"""
+SELECT movie_id, min(snapshot_date) AS first_date, arg_min(title, snapshot_date) AS title,
+       arg_min(release_year, snapshot_date) AS release_year, arg_min(listing_rating, snapshot_date) AS listing_rating,
+       arg_min(runtime, snapshot_date) AS runtime, arg_min(language, snapshot_date) AS language,
+       arg_min(budget, snapshot_date) AS budget
+FROM ({STAGED_MOVIES_SQL}) WHERE movie_id NOT IN (SELECT movie_id FROM dw_movie) GROUP BY movie_id
+"""
+
+# Staged directors the warehouse lacks, with their values on the earliest run date staging them.
+UNSTORED_DIRECTORS_SQL = f"""
+SELECT director_id, min(snapshot_date) AS first_date, arg_min(name, snapshot_date) AS name,
+       arg_min(birth_date, snapshot_date) AS birth_date, arg_min(birth_country, snapshot_date) AS birth_country
+FROM ({STAGED_DIRECTORS_SQL}) WHERE director_id NOT IN (SELECT director_id FROM dw_director) GROUP BY director_id
+"""
+
+# Staged facts whose three-column key is not stored.
+UNSTORED_FACTS_SQL = f"""
+SELECT f.* FROM ({STAGED_FACTS_SQL}) f
+WHERE NOT EXISTS (SELECT 1 FROM dw_fact s WHERE s.movie_id = f.movie_id AND s.director_id = f.director_id
+                  AND s.snapshot_date = f.snapshot_date)
+"""
+
+# Per snapshot date: staged facts, those stored and those missing.
+FACT_RECONCILIATION_SQL = f"""
+SELECT snapshot_date, count(*)::BIGINT AS staged, count(*) FILTER (WHERE stored)::BIGINT AS stored,
+       count(*) FILTER (WHERE NOT stored)::BIGINT AS missing
+FROM (
+    SELECT f.snapshot_date, EXISTS (SELECT 1 FROM dw_fact s WHERE s.movie_id = f.movie_id
+           AND s.director_id = f.director_id AND s.snapshot_date = f.snapshot_date) AS stored
+    FROM ({STAGED_FACTS_SQL}) f
+) GROUP BY snapshot_date
+"""
+
+# Each staged movie, director and fact key, marked as stored ('both') or not ('left_only').
+STAGED_KEY_MARKS_SQL = f"""
+SELECT 'movie' AS table_name, snapshot_date, movie_id, NULL::BIGINT AS director_id,
+       CASE WHEN movie_id IN (SELECT movie_id FROM dw_movie) THEN 'both' ELSE 'left_only' END AS match
+FROM ({STAGED_MOVIES_SQL})
+UNION ALL
+SELECT 'director', snapshot_date, NULL, director_id,
+       CASE WHEN director_id IN (SELECT director_id FROM dw_director) THEN 'both' ELSE 'left_only' END
+FROM ({STAGED_DIRECTORS_SQL})
+UNION ALL
+SELECT 'fact', f.snapshot_date, f.movie_id, f.director_id,
+       CASE WHEN EXISTS (SELECT 1 FROM dw_fact s WHERE s.movie_id = f.movie_id AND s.director_id = f.director_id
+                         AND s.snapshot_date = f.snapshot_date) THEN 'both' ELSE 'left_only' END
+FROM ({STAGED_FACTS_SQL}) f
+"""

@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions import expressions as X
-from starload.jobs.staging_jobs import LISTING_SLOTS_SQL
+from starload.jobs.staging_jobs import (
+    LISTING_SLOTS_SQL,
+    REJECTED_SLOTS_SQL,
+    STAGED_DIRECTORS_SQL,
+    STAGED_FACTS_SQL,
+    STAGED_MOVIES_SQL,
+)
 from starload.operators.keys import first_per_key, null_safe_condition
 from starload.plans.staging import Staging
 from starload.sources import landed as L
@@ -443,3 +449,61 @@ FROM d LEFT JOIN chosen c
   ON c.kind = d.kind AND c.run_date = d.run_date AND c.request_key = d.request_key AND c.fetch_id = d.fetch_id
 WHERE d.late
 """
+
+# The ten most popular staged movies of each run date.
+TOP_TEN_POPULAR_SQL = f"""
+SELECT snapshot_date, position::INTEGER AS position, movie_id, popularity FROM (
+    SELECT snapshot_date, movie_id, popularity,
+           row_number() OVER (PARTITION BY snapshot_date ORDER BY popularity DESC, movie_id ASC) AS position
+    FROM ({STAGED_FACTS_SQL}) WHERE popularity IS NOT NULL
+) WHERE position <= 10
+"""
+
+# Per first director: distinct movies, snapshots, first and last date.
+DIRECTOR_FILMOGRAPHY_SQL = f"""
+SELECT director_id, count(DISTINCT movie_id)::BIGINT AS movies, count(*)::BIGINT AS snapshots,
+       min(snapshot_date) AS first_date, max(snapshot_date) AS last_date
+FROM ({STAGED_FACTS_SQL}) GROUP BY director_id
+"""
+
+# Staged movies per run date and language.
+MOVIES_PER_LANGUAGE_SQL = f"SELECT snapshot_date, language, count(*)::BIGINT AS movies FROM ({STAGED_MOVIES_SQL}) GROUP BY ALL"
+
+# Staged directors per run date and birth country.
+DIRECTORS_PER_COUNTRY_SQL = (
+    f"SELECT snapshot_date, birth_country, count(*)::BIGINT AS directors FROM ({STAGED_DIRECTORS_SQL}) GROUP BY ALL"
+)
+
+# Staged movies per run date and release year.
+MOVIES_PER_YEAR_SQL = f"SELECT snapshot_date, release_year, count(*)::BIGINT AS movies FROM ({STAGED_MOVIES_SQL}) GROUP BY ALL"
+
+# Rejected slots per run date and reason, distinct movies among them and their share of all slots.
+REJECTIONS_PER_REASON_SQL = f"""
+WITH r AS (SELECT run_date, movie_id, unnest(reasons) AS reason FROM ({REJECTED_SLOTS_SQL})),
+     a AS (SELECT run_date, count(*) AS all_slots FROM ({LISTING_SLOTS_SQL}) GROUP BY run_date)
+SELECT r.run_date, reason, count(*)::BIGINT AS slots, count(DISTINCT movie_id)::BIGINT AS movies,
+       count(*) / any_value(a.all_slots) AS share
+FROM r JOIN a USING (run_date) GROUP BY r.run_date, reason
+"""
+
+# Listing rating against detail rating for each staged movie and date.
+RATING_GAPS_SQL = f"""
+SELECT m.snapshot_date, m.movie_id, m.listing_rating, f.rating, m.listing_rating - f.rating AS gap
+FROM ({STAGED_MOVIES_SQL}) m JOIN ({STAGED_FACTS_SQL}) f USING (snapshot_date, movie_id)
+"""
+
+# Per run date: distinct movies listed, entered, dropped and kept since the previous run date.
+LISTING_CHURN_SQL = f"""
+WITH l AS (SELECT DISTINCT run_date, movie_id FROM ({LISTING_SLOTS_SQL}) WHERE movie_id IS NOT NULL),
+     d AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev_date
+           FROM (SELECT DISTINCT run_date FROM ({LISTING_SLOTS_SQL})))
+SELECT d.run_date, d.prev_date,
+       (SELECT count(*) FROM l WHERE l.run_date = d.run_date)::BIGINT AS listed,
+       (SELECT count(*) FROM l WHERE l.run_date = d.run_date
+          AND movie_id NOT IN (SELECT movie_id FROM l p WHERE p.run_date = d.prev_date))::BIGINT AS entered,
+       (SELECT count(*) FROM l p WHERE p.run_date = d.prev_date
+          AND movie_id NOT IN (SELECT movie_id FROM l WHERE l.run_date = d.run_date))::BIGINT AS dropped,
+       (SELECT count(*) FROM l WHERE l.run_date = d.run_date
+          AND movie_id IN (SELECT movie_id FROM l p WHERE p.run_date = d.prev_date))::BIGINT AS kept
+FROM d
+"""

@@ -44,6 +44,19 @@ CASES = [
     (staging_jobs.dim_director, staging_jobs.STAGED_DIRECTORS_SQL),
     (staging_jobs.fact_snapshot, staging_jobs.STAGED_FACTS_SQL),
     (staging_jobs.join_movie_details, staging_jobs.SLOT_DETAILS_SQL),
+    (load_jobs.new_movies, load_jobs.UNSTORED_MOVIES_SQL),
+    (load_jobs.new_directors, load_jobs.UNSTORED_DIRECTORS_SQL),
+    (load_jobs.new_facts, load_jobs.UNSTORED_FACTS_SQL),
+    (load_jobs.load_reconciliation, load_jobs.FACT_RECONCILIATION_SQL),
+    (load_jobs.join_match_marker, load_jobs.STAGED_KEY_MARKS_SQL),
+    (report_jobs.top_movies_by_popularity, report_jobs.TOP_TEN_POPULAR_SQL),
+    (report_jobs.director_filmography_counts, report_jobs.DIRECTOR_FILMOGRAPHY_SQL),
+    (report_jobs.movies_by_language, report_jobs.MOVIES_PER_LANGUAGE_SQL),
+    (report_jobs.directors_by_country, report_jobs.DIRECTORS_PER_COUNTRY_SQL),
+    (report_jobs.release_year_histogram, report_jobs.MOVIES_PER_YEAR_SQL),
+    (report_jobs.rejected_reason_summary, report_jobs.REJECTIONS_PER_REASON_SQL),
+    (report_jobs.listing_detail_rating_gap, report_jobs.RATING_GAPS_SQL),
+    (report_jobs.listing_churn, report_jobs.LISTING_CHURN_SQL),
 ]
 
 
