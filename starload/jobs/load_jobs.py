@@ -462,17 +462,17 @@ FROM listing_pages WHERE run_date NOT IN (SELECT snapshot_date FROM dw_date)
 
 # Staged movies the warehouse lacks, with their values on the earliest run date staging them.
 UNSTORED_MOVIES_SQL = f"""
-SELECT movie_id, min(snapshot_date) AS first_date, arg_min(title, snapshot_date) AS title,
-       arg_min(release_year, snapshot_date) AS release_year, arg_min(listing_rating, snapshot_date) AS listing_rating,
-       arg_min(runtime, snapshot_date) AS runtime, arg_min(language, snapshot_date) AS language,
-       arg_min(budget, snapshot_date) AS budget
+SELECT movie_id, min(snapshot_date) AS first_date, arg_min_null(title, snapshot_date) AS title,
+       arg_min_null(release_year, snapshot_date) AS release_year, arg_min_null(listing_rating, snapshot_date) AS listing_rating,
+       arg_min_null(runtime, snapshot_date) AS runtime, arg_min_null(language, snapshot_date) AS language,
+       arg_min_null(budget, snapshot_date) AS budget
 FROM ({STAGED_MOVIES_SQL}) WHERE movie_id NOT IN (SELECT movie_id FROM dw_movie) GROUP BY movie_id
 """
 
 # Staged directors the warehouse lacks, with their values on the earliest run date staging them.
 UNSTORED_DIRECTORS_SQL = f"""
-SELECT director_id, min(snapshot_date) AS first_date, arg_min(name, snapshot_date) AS name,
-       arg_min(birth_date, snapshot_date) AS birth_date, arg_min(birth_country, snapshot_date) AS birth_country
+SELECT director_id, min(snapshot_date) AS first_date, arg_min_null(name, snapshot_date) AS name,
+       arg_min_null(birth_date, snapshot_date) AS birth_date, arg_min_null(birth_country, snapshot_date) AS birth_country
 FROM ({STAGED_DIRECTORS_SQL}) WHERE director_id NOT IN (SELECT director_id FROM dw_director) GROUP BY director_id
 """
 
@@ -509,3 +509,54 @@ SELECT 'fact', f.snapshot_date, f.movie_id, f.director_id,
                          AND s.snapshot_date = f.snapshot_date) THEN 'both' ELSE 'left_only' END
 FROM ({STAGED_FACTS_SQL}) f
 """
+
+# Stored facts plus the staged facts a backfill would add.
+_FACT_HISTORY = f"SELECT * FROM dw_fact UNION ALL ({UNSTORED_FACTS_SQL})"
+
+# One history row per movie and date: smallest director id, then largest vote count, rating, popularity, revenue.
+_KEPT_HISTORY = f"""
+SELECT * FROM ({_FACT_HISTORY})
+QUALIFY row_number() OVER (PARTITION BY movie_id, snapshot_date ORDER BY director_id ASC NULLS LAST,
+        vote_count DESC NULLS LAST, rating DESC NULLS LAST, popularity DESC NULLS LAST, revenue DESC NULLS LAST) = 1
+"""
+
+# Each movie's change between consecutive kept snapshots.
+MEASURE_CHANGES_SQL = f"""
+SELECT * FROM (
+    SELECT movie_id, snapshot_date, lag(snapshot_date) OVER w AS prev_date,
+           (snapshot_date - lag(snapshot_date) OVER w)::INTEGER AS days_between,
+           (vote_count - lag(vote_count) OVER w)::BIGINT AS vote_count_change,
+           popularity - lag(popularity) OVER w AS popularity_change,
+           rating - lag(rating) OVER w AS rating_change
+    FROM ({_KEPT_HISTORY}) WINDOW w AS (PARTITION BY movie_id ORDER BY snapshot_date)
+) WHERE prev_date IS NOT NULL
+"""
+
+# Each movie's latest kept snapshot, its number of snapshots and first date.
+LATEST_SNAPSHOTS_SQL = f"""
+SELECT movie_id, max(snapshot_date) AS snapshot_date, arg_max_null(director_id, snapshot_date) AS director_id,
+       arg_max_null(rating, snapshot_date) AS rating, arg_max_null(vote_count, snapshot_date) AS vote_count,
+       arg_max_null(popularity, snapshot_date) AS popularity, arg_max_null(revenue, snapshot_date) AS revenue,
+       count(*)::BIGINT AS snapshots, min(snapshot_date) AS first_date
+FROM ({_KEPT_HISTORY}) GROUP BY movie_id
+"""
+
+# The fact table after loading every run date, with the stored movie and director values.
+FACTS_AFTER_BACKFILL_SQL = f"""
+WITH movies AS (
+    SELECT movie_id, min(title) AS title, min(language) AS language FROM (
+        SELECT movie_id, title, language FROM dw_movie
+        UNION ALL SELECT movie_id, title, language FROM ({UNSTORED_MOVIES_SQL})
+    ) GROUP BY movie_id
+), directors AS (
+    SELECT director_id, min(name) AS name, min(birth_country) AS birth_country FROM (
+        SELECT director_id, name, birth_country FROM dw_director
+        UNION ALL SELECT director_id, name, birth_country FROM ({UNSTORED_DIRECTORS_SQL})
+    ) GROUP BY director_id
+)
+SELECT f.*, m.title, m.language, d.name, d.birth_country
+FROM ({_FACT_HISTORY}) f LEFT JOIN movies m USING (movie_id) LEFT JOIN directors d USING (director_id)
+"""
+
+# The facts a rerun of 2024-03-01 appends: that date's staged facts whose key is not stored.
+RESUMED_FACTS_SQL = f"SELECT * FROM ({UNSTORED_FACTS_SQL}) WHERE snapshot_date = DATE '2024-03-01'"

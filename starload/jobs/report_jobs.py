@@ -374,7 +374,7 @@ WITH flagged AS (
     FROM listing_pages
 ), pages AS (
     SELECT run_date, page, bool_or(usable) AS has_usable,
-           arg_max(CASE WHEN usable THEN body END, (fetched_at, fetch_id)) FILTER (WHERE usable) AS body
+           arg_max_null(CASE WHEN usable THEN body END, (fetched_at, fetch_id)) FILTER (WHERE usable) AS body
     FROM flagged GROUP BY run_date, page
 )
 SELECT run_date, count(*)::BIGINT AS pages_landed, count(*) FILTER (WHERE has_usable)::BIGINT AS pages_usable,
@@ -421,8 +421,8 @@ FROM d GROUP BY kind, run_date
 UNSERVED_REQUESTS_SQL = f"""
 WITH d AS ({_DECODED_LANDINGS})
 SELECT kind, run_date, request_key, count(*)::BIGINT AS attempts,
-       arg_max(status, (fetched_at, fetch_id)) AS last_status,
-       arg_max(CASE WHEN status <> 200 THEN 'status' WHEN body IS NULL THEN 'null_body' ELSE 'unparsable' END,
+       arg_max_null(status, (fetched_at, fetch_id)) AS last_status,
+       arg_max_null(CASE WHEN status <> 200 THEN 'status' WHEN body IS NULL THEN 'null_body' ELSE 'unparsable' END,
                (fetched_at, fetch_id)) AS last_error
 FROM d GROUP BY kind, run_date, request_key HAVING NOT bool_or(usable)
 """
@@ -440,7 +440,7 @@ FROM d GROUP BY kind, run_date, request_key HAVING sum(copies) > 1
 LATE_LANDINGS_SQL = f"""
 WITH d AS ({_DECODED_LANDINGS}),
 chosen AS (
-    SELECT kind, run_date, request_key, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id
+    SELECT kind, run_date, request_key, arg_max_null(fetch_id, (fetched_at, fetch_id)) AS fetch_id
     FROM d WHERE usable GROUP BY ALL
 )
 SELECT d.kind, d.fetch_id, d.run_date, d.request_key, d.days_late::INTEGER AS days_late, d.usable,
@@ -507,3 +507,23 @@ SELECT d.run_date, d.prev_date,
           AND movie_id IN (SELECT movie_id FROM l p WHERE p.run_date = d.prev_date))::BIGINT AS kept
 FROM d
 """
+
+# Staged movies whose title matches none of the stored titles of the same id.
+TITLE_DRIFT_SQL = f"""
+SELECT s.snapshot_date, s.movie_id, s.title AS staged_title, min(d.title) AS stored_title, count(*)::BIGINT AS stored_copies
+FROM ({STAGED_MOVIES_SQL}) s JOIN dw_movie d USING (movie_id)
+GROUP BY s.snapshot_date, s.movie_id, s.title
+HAVING NOT bool_or(d.title IS NOT DISTINCT FROM s.title)
+"""
+
+# Staged directors whose birth country differs from their stored, else first staged, value.
+BIRTHPLACE_DRIFT_SQL = f"""
+WITH staged AS ({STAGED_DIRECTORS_SQL}),
+stored AS (SELECT director_id, min(birth_country) AS country FROM dw_director GROUP BY director_id),
+first AS (SELECT director_id, arg_min_null(birth_country, snapshot_date) AS country FROM staged GROUP BY director_id)
+SELECT s.snapshot_date, s.director_id, s.birth_country,
+       CASE WHEN st.director_id IS NOT NULL THEN st.country ELSE f.country END AS reference_country,
+       CASE WHEN st.director_id IS NOT NULL THEN 'stored' ELSE 'staged' END AS source
+FROM staged s LEFT JOIN stored st USING (director_id) LEFT JOIN first f USING (director_id)
+WHERE s.birth_country IS DISTINCT FROM (CASE WHEN st.director_id IS NOT NULL THEN st.country ELSE f.country END)
+"""

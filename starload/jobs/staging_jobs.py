@@ -294,9 +294,9 @@ WITH flagged AS (
     FROM listing_pages
 )
 SELECT run_date, page,
-       arg_max(fetch_id, (fetched_at, fetch_id)) FILTER (WHERE usable) AS fetch_id,
+       arg_max_null(fetch_id, (fetched_at, fetch_id)) FILTER (WHERE usable) AS fetch_id,
        max(fetched_at) FILTER (WHERE usable) AS fetched_at,
-       arg_max(item_count, (fetched_at, fetch_id)) FILTER (WHERE usable) AS item_count,
+       arg_max_null(item_count, (fetched_at, fetch_id)) FILTER (WHERE usable) AS item_count,
        count(DISTINCT fetch_id) AS responses
 FROM (
     SELECT *, CASE WHEN usable THEN json_array_length(json_extract(body, '$.results'))::INTEGER END AS item_count
@@ -311,7 +311,7 @@ WITH flagged AS (
            coalesce(CASE WHEN status = 200 AND json_valid(body) THEN json_type(body::JSON) = 'OBJECT' END, false) AS usable
     FROM listing_pages
 ), chosen AS (
-    SELECT run_date, page, arg_max(body, (fetched_at, fetch_id)) AS body
+    SELECT run_date, page, arg_max_null(body, (fetched_at, fetch_id)) AS body
     FROM flagged WHERE usable GROUP BY run_date, page
 ), pages AS (
     SELECT run_date, page, json_extract(body, '$.results') AS results,
@@ -344,9 +344,9 @@ FROM ({LISTING_SLOTS_SQL})
 # The first-listed slot of each movie per run date.
 FIRST_SLOT_PER_MOVIE_SQL = f"""
 SELECT run_date, movie_id,
-       arg_min(page, rank) AS page, arg_min(pos, rank) AS pos, min(rank) AS rank,
-       arg_min(title, rank) AS title, arg_min(release_date, rank) AS release_date,
-       arg_min(listing_rating, rank) AS listing_rating, count(*)::BIGINT AS slots
+       arg_min_null(page, rank) AS page, arg_min_null(pos, rank) AS pos, min(rank) AS rank,
+       arg_min_null(title, rank) AS title, arg_min_null(release_date, rank) AS release_date,
+       arg_min_null(listing_rating, rank) AS listing_rating, count(*)::BIGINT AS slots
 FROM ({LISTING_SLOTS_SQL}) WHERE movie_id IS NOT NULL GROUP BY run_date, movie_id
 """
 
@@ -371,8 +371,8 @@ WITH flagged AS (
     FROM {table}
 )
 SELECT run_date, request_key AS {key},
-       arg_max(fetch_id, (fetched_at, fetch_id)) FILTER (WHERE usable) AS fetch_id,
-       arg_max(CASE WHEN usable THEN body END, (fetched_at, fetch_id)) FILTER (WHERE usable) AS body,
+       arg_max_null(fetch_id, (fetched_at, fetch_id)) FILTER (WHERE usable) AS fetch_id,
+       arg_max_null(CASE WHEN usable THEN body END, (fetched_at, fetch_id)) FILTER (WHERE usable) AS body,
        count(DISTINCT fetch_id)::BIGINT AS responses
 FROM flagged GROUP BY run_date, request_key HAVING bool_or(usable)
 """
@@ -520,23 +520,23 @@ ACCEPTED_SLOTS_SQL = f"SELECT * EXCLUDE (rank) FROM ({_ACCEPTED_SLOTS})"
 
 # Staged movie dimension: each movie's first-listed accepted slot per run date.
 STAGED_MOVIES_SQL = f"""
-SELECT run_date AS snapshot_date, movie_id, arg_min(title, rank) AS title, arg_min(release_year, rank) AS release_year,
-       arg_min(listing_rating, rank) AS listing_rating, arg_min(runtime, rank) AS runtime,
-       arg_min(language, rank) AS language, arg_min(budget, rank) AS budget
+SELECT run_date AS snapshot_date, movie_id, arg_min_null(title, rank) AS title, arg_min_null(release_year, rank) AS release_year,
+       arg_min_null(listing_rating, rank) AS listing_rating, arg_min_null(runtime, rank) AS runtime,
+       arg_min_null(language, rank) AS language, arg_min_null(budget, rank) AS budget
 FROM ({_ACCEPTED_SLOTS}) GROUP BY run_date, movie_id
 """
 
 # Staged director dimension: the first-listed accepted slot naming each director per run date.
 STAGED_DIRECTORS_SQL = f"""
-SELECT run_date AS snapshot_date, director_id, arg_min(director_name, rank) AS name,
-       arg_min(birth_date, rank) AS birth_date, arg_min(birth_country, rank) AS birth_country
+SELECT run_date AS snapshot_date, director_id, arg_min_null(director_name, rank) AS name,
+       arg_min_null(birth_date, rank) AS birth_date, arg_min_null(birth_country, rank) AS birth_country
 FROM ({_ACCEPTED_SLOTS}) GROUP BY run_date, director_id
 """
 
 # Staged snapshot facts: one per movie, first director and run date.
 STAGED_FACTS_SQL = f"""
-SELECT movie_id, director_id, run_date AS snapshot_date, arg_min(rating, rank) AS rating,
-       arg_min(vote_count, rank) AS vote_count, arg_min(popularity, rank) AS popularity, arg_min(revenue, rank) AS revenue
+SELECT movie_id, director_id, run_date AS snapshot_date, arg_min_null(rating, rank) AS rating,
+       arg_min_null(vote_count, rank) AS vote_count, arg_min_null(popularity, rank) AS popularity, arg_min_null(revenue, rank) AS revenue
 FROM ({_ACCEPTED_SLOTS}) GROUP BY movie_id, director_id, run_date
 """
 
@@ -545,3 +545,36 @@ SLOT_DETAILS_SQL = f"""
 SELECT run_date, page, pos, movie_id, detail_fetch_id, popularity, budget, revenue, vote_count, vote_average, runtime
 FROM ({_CHECKED_SLOTS})
 """
+
+# Each slot whose detail names a first director, with that person's chosen response.
+SLOT_DIRECTORS_SQL = f"""
+SELECT run_date, page, pos, movie_id, director_id, director_name, person_fetch_id, birthday,
+       CASE WHEN person_fetch_id IS NOT NULL THEN birth_country END AS birth_country
+FROM ({_CHECKED_SLOTS}) WHERE has_director
+"""
+
+# Each staged fact with its movie, director and date rows.
+STAR_ROWS_SQL = f"""
+SELECT f.movie_id, f.director_id, f.snapshot_date, f.rating, f.vote_count, f.popularity, f.revenue,
+       m.title, m.release_year, m.listing_rating, m.runtime, m.language, m.budget,
+       d.name, d.birth_date, d.birth_country, t.year, t.month, t.day
+FROM ({STAGED_FACTS_SQL}) f
+JOIN ({STAGED_MOVIES_SQL}) m USING (snapshot_date, movie_id)
+JOIN ({STAGED_DIRECTORS_SQL}) d USING (snapshot_date, director_id)
+JOIN ({RUN_DATES_SQL}) t USING (snapshot_date)
+"""
+
+# Staged keys given with different values by several accepted slots.
+KEY_VIOLATIONS_SQL = f"""
+WITH a AS ({_ACCEPTED_SLOTS}),
+m AS (SELECT run_date, movie_id, count(*) AS slots, count(DISTINCT (title, release_year, listing_rating, runtime, language, budget)) AS variants
+      FROM (SELECT run_date, movie_id, title, release_year, listing_rating, runtime, language, budget FROM a) GROUP BY ALL),
+d AS (SELECT run_date, director_id, count(*) AS slots, count(DISTINCT (director_name, birth_date, birth_country)) AS variants
+      FROM a GROUP BY run_date, director_id),
+f AS (SELECT run_date, movie_id, director_id, count(*) AS slots, count(DISTINCT (rating, vote_count, popularity, revenue)) AS variants
+      FROM a GROUP BY run_date, movie_id, director_id)
+SELECT 'movie' AS table_name, run_date, movie_id, NULL::BIGINT AS director_id, variants::BIGINT AS variants, slots::BIGINT AS slots
+FROM m WHERE variants > 1
+UNION ALL SELECT 'director', run_date, NULL, director_id, variants, slots FROM d WHERE variants > 1
+UNION ALL SELECT 'fact', run_date, movie_id, director_id, variants, slots FROM f WHERE variants > 1
+"""

@@ -57,6 +57,15 @@ CASES = [
     (report_jobs.rejected_reason_summary, report_jobs.REJECTIONS_PER_REASON_SQL),
     (report_jobs.listing_detail_rating_gap, report_jobs.RATING_GAPS_SQL),
     (report_jobs.listing_churn, report_jobs.LISTING_CHURN_SQL),
+    (staging_jobs.join_director_person, staging_jobs.SLOT_DIRECTORS_SQL),
+    (staging_jobs.star_build, staging_jobs.STAR_ROWS_SQL),
+    (staging_jobs.key_violations, staging_jobs.KEY_VIOLATIONS_SQL),
+    (load_jobs.movie_measure_deltas, load_jobs.MEASURE_CHANGES_SQL),
+    (load_jobs.latest_movie_snapshot, load_jobs.LATEST_SNAPSHOTS_SQL),
+    (load_jobs.warehouse_after_backfill, load_jobs.FACTS_AFTER_BACKFILL_SQL),
+    (load_jobs.resume_interrupted_load, load_jobs.RESUMED_FACTS_SQL),
+    (report_jobs.title_drift, report_jobs.TITLE_DRIFT_SQL),
+    (report_jobs.birthplace_drift, report_jobs.BIRTHPLACE_DRIFT_SQL),
 ]
 
 
