@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload import schemas as S
-from starload.jobs.staging_jobs import STAGED_DIRECTORS_SQL, STAGED_FACTS_SQL, STAGED_MOVIES_SQL
+from starload.jobs.staging_jobs import (
+    REJECTED_SLOTS_SQL,
+    RUN_DATES_SQL,
+    STAGED_DIRECTORS_SQL,
+    STAGED_FACTS_SQL,
+    STAGED_MOVIES_SQL,
+)
 from starload.operators.keys import first_per_key, key_variants, match_marker, new_rows
 from starload.plans import load as LD
 from starload.plans.staging import Staging
@@ -560,3 +566,86 @@ FROM ({_FACT_HISTORY}) f LEFT JOIN movies m USING (movie_id) LEFT JOIN directors
 
 # The facts a rerun of 2024-03-01 appends: that date's staged facts whose key is not stored.
 RESUMED_FACTS_SQL = f"SELECT * FROM ({UNSTORED_FACTS_SQL}) WHERE snapshot_date = DATE '2024-03-01'"
+
+# Staged keys of one run date, per table, and whether each is stored.
+_DAY_KEYS = f"""
+SELECT 'movie' AS table_name, snapshot_date, movie_id IN (SELECT movie_id FROM dw_movie) AS stored FROM ({STAGED_MOVIES_SQL})
+UNION ALL SELECT 'director', snapshot_date, director_id IN (SELECT director_id FROM dw_director) FROM ({STAGED_DIRECTORS_SQL})
+UNION ALL SELECT 'fact', f.snapshot_date, EXISTS (SELECT 1 FROM dw_fact s WHERE s.movie_id = f.movie_id
+              AND s.director_id = f.director_id AND s.snapshot_date = f.snapshot_date) FROM ({STAGED_FACTS_SQL}) f
+UNION ALL SELECT 'date', snapshot_date, snapshot_date IN (SELECT snapshot_date FROM dw_date) FROM ({RUN_DATES_SQL})
+"""
+
+# The daily run of 2024-03-01: staged, added and present rows per table, and rejected slots.
+DAILY_RUN_REPORT_SQL = f"""
+WITH t(table_name) AS (VALUES ('movie'), ('director'), ('date'), ('fact')),
+k AS (SELECT * FROM ({_DAY_KEYS}) WHERE snapshot_date = DATE '2024-03-01')
+SELECT t.table_name, count(k.table_name)::BIGINT AS staged, count(*) FILTER (WHERE NOT k.stored)::BIGINT AS added,
+       count(*) FILTER (WHERE k.stored)::BIGINT AS present,
+       (SELECT count(*) FROM ({REJECTED_SLOTS_SQL}) WHERE run_date = DATE '2024-03-01')::BIGINT AS rejected
+FROM t LEFT JOIN k USING (table_name) GROUP BY t.table_name
+"""
+
+# Table sizes before and after loading 2024-03-02 into the stored tables.
+INCREMENTAL_SIZES_SQL = f"""
+WITH sizes(table_name, rows_before) AS (
+    SELECT 'movie', count(*) FROM dw_movie UNION ALL SELECT 'director', count(*) FROM dw_director
+    UNION ALL SELECT 'date', count(*) FROM dw_date UNION ALL SELECT 'fact', count(*) FROM dw_fact
+), added AS (
+    SELECT table_name, count(*) AS rows_added FROM ({_DAY_KEYS})
+    WHERE snapshot_date = DATE '2024-03-02' AND NOT stored GROUP BY table_name
+)
+SELECT table_name, rows_before::BIGINT AS rows_before, coalesce(rows_added, 0)::BIGINT AS rows_added,
+       (rows_before + coalesce(rows_added, 0))::BIGINT AS rows_after
+FROM sizes LEFT JOIN added USING (table_name)
+"""
+
+# Rows each run date adds when every landed run date is loaded in order, stopping before
+# the first run date with a listing page that has no usable response.
+BACKFILL_ADDITIONS_SQL = f"""
+WITH t(table_name) AS (VALUES ('movie'), ('director'), ('date'), ('fact')),
+pages AS (
+    SELECT run_date, page,
+           bool_or(coalesce(CASE WHEN status = 200 AND json_valid(body) THEN json_type(body::JSON) = 'OBJECT' END, false)) AS ok
+    FROM listing_pages GROUP BY run_date, page
+),
+stop AS (SELECT min(run_date) AS first_bad FROM pages WHERE NOT ok),
+d AS (
+    SELECT DISTINCT run_date AS snapshot_date FROM listing_pages
+    WHERE run_date < coalesce((SELECT first_bad FROM stop), DATE '9999-12-31')
+),
+a AS (
+    SELECT 'movie' AS table_name, first_date AS snapshot_date FROM ({UNSTORED_MOVIES_SQL})
+    UNION ALL SELECT 'director', first_date FROM ({UNSTORED_DIRECTORS_SQL})
+    UNION ALL SELECT 'fact', snapshot_date FROM ({UNSTORED_FACTS_SQL})
+    UNION ALL SELECT 'date', snapshot_date FROM ({UNSTORED_RUN_DATES_SQL})
+)
+SELECT d.snapshot_date, t.table_name, count(a.table_name)::BIGINT AS added
+FROM d CROSS JOIN t LEFT JOIN a ON a.table_name = t.table_name AND a.snapshot_date = d.snapshot_date
+GROUP BY d.snapshot_date, t.table_name
+"""
+
+# Loading 2024-03-01, then 2024-03-02, then 2024-03-02 again: rows added per step and table.
+TWO_DAY_ADDITIONS_SQL = f"""
+WITH t(table_name) AS (VALUES ('movie'), ('director'), ('date'), ('fact')),
+m AS (SELECT * FROM ({STAGED_MOVIES_SQL}) WHERE movie_id NOT IN (SELECT movie_id FROM dw_movie)),
+r AS (SELECT * FROM ({STAGED_DIRECTORS_SQL}) WHERE director_id NOT IN (SELECT director_id FROM dw_director)),
+f AS (SELECT * FROM ({UNSTORED_FACTS_SQL})),
+dd AS (SELECT * FROM ({UNSTORED_RUN_DATES_SQL})),
+a AS (
+    SELECT 1 AS step, 'movie' AS table_name FROM m WHERE snapshot_date = DATE '2024-03-01'
+    UNION ALL SELECT 2, 'movie' FROM m WHERE snapshot_date = DATE '2024-03-02'
+        AND movie_id NOT IN (SELECT movie_id FROM m WHERE snapshot_date = DATE '2024-03-01')
+    UNION ALL SELECT 1, 'director' FROM r WHERE snapshot_date = DATE '2024-03-01'
+    UNION ALL SELECT 2, 'director' FROM r WHERE snapshot_date = DATE '2024-03-02'
+        AND director_id NOT IN (SELECT director_id FROM r WHERE snapshot_date = DATE '2024-03-01')
+    UNION ALL SELECT 1, 'fact' FROM f WHERE snapshot_date = DATE '2024-03-01'
+    UNION ALL SELECT 2, 'fact' FROM f WHERE snapshot_date = DATE '2024-03-02'
+    UNION ALL SELECT 1, 'date' FROM dd WHERE snapshot_date = DATE '2024-03-01'
+    UNION ALL SELECT 2, 'date' FROM dd WHERE snapshot_date = DATE '2024-03-02'
+)
+SELECT s.step::INTEGER AS step, t.table_name, count(a.table_name)::BIGINT AS added
+FROM (VALUES (1), (2), (3)) s(step) CROSS JOIN t
+LEFT JOIN a ON a.step = s.step AND a.table_name = t.table_name
+GROUP BY s.step, t.table_name
+"""

@@ -66,6 +66,10 @@ CASES = [
     (load_jobs.resume_interrupted_load, load_jobs.RESUMED_FACTS_SQL),
     (report_jobs.title_drift, report_jobs.TITLE_DRIFT_SQL),
     (report_jobs.birthplace_drift, report_jobs.BIRTHPLACE_DRIFT_SQL),
+    (load_jobs.daily_snapshot_run, load_jobs.DAILY_RUN_REPORT_SQL),
+    (load_jobs.incremental_load, load_jobs.INCREMENTAL_SIZES_SQL),
+    (load_jobs.snapshot_history_backfill, load_jobs.BACKFILL_ADDITIONS_SQL),
+    (load_jobs.snapshot_two_days, load_jobs.TWO_DAY_ADDITIONS_SQL),
 ]
 
 
