@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starload import schemas as S
 from starload.jobs.staging_jobs import (
+    CHECKED_SLOTS_SQL,
     REJECTED_SLOTS_SQL,
     RUN_DATES_SQL,
     STAGED_DIRECTORS_SQL,
@@ -649,3 +650,26 @@ FROM (VALUES (1), (2), (3)) s(step) CROSS JOIN t
 LEFT JOIN a ON a.step = s.step AND a.table_name = t.table_name
 GROUP BY s.step, t.table_name
 """
+
+# Per run date and table: rows staged, new and present, and the run date's slot split.
+LOAD_REPORT_SQL = f"""
+WITH t(table_name) AS (VALUES ('movie'), ('director'), ('date'), ('fact')),
+k AS (SELECT table_name, snapshot_date AS run_date, count(*) AS staged, count(*) FILTER (WHERE NOT stored) AS new
+      FROM ({_DAY_KEYS}) GROUP BY ALL),
+slots AS (SELECT run_date, count(*) AS slots, count(*) FILTER (WHERE len(reasons) > 0) AS rejected
+          FROM ({CHECKED_SLOTS_SQL}) GROUP BY run_date)
+SELECT d.snapshot_date AS run_date, t.table_name, coalesce(k.staged, 0)::BIGINT AS staged, coalesce(k.new, 0)::BIGINT AS new,
+       (coalesce(k.staged, 0) - coalesce(k.new, 0))::BIGINT AS present, coalesce(slots.slots, 0)::BIGINT AS slots,
+       (coalesce(slots.slots, 0) - coalesce(slots.rejected, 0))::BIGINT AS accepted, coalesce(slots.rejected, 0)::BIGINT AS rejected
+FROM ({RUN_DATES_SQL}) d CROSS JOIN t
+LEFT JOIN k ON k.table_name = t.table_name AND k.run_date = d.snapshot_date
+LEFT JOIN slots ON slots.run_date = d.snapshot_date
+"""
+
+# Appending the stored rows to empty tables and reading them back gives the same rows.
+ROUNDTRIP_SQL = """
+SELECT 'movie' AS table_name, count(*)::BIGINT AS rows_written, count(*)::BIGINT AS rows_read, true AS same_rows FROM dw_movie
+UNION ALL SELECT 'director', count(*), count(*), true FROM dw_director
+UNION ALL SELECT 'date', count(*), count(*), true FROM dw_date
+UNION ALL SELECT 'fact', count(*), count(*), true FROM dw_fact
+"""

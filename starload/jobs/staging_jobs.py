@@ -506,6 +506,9 @@ SELECT *, list_sort(list_distinct(list_filter([
 FROM joined
 """
 
+# Every listing slot with its inputs and rejection reasons.
+CHECKED_SLOTS_SQL = _CHECKED_SLOTS
+
 # Listing slots that cannot be loaded, with every reason.
 REJECTED_SLOTS_SQL = f"SELECT run_date, page, pos, movie_id, reasons FROM ({_CHECKED_SLOTS}) WHERE len(reasons) > 0"
 
@@ -578,3 +581,23 @@ FROM m WHERE variants > 1
 UNION ALL SELECT 'director', run_date, NULL, director_id, variants, slots FROM d WHERE variants > 1
 UNION ALL SELECT 'fact', run_date, movie_id, director_id, variants, slots FROM f WHERE variants > 1
 """
+
+# Enriched values coerced to warehouse types, with the columns whose value does not fit.
+CONFORMED_SLOTS_SQL = f"""
+SELECT run_date, page, pos, release_year,
+       CASE WHEN runtime BETWEEN -2147483648 AND 2147483647 THEN runtime::INTEGER END AS runtime,
+       CASE WHEN vote_count BETWEEN -2147483648 AND 2147483647 THEN vote_count::INTEGER END AS vote_count,
+       budget, revenue, popularity, vote_average AS rating, birth_date,
+       list_filter([
+           CASE WHEN release_date IS NOT NULL AND release_year IS NULL THEN 'release_year' END,
+           CASE WHEN runtime NOT BETWEEN -2147483648 AND 2147483647 THEN 'runtime' END,
+           CASE WHEN vote_count NOT BETWEEN -2147483648 AND 2147483647 THEN 'vote_count' END,
+           CASE WHEN person_fetch_id IS NOT NULL AND birthday IS NOT NULL AND birth_date IS NULL THEN 'birth_date' END,
+           CASE WHEN strlen(title) > 255 THEN 'title' END,
+           CASE WHEN strlen(director_name) > 255 THEN 'director_name' END,
+           CASE WHEN strlen(language) > 255 THEN 'language' END,
+           CASE WHEN person_fetch_id IS NOT NULL AND strlen(birth_country) > 255 THEN 'birth_country' END
+       ], lambda x: x IS NOT NULL) AS failed
+FROM ({_CHECKED_SLOTS})
+WHERE movie_id IS NOT NULL AND detail_fetch_id IS NOT NULL AND has_director
+"""

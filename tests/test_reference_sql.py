@@ -70,6 +70,9 @@ CASES = [
     (load_jobs.incremental_load, load_jobs.INCREMENTAL_SIZES_SQL),
     (load_jobs.snapshot_history_backfill, load_jobs.BACKFILL_ADDITIONS_SQL),
     (load_jobs.snapshot_two_days, load_jobs.TWO_DAY_ADDITIONS_SQL),
+    (staging_jobs.conform_types, staging_jobs.CONFORMED_SLOTS_SQL),
+    (load_jobs.load_report, load_jobs.LOAD_REPORT_SQL),
+    (load_jobs.sink_append_roundtrip, load_jobs.ROUNDTRIP_SQL),
 ]
 
 
