@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from starload.jobs import staging_jobs as J
-from tests.reference_model import Model
+from tests.rule_model import Model
 
 
 def rows(df):
