@@ -20,6 +20,7 @@ leaves the warehouse as after some day.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ from starload.plans.staging import Staging
 from starload.sources.warehouse import Warehouse
 
 ALL_TABLES = list(S.LOAD_ORDER)
+# Rows per file written by an append: a day's slice is coalesced to about this many rows per file.
+ROWS_PER_FILE = 1_000_000
 
 
 def materialize(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
@@ -116,9 +119,14 @@ def load(
     if dates is None:
         dates = [r.snapshot_date for r in staged["date"].select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
     added_counts = materialize(_counts(deltas, "added"), f"{work_dir}/added_counts")
-    nonempty = {(r.load_date, r.table_name) for r in added_counts.where(F.col("added") > 0).collect()}
+    sizes = {(r.load_date, r.table_name): r.added for r in added_counts.where(F.col("added") > 0).collect()}
+    nonempty = set(sizes)
+
     def append(t: str, d) -> None:
-        warehouse.append(t, deltas[t].where(F.col("load_date") == F.lit(d).cast("date")))
+        day = d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
+        files = max(1, math.ceil(sizes[(day, t)] / ROWS_PER_FILE))
+        rows = deltas[t].where(F.col("load_date") == F.lit(d).cast("date")).coalesce(files)
+        warehouse.append(t, rows)
 
     for d in dates:
         day = d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
