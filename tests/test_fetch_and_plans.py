@@ -105,3 +105,16 @@ def test_listing_churn_against_sets(spark, sf001):
         want.add((d, dates[i - 1] if i else None, len(now), len(now - prev), len(prev - now), len(now & prev)))
     got = {tuple(r) for r in report_jobs.listing_churn(spark, sf001).collect()}
     assert got == want
+
+
+def test_listing_source_registers_and_reads_through_spark(spark):
+    http.register(spark)
+    df = (
+        spark.read.format("catalogue_listing")
+        .option("baseUrl", "http://example.invalid")
+        .option("runDate", "2024-03-09")
+        .option("pages", "0")
+        .load()
+    )
+    assert df.schema == S.landed_schema(S.LISTING)
+    assert df.count() == 0
