@@ -65,3 +65,24 @@ def test_dim_director(spark, case):
 def test_fact_snapshot(spark, case):
     folder, model = case
     assert rows(J.fact_snapshot(spark, folder)) == model.fact()
+
+
+def test_distinct_rows(spark, case):
+    import json
+
+    folder, model = case
+    cols = {
+        "movie": ["movie_id", "title", "release_year", "listing_rating", "runtime", "language", "budget"],
+        "director": ["director_id", "director_name", "birth_date", "birth_country"],
+        "fact": ["movie_id", "director_id", "rating", "vote_count", "popularity", "revenue"],
+    }
+    want = {}
+    for e in model.enriched():
+        for table, names in cols.items():
+            values = [e[c].isoformat() if hasattr(e[c], "isoformat") else e[c] for c in names]
+            values = [float(v) if c in ("listing_rating", "budget", "rating", "popularity", "revenue") and v is not None else v
+                      for c, v in zip(names, values)]
+            key = (table, e["run_date"], json.dumps(values, ensure_ascii=False, separators=(",", ":")))
+            want[key] = want.get(key, 0) + 1
+    got = {(r.table_name, r.run_date, r.row_json): r.copies for r in J.distinct_rows(spark, folder).collect()}
+    assert got == want
