@@ -8,10 +8,12 @@ Jaccard distance is a metric, so pivots can divide the documents into regions th
 2. Around each shared rare shingle, the point that shares the most serves as pivot. Its region holds all
    points that share such a shingle with it, so points at a boundary belong to several regions, and each
    linked pair meets in at least one.
-3. A region that is too large for a task is divided again by the distance to its pivot. Everything within the
+3. A point leaves a region if it is too far from all others there. That is seen from small images of the sets, one
+   parity bit for each bucket of shingles: images never differ in more bits than the sets do in shingles.
+4. A region that is too large for a task is divided again by the distance to its pivot. Everything within the
    link distance of the pivot is linked already; other pairs need shells whose distances to the pivot differ
    by no more than the link distance, by the triangle inequality.
-4. A region's points are compared exactly, by counting shared shingles, until no two points of different
+5. A region's points are compared exactly, by counting shared shingles, until no two points of different
    classes are left uncompared. The links of all regions form the classes.
 """
 
@@ -36,6 +38,8 @@ REGION_SHINGLES = 2_000_000
 COUNTED_SHINGLES = 4_000_000
 COMMON_SHINGLES = 1_000_000
 SHELL = 0.05
+#: Larger regions are not thinned out, since that compares each pair of images.
+THINNED_POINTS = 1000
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int | None, int, np.ndarray]]:
@@ -46,6 +50,44 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int | None, int,
         yield doc, int(mix(mix(shingles + np.uint64(1)).sum(keepdims=True)).view(np.int64)[0]), shingles
 
 
+def image(shingles: np.ndarray) -> bytes:
+    """A parity bit for each bucket of shingles, with about as many buckets as shingles."""
+    buckets = 1 << max(6, len(shingles).bit_length())
+    odd = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_link(a: tuple[int, int, int], b: tuple[int, int, int], percent: int) -> bool:
+    """False if two sets, given as (shingles, buckets, image), differ in too many shingles to be linked."""
+    (size_a, buckets_a, image_a), (size_b, buckets_b, image_b) = a, b
+    while buckets_a != buckets_b:
+        if buckets_a < buckets_b:
+            buckets_a, image_a, buckets_b, image_b = buckets_b, image_b, buckets_a, image_a
+        buckets_a //= 2
+        image_a = (image_a >> buckets_a) ^ (image_a & ((1 << buckets_a) - 1))
+    return (100 + percent) * max((image_a ^ image_b).bit_count(), abs(size_a - size_b)) <= (100 - percent) * (size_a + size_b)
+
+
+def _thin_out(percent: int):
+    """Drops the points of each region that are too far from all others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for region in key_runs(batches, "region"):
+            count = region.num_rows
+            near = np.full(count, count > THINNED_POINTS)
+            if 1 < count <= THINNED_POINTS:
+                images = region.column("image").to_pylist()
+                points = [(n, 8 * len(i), int.from_bytes(i, "little")) for n, i in zip(region.column("n").to_pylist(), images, strict=True)]
+                for i, a in enumerate(points):
+                    for j in range(i):
+                        if not (near[i] and near[j]) and may_link(a, points[j], percent):
+                            near[i] = near[j] = True
+            if near.any():
+                yield from region.select(["region", "key", "node", "n"]).filter(pa.array(near)).combine_chunks().to_batches()
+
+    return run
+
+
 def _batch(names: str, *columns: np.ndarray | list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names.split())
 
@@ -54,20 +96,22 @@ def _fingerprints(words: int):
     """A row for each document, and one for each shingle that several texts of a task share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["id", "key", "n", "image", "common"]
         seen: set[int] = set()
         held, size = [], 0
 
         def common() -> pa.RecordBatch:
             found, times = np.unique(np.concatenate([*held, np.empty(0, np.uint64)]), return_counts=True)
             found, times = found[times > 2], times[times > 2]
-            return pa.RecordBatch.from_arrays([pa.nulls(len(found), pa.int64()), pa.array(found.view(np.int64)), pa.array(times, pa.int64()), pa.array(np.ones(len(found), bool))], ["id", "key", "n", "common"])
+            return pa.RecordBatch.from_arrays([pa.nulls(len(found), pa.int64()), pa.array(found.view(np.int64)), pa.array(times, pa.int64()), pa.nulls(len(found), pa.binary()), pa.array(np.ones(len(found), bool))], names)
 
         for batch in batches:
-            ids, keys, sizes = [], [], []
+            ids, keys, sizes, images = [], [], [], []
             for doc, key, shingles in _sets(batch, words):
                 ids.append(doc)
                 keys.append(key)
                 sizes.append(len(shingles))
+                images.append(image(shingles))
                 if key not in seen:
                     seen.add(key)
                     held.append(shingles)
@@ -76,7 +120,7 @@ def _fingerprints(words: int):
                     yield common()
                     held, size = [], 0
                     seen.clear()
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(np.zeros(len(ids), bool))], ["id", "key", "n", "common"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(images, pa.binary()), pa.array(np.zeros(len(ids), bool))], names)
         yield common()
 
     return run
@@ -238,7 +282,7 @@ def near_duplicate_classes(
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    scanned = settle(texts.mapInArrow(_fingerprints(words), "id long, key long, n long, common boolean"))
+    scanned = settle(texts.mapInArrow(_fingerprints(words), "id long, key long, n long, image binary, common boolean"))
     rows = scanned.where("not common").select("id", "key", "n")
 
     # Common shingles go last in the order. That spares work, and any order gives the same links.
@@ -252,7 +296,9 @@ def near_duplicate_classes(
     weights = around.groupBy("key").agg(F.count("*").alias("weight"))
     pivots = around.join(weights, "key").groupBy("shingle").agg(F.max(F.struct("weight", "key"))["key"].alias("region"))
     points = rows.where("n > 0 and id is not null").groupBy("key").agg(F.min("id").alias("node"), F.first("n").alias("n"))
-    members = settle(around.join(pivots, "shingle").select("region", "key").distinct().join(points, "key").select("region", "key", "node", "n"))
+    images = scanned.join(points.select("key", F.col("node").alias("id")), ["key", "id"]).select("key", "image", "n", F.col("id").alias("node"))
+    placed = around.join(pivots, "shingle").select("region", "key").distinct().join(images, "key").repartition("region").sortWithinPartitions("region")
+    members = settle(placed.select("region", "key", "node", "n", "image").mapInArrow(_thin_out(percent), "region long, key long, node long, n long"))
 
     wanted = members.select(F.col("node").alias("id")).distinct()
     sets = texts.join(broadcast_if_small(wanted), "id", "left_semi").mapInArrow(_packed_sets(words), "key long, n long, set binary")
