@@ -109,7 +109,9 @@ def personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     reported each, and an empty table gives an empty result.
     """
     found = settle(mentions(documents, id_col, text_col))
-    named = found.join(learned_kinds(found), "instance", "left").withColumn("by_context", F.col("kind") == UNSEEN)
+    unseen = F.coalesce(F.col("kind") == UNSEEN, F.lit(False))
+    taught = found.where(unseen).join(learned_kinds(found), "instance", "left")
+    named = found.where(~unseen).unionByName(taught, allowMissingColumns=True).withColumn("by_context", unseen)
     kind = F.when(F.col("by_context"), F.col("learned")).otherwise(F.col("kind"))
     rank = F.array_position(F.lit(list(PATTERNS)), kind).cast("int")
     span = F.when(kind.isNotNull(), F.struct("start", rank.alias("rank"), kind.alias("kind"), "end", F.col("by_context").alias("learned")))

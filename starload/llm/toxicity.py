@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starload.llm.tables import broadcast_if_small, read
 from starload.llm.words import hashed_words
 
-TRAINING_ROWS = 30_000
+TRAINING_ROWS = 20_000
 TERM_BITS = 22
 STEM_BYTES = (4, 5, 6)
 FEWEST_DOCS = 4
@@ -71,12 +71,13 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS,
     chance explains, ``MOST_TERMS`` at most. The order of steps is fixed.
     """
     share = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3))
-    terms, which = np.unique(np.concatenate([np.empty(0, np.int32), *documents]), return_inverse=True)
-    owner = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-    count = np.bincount(which, minlength=len(terms))
-    toxic = np.bincount(which, weights=labels[owner].astype(float), minlength=len(terms)) if len(terms) else np.empty(0)
-    surprise = (toxic - share * count) ** 2 / np.maximum(share * (1 - share) * count, 1e-9)
-    surprise[count < FEWEST_DOCS] = -1
+    count, toxic = np.zeros(1 << TERM_BITS), np.zeros(1 << TERM_BITS)
+    for terms, label in zip(documents, labels, strict=True):
+        count[terms] += 1
+        toxic[terms] += label
+    terms = np.flatnonzero(count >= FEWEST_DOCS)
+    count, toxic = count[terms], toxic[terms]
+    surprise = (toxic - share * count) ** 2 / (share * (1 - share) * count)
     kept = np.sort(np.argsort(-surprise, kind="stable")[:MOST_TERMS])
     kept = kept[surprise[kept] >= LEAST_SURPRISE]
 
