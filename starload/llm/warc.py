@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.tables import read, remove_folder, settle
+from starload.llm.tables import broadcast_if_small, read, remove_folder, settle
 from starload.session import run_dir
 
 #: Smaller payloads are always stored in full.
@@ -42,7 +42,8 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     rows = pages.select(F.col(id_col).cast("string").alias("id"), F.col(id_col).alias("order"), F.col(url_col).cast("string").alias("url"), F.coalesce(F.col(body_col).cast("string"), F.lit("")).alias("body"))
     rows = rows.withColumns({"size": F.octet_length("body"), "digest": F.sha2(F.col("body").cast("binary"), 256)})
     equal = rows.where((F.col("size") >= LEAST_REVISIT_BYTES) & F.col("id").isNotNull()).groupBy("digest").agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1")
-    rows = rows.join(equal.select("digest", F.col("first").cast("string").alias("first")), "digest", "left").withColumn("revisit", F.coalesce(F.col("first") != F.col("id"), F.lit(False)))
+    equal = equal.select("digest", F.col("first").cast("string").alias("first"))
+    rows = rows.join(broadcast_if_small(equal), "digest", "left").withColumn("revisit", F.coalesce(F.col("first") != F.col("id"), F.lit(False)))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{crlf}Content-Type: text/html; charset=utf-8{crlf}Content-Length: "), F.col("size").cast("string"), F.lit(crlf * 2))
     block = F.when(F.col("revisit"), http).otherwise(F.concat(http, F.col("body")))
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c), F.lit("")), F.lit(">"))
