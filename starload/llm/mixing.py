@@ -18,7 +18,7 @@ from starload.llm.tables import read
 
 ROUND_SLOTS = 10_000
 BLOCK_ROWS = 10
-GROUP_ROWS = 50_000
+GROUP_ROWS = 10_000
 
 
 def round_shares(weights: dict[str, float], slots: int) -> dict[str, int]:
