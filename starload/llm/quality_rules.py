@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.tables import read, settle
+from starload.llm.tables import broadcast_if_small, read, settle
 from starload.llm.words import hashed_words, run_hashes
 
 WINDOW_WORDS = 8
@@ -97,7 +97,8 @@ def judge_documents(documents: DataFrame, worst_rate: float = HOST_FAILURE_RATE,
     """
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     judged = settle(text_measures(documents, id_col, host_col, text_col).withColumn("base_failed", failed))
-    joined = judged.join(host_verdicts(judged, worst_rate).select("host", "failure_rate", "host_rejected"), "host")
+    hosts = host_verdicts(judged, worst_rate).select("host", "failure_rate", "host_rejected")
+    joined = judged.join(broadcast_if_small(hosts), "host")
     return joined.select(id_col, *MEASURES, "base_failed", (~F.col("base_failed") & ~F.col("host_rejected")).alias("kept"), "host", "failure_rate")
 
 
