@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.tables import broadcast_if_small, read, settle
-from starload.llm.words import hashed_words, mix, power, shared_keys
+from starload.llm.words import hashed_words, mix, power, shared_keys, small_batches
 
 #: In shorter lines one word makes too much of a difference, so these must be equal.
 FEWEST_WORDS = 8
-BATCH_TEXTS = 500
+#: What a variant is: the line with a gap, with a word left out, or whole.
+GAP, SHORTER, WHOLE = 0, 1, 2
 
 
 class Lines:
@@ -50,18 +51,12 @@ class Lines:
         return mix(self.raw(begin, end) + (end - begin).astype(np.uint64))
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, BATCH_TEXTS):
-            yield batch.slice(at, BATCH_TEXTS)
-
-
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(row, line, hash, halves) of each line with a word; halves are the keys of its two halves.
 
     Each text also has a row with line -1, so that texts without such lines are known too.
     """
-    for batch in _slices(batches):
+    for batch in small_batches(batches):
         lines = Lines(batch.column("text"))
         kept = np.flatnonzero(lines.end > lines.begin)
         begin, end = lines.begin[kept], lines.end[kept]
@@ -85,8 +80,8 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, role, hash) for the wanted lines: G with a gap, L with a word left out, W whole."""
-    for batch in _slices(batches):
+    """(key, hash, role) of each variant of the wanted lines."""
+    for batch in small_batches(batches):
         lines = Lines(batch.column("text"))
         first = np.searchsorted(lines.text, np.arange(batch.num_rows))
         wanted = [first[i] + np.asarray(numbers.as_py(), np.int64) for i, numbers in enumerate(batch.column("lines"))]
@@ -103,8 +98,8 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shorter = lines.raw(begin[owner], at) + lines.raw(at + 1, end[owner]) * shift
         left_out = mix(shorter + (size[owner] - 1).astype(np.uint64))
         keys = np.concatenate([gap, left_out, whole])
-        roles = np.repeat(["G", "L", "W"], [len(gap), len(left_out), len(whole)])
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(roles, pa.string()), pa.array(np.concatenate([whole[owner], whole[owner], whole]).view(np.int64))], ["key", "role", "hash"])
+        roles = np.repeat([GAP, SHORTER, WHOLE], [len(gap), len(left_out), len(whole)])
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.concatenate([whole[owner], whole[owner], whole]).view(np.int64)), pa.array(roles, pa.int32())], ["key", "hash", "role"])
 
 
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -125,12 +120,14 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     halves = lines.select(F.explode("halves").alias("half"), "hash").repartition("half").sortWithinPartitions("half", "hash")
     similar = halves.mapInArrow(shared_keys, "half long, hash long").select("hash").distinct()
     wanted = distinct.join(similar, "hash", "left_semi").groupBy(F.col("first.row").alias("row")).agg(F.collect_list("first.line").alias("lines"))
-    variants = docs.join(broadcast_if_small(wanted), "row").select("text", "lines").mapInArrow(_variants, "key long, role string, hash long")
-    placed = settle(variants.join(distinct.select("hash", "first"), "hash"))
+    variants = docs.join(broadcast_if_small(wanted), "row").select("text", "lines").mapInArrow(_variants, "key long, hash long, role int")
+    shared = variants.repartition("key").sortWithinPartitions("key", "hash").mapInArrow(shared_keys, "key long, hash long, role int")
+    placed = settle(shared.join(distinct.select("hash", "first"), "hash"))
     # A gap is shared among equals; a whole line and longer ones without a word stand against each other.
-    earliest = placed.groupBy("key").agg(*[F.min(F.when(F.col("role") == r, F.col("first"))).alias(r) for r in "GLW"])
-    against = F.when(F.col("role") == "G", F.col("G")).when(F.col("role") == "L", F.col("W")).otherwise(F.col("L"))
-    edited = placed.join(earliest.where("G is not null or L is not null and W is not null"), "key").where(against < F.col("first")).select("hash").distinct()
+    first = lambda role: F.min(F.when(F.col("role") == role, F.col("first")))
+    earliest = placed.groupBy("key").agg(first(GAP).alias("gap"), first(SHORTER).alias("longer"), first(WHOLE).alias("whole"))
+    against = F.when(F.col("role") == GAP, F.col("gap")).when(F.col("role") == SHORTER, F.col("whole")).otherwise(F.col("longer"))
+    edited = placed.join(earliest, "key").where(against < F.col("first")).select("hash").distinct()
 
     known = distinct.join(edited.withColumn("edited", F.lit(True)), "hash", "left").where("n > 1 or edited")
     judged = lines.join(known, "hash", "left").withColumn("gone", F.col("edited").isNotNull() | F.coalesce(F.struct("row", "line") != F.col("first"), F.lit(False)))

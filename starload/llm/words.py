@@ -69,6 +69,13 @@ def _hash_piece(raw: np.ndarray, breaks: np.ndarray, codes: np.ndarray, first_by
     return start, mix((total[end] - total[start]) * power("down", len(raw) + 1)[start] + (end - start).astype(np.uint64))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bounds the arrays made for each."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def hashed_words(texts: pa.Array, lower: bool = False, plain: bool = False, first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, bounds): the words of text i have the hashes[bounds[i]:bounds[i + 1]].
 
@@ -136,23 +143,25 @@ def key_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
 
 
 def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct rows (key, member) whose key has another member too; needs rows sorted by both columns.
+    """Rows whose key has another member too, one for each key and member.
 
+    Key and member are the first two columns, by which the rows are sorted; all columns are whole numbers.
     Looks at neighbouring rows only, so a key with any number of members takes no memory.
     """
-    key, member, kept, names = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool), None
+    columns, kept, schema = None, np.empty(0, bool), None
     for batch in batches:
-        names = batch.schema.names
-        key = np.concatenate([key, batch.column(0).to_numpy()])
-        member = np.concatenate([member, batch.column(1).to_numpy()])
+        schema = batch.schema
+        new = [c.to_numpy() for c in batch.columns]
+        columns = [np.concatenate(pair) for pair in zip(columns, new, strict=True)] if columns else new
         kept = np.concatenate([kept, np.zeros(batch.num_rows, bool)])
+        key, member = columns[:2]
         first = np.ones(len(key), bool)
         first[1:] = (key[1:] != key[:-1]) | (member[1:] != member[:-1])
-        key, member, kept = key[first], member[first], kept[first]
-        same = key[1:] == key[:-1]
+        columns, kept = [c[first] for c in columns], kept[first]
+        same = columns[0][1:] == columns[0][:-1]
         kept[1:] |= same
         kept[:-1] |= same
-        yield pa.RecordBatch.from_arrays([pa.array(key[:-1][kept[:-1]]), pa.array(member[:-1][kept[:-1]])], names)
-        key, member, kept = key[-1:], member[-1:], kept[-1:]
-    if names:
-        yield pa.RecordBatch.from_arrays([pa.array(key[kept]), pa.array(member[kept])], names)
+        yield pa.RecordBatch.from_arrays([pa.array(c[:-1][kept[:-1]]) for c in columns], schema=schema)
+        columns, kept = [c[-1:] for c in columns], kept[-1:]
+    if columns:
+        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in columns], schema=schema)
