@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.components import components
 from starload.llm.tables import broadcast_if_small, read, settle
-from starload.llm.words import hashed_words, key_runs, mix, run_hashes, shared_keys
+from starload.llm.words import hashed_words, key_runs, mix, run_hashes, shared_keys, small_batches
 
 SHINGLE_WORDS = 5
 LINK_PERCENT = 75
@@ -105,7 +105,7 @@ def _fingerprints(words: int):
             found, times = found[times > 2], times[times > 2]
             return pa.RecordBatch.from_arrays([pa.nulls(len(found), pa.int64()), pa.array(found.view(np.int64)), pa.array(times, pa.int64()), pa.nulls(len(found), pa.binary()), pa.array(np.ones(len(found), bool))], names)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, keys, sizes, images = [], [], [], []
             for doc, key, shingles in _sets(batch, words):
                 ids.append(doc)
@@ -132,7 +132,7 @@ def _rare_shingles(words: int, percent: int, common):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = common.value
         seen: set[int] = set()
-        for batch in batches:
+        for batch in small_batches(batches):
             found, keys = [], []
             for _, key, shingles in _sets(batch, words):
                 if key in seen or not len(shingles):
@@ -158,10 +158,9 @@ def _packed_sets(words: int):
     """(key, n, set) of each document, the set as packed 64-bit numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in range(0, batch.num_rows, 500):
-                rows = [(key, len(s), s.tobytes()) for _, key, s in _sets(batch.slice(part, 500), words)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["key", "n", "set"])
+        for batch in small_batches(batches):
+            rows = [(key, len(s), s.tobytes()) for _, key, s in _sets(batch, words)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["key", "n", "set"])
 
     return run
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.tables import broadcast_if_small, read, settle
-from starload.llm.words import hashed_words, run_hashes
+from starload.llm.words import hashed_words, run_hashes, small_batches
 
 WINDOW_WORDS = 8
 FEWEST_WORDS = 20
@@ -45,7 +45,7 @@ def _repeated_lines(text: str) -> int:
 
 def _measure(names: list[str]):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, bounds = hashed_words(batch.column(2))
             rows = []
             for i, text in enumerate(batch.column(2)):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.tables import broadcast_if_small, read
-from starload.llm.words import hashed_words
+from starload.llm.words import hashed_words, small_batches
 
 TRAINING_ROWS = 20_000
 TERM_BITS = 22
@@ -106,7 +106,7 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS,
 
 
 def _collect_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         terms = [t.tobytes() for t in _terms(batch.column(1))]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(terms, pa.binary())], ["label", "terms"])
 
@@ -128,7 +128,7 @@ def score_toxicity(documents: DataFrame, model: FactorizationMachine, id_col: st
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = pa.array([shared.value.score(t) for t in _terms(batch.column(1))], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), scores], [id_col, "score"])
 
