@@ -110,14 +110,18 @@ def load(
     staged = _staged_with_dates(st)
     warehouse.create_all()
     candidates = first_staged(staged)
+    staged_dates = [r.snapshot_date for r in staged["date"].select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
 
     def fix_delta(t: str):
-        delta = new_rows(candidates[t], warehouse.keys(t), S.STAR_TABLES[t][1])
+        stored = warehouse.keys(t)
+        if t == "fact":  # facts of other dates cannot match; naming the dates prunes their partitions
+            stored = stored.where(F.col("snapshot_date").isin(staged_dates))
+        delta = new_rows(candidates[t], stored, S.STAR_TABLES[t][1])
         return materialize(delta, f"{work_dir}/delta/{t}", "load_date")
 
     deltas = dict(zip(ALL_TABLES, in_parallel([lambda t=t: fix_delta(t) for t in ALL_TABLES])))
     if dates is None:
-        dates = [r.snapshot_date for r in staged["date"].select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+        dates = staged_dates
     added_counts = materialize(_counts(deltas, "added"), f"{work_dir}/added_counts")
     sizes = {(r.load_date, r.table_name): r.added for r in added_counts.where(F.col("added") > 0).collect()}
     nonempty = set(sizes)
