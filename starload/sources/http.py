@@ -102,7 +102,8 @@ class HttpTransport:
             attempts.append((status, body, dt.datetime.now(dt.timezone.utc)))
             if status not in RETRY_STATUSES and status != 0:
                 break
-            time.sleep(self.backoff * (2**i))
+            if i < self.retries:
+                time.sleep(self.backoff * (2**i))
         return attempts
 
 
