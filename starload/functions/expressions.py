@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starload.schemas import CREW_MEMBER, SPOKEN_LANGUAGE
 
 # Default text for an unknown spoken language, as the catalogue load stores it.
 UNKNOWN_LANGUAGE = "Desconocido"
@@ -19,8 +22,6 @@ DIRECTOR_JOB = "Director"
 PLACE_SEPARATOR = ", "
 # Widest text a warehouse column accepts, in UTF-8 bytes.
 MAX_TEXT_BYTES = 255
-# Characters JSON allows around a value.
-JSON_BLANKS = " \t\n\r"
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
@@ -30,14 +31,21 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def json_object_keys_checked(body: Column) -> Column:
-    """Top-level keys of a body that parses as exactly one JSON object, else null.
+def followed_body(body: Column, schema: T.StructType) -> Column:
+    """The body, parsed with schema, and an object that holds the body's hash behind it, as an array."""
+    both = F.concat(F.lit("["), body, F.lit(',{"_behind":'), F.xxhash64(body).cast("string"), F.lit("}]"))
+    fields = T.StructType([*schema.fields, T.StructField("_behind", T.LongType())])
+    return F.from_json(both, T.ArrayType(fields), {"allowSingleQuotes": "false"})
+
 
-    json_object_keys rejects truncated text, HTML and non-objects; the extra
-    test on the closing brace rejects text trailing a complete object.
+def is_one_value(followed: Column, body: Column) -> Column:
+    """Whether the body of a followed_body array is one JSON value and nothing else.
+
+    Text after a complete value breaks the array, ends it early or adds
+    elements, so that the hash is not its second and last element.
     """
-    ends_as_object = F.rtrim(body, F.lit(JSON_BLANKS)).endswith("}")
-    return F.when(ends_as_object, F.json_object_keys(body))
+    last = F.get(followed, 1)["_behind"]
+    return F.coalesce((F.size(followed) == 2) & (last == F.xxhash64(body)), F.lit(False))
 
 
 def release_year(release_date: Column) -> Column:
@@ -57,23 +65,19 @@ def first_language(spoken_languages: Column) -> Column:
     """Name of the first spoken language, kept as sent when the key is present.
 
     The default text stands in when the list is absent, null or empty, or its
-    first element has no name key. The elements are maps, so an explicit null
-    name is a present key with a null value.
+    first element (a JSON text) has no name key. An explicit null name is a
+    present key with a null value.
     """
-    first = F.get(spoken_languages, 0)
+    first = F.from_json(F.get(spoken_languages, 0), SPOKEN_LANGUAGE)
     return F.when(F.coalesce(F.map_contains_key(first, "name"), F.lit(False)), first["name"]).otherwise(
         F.lit(UNKNOWN_LANGUAGE)
     )
 
 
 def directors_of(crew: Column) -> Column:
-    """Crew entries whose job is exactly the director job, in array order."""
-    return F.filter(crew, lambda m: m["job"] == F.lit(DIRECTOR_JOB))
-
-
-def first_director(crew: Column) -> Column:
-    """First director entry (struct of id, name, job) of a crew, null when none."""
-    return F.get(directors_of(crew), 0)
+    """Crew entries (given as JSON texts) whose job is exactly the director job, in array order."""
+    members = F.transform(crew, lambda m: F.from_json(m, CREW_MEMBER))
+    return F.filter(members, lambda m: m["job"] == F.lit(DIRECTOR_JOB))
 
 
 def missing_keys(keys: Column, names: list[str]) -> Column:
@@ -87,9 +91,15 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def fits_int32(value: Column) -> Column:
-    """True when a 64-bit integer is null or fits in 32 bits."""
-    return value.isNull() | value.between(INT32_MIN, INT32_MAX)
+def whole_number(text: Column) -> Column:
+    """A JSON number's text as a 64-bit integer; null when it has a fraction or does not fit."""
+    exact = text.try_cast("decimal(38,9)")
+    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+
+
+def beyond_int32(text: Column) -> Column:
+    """True when a JSON number's text is outside the 32-bit range, however large (false for null)."""
+    return F.coalesce(~text.try_cast("double").between(INT32_MIN, INT32_MAX), F.lit(False))
 
 
 def to_int32(value: Column) -> Column:

@@ -183,11 +183,11 @@ def _row_json(cols: list[tuple[str, str]]):
 
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct whole rows of the movie, director and fact projections per run date, with copies."""
-    e = _staging(spark, tables_dir).enriched
+    e = _staging(spark, tables_dir).enriched_counts
     parts = []
     for table, (_, cols) in PROJECTIONS.items():
         names = [c for c, _ in cols]
-        counted = row_counts(e, names, ["run_date"])
+        counted = row_counts(e, names, ["run_date"], "copies")
         parts.append(
             counted.select(F.lit(table).alias("table_name"), "run_date", _row_json(cols).alias("row_json"), "copies")
         )
@@ -196,11 +196,11 @@ def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged keys given with different values by several accepted slots."""
-    e = _staging(spark, tables_dir).enriched
+    e = _staging(spark, tables_dir).enriched_counts
     parts = []
     for table, (keys, cols) in PROJECTIONS.items():
         names = [c for c, _ in cols]
-        v = key_variants(e, keys, names, ["run_date"]).where(F.col("variants") > 1)
+        v = key_variants(e, keys, names, ["run_date"], "copies").where(F.col("variants") > 1)
         parts.append(
             v.select(
                 F.lit(table).alias("table_name"),

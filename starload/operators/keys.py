@@ -32,13 +32,12 @@ def distinct_keys(stored: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def new_rows(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of batch whose key does not occur in stored (null-safe left anti-join).
+    """Rows of batch whose key does not occur in stored; a batch row with a null key counts as new.
 
-    Only the key columns of stored are read. Stored keys repeated any number
-    of times filter the same way as a single copy.
+    Only the key columns of stored are read, and shuffled at most once. Stored
+    keys repeated any number of times filter the same way as a single copy.
     """
-    existing = distinct_keys(stored, keys)
-    return batch.join(existing, null_safe_condition(batch, existing, keys), "left_anti")
+    return batch.join(stored.select(*keys), keys, "left_anti").select(*batch.columns)
 
 
 def match_marker(batch: DataFrame, stored: DataFrame, keys: list[str], out: str = "match") -> DataFrame:
@@ -51,16 +50,21 @@ def match_marker(batch: DataFrame, stored: DataFrame, keys: list[str], out: str
     )
 
 
-def row_counts(df: DataFrame, cols: list[str], group: list[str] | None = None) -> DataFrame:
-    """Distinct whole rows (nulls equal to nulls) with their number of copies."""
+def row_counts(df: DataFrame, cols: list[str], group: list[str] | None = None, copies: str | None = None) -> DataFrame:
+    """Distinct whole rows (nulls equal to nulls) with their number of copies.
+
+    copies names a column that says how many rows each row of df stands for.
+    """
     by = [*(group or []), *cols]
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("copies"))
+    return df.groupBy(*by).agg((F.sum(copies) if copies else F.count(F.lit(1))).alias("copies"))
 
 
-def key_variants(df: DataFrame, keys: list[str], cols: list[str], group: list[str] | None = None) -> DataFrame:
+def key_variants(
+    df: DataFrame, keys: list[str], cols: list[str], group: list[str] | None = None, copies: str | None = None
+) -> DataFrame:
     """Per key: variants (distinct whole rows) and rows (all rows), pre-aggregated per distinct row."""
     g = [*(group or [])]
-    per_row = row_counts(df, list(dict.fromkeys([*keys, *cols])), g)
+    per_row = row_counts(df, list(dict.fromkeys([*keys, *cols])), g, copies)
     return per_row.groupBy(*g, *keys).agg(
         F.count(F.lit(1)).alias("variants"),
         F.sum("copies").alias("rows"),

@@ -106,7 +106,7 @@ def load(
     run date has no usable response.
     """
     st.check_listing()
-    st.__dict__["checked"] = materialize(st.checked, f"{work_dir}/slots", "run_date")
+    in_parallel([lambda n=n: st.fix(n, materialize(getattr(st, n), f"{work_dir}/{n}")) for n in ("slots", "movies")])
     staged = _staged_with_dates(st)
     warehouse.create_all()
     candidates = first_staged(staged)

@@ -77,6 +77,10 @@ class Staging:
             **kw,
         )
 
+    def fix(self, table: str, rows: DataFrame) -> None:
+        """Use rows, such as a written copy, for one of this instance's tables and all that is built on it."""
+        self.__dict__[table] = rows
+
     # Decoded and chosen responses -------------------------------------------
 
     @cached_property
@@ -170,14 +174,20 @@ class Staging:
     # One wide row per slot ------------------------------------------------------
 
     @cached_property
-    def slot_inputs(self) -> DataFrame:
-        """Each slot with its chosen detail, first director and chosen person response."""
+    def movies(self) -> DataFrame:
+        """Each run date's chosen movie details with their first director's chosen person response.
+
+        Movies meet their directors here, once each and before any listing slot
+        is attached, so a director whose movies fill many slots is joined for
+        each movie alone.
+        """
         d = self.details.select(
             "run_date",
             "movie_id",
             F.col("fetch_id").alias("detail_fetch_id"),
             *S.MEASURES,
             "missing_fields",
+            "oversized",
             "crew_size",
             "has_director",
             "director_id",
@@ -196,13 +206,25 @@ class Staging:
             "has_place",
             "birth_country",
         )
-        s = self.slots.withColumn("release_year", X.release_year(F.col("release_date")))
-        with_detail = s.join(d, ["run_date", "movie_id"], "left")
-        return with_detail.join(p, ["run_date", "director_id"], "left")
+        return d.join(p, ["run_date", "director_id"], "left")
+
+    def _with_movies(self, slots: DataFrame) -> DataFrame:
+        """Rows of listing slots with the release year and their movie's columns (nulls without a usable detail)."""
+        dated = slots.withColumn("release_year", X.release_year(F.col("release_date")))
+        return dated.join(self.movies, ["run_date", "movie_id"], "left")
+
+    @cached_property
+    def slot_inputs(self) -> DataFrame:
+        """Each slot with its chosen detail, first director and chosen person response."""
+        return self._with_movies(self.slots)
 
     @cached_property
     def checked(self) -> DataFrame:
         """slot_inputs plus reasons: the sorted, distinct reasons the slot cannot be loaded."""
+        return self._with_reasons(self.slot_inputs)
+
+    @staticmethod
+    def _with_reasons(inputs: DataFrame) -> DataFrame:
         has_detail = F.col("detail_fetch_id").isNotNull()
         has_director = F.coalesce(F.col("has_director"), F.lit(False))
         has_person = F.col("person_fetch_id").isNotNull()
@@ -215,8 +237,7 @@ class Staging:
             | (has_detail & X.too_long(F.col("language")))
             | (has_person & X.too_long(F.col("birth_country")))
             | bad_birthday
-            | (has_detail & ~X.fits_int32(F.col("runtime")))
-            | (has_detail & ~X.fits_int32(F.col("vote_count")))
+            | (has_detail & (F.size("oversized") > 0))
         )
         reasons = [
             (F.col("movie_id").isNull(), NULL_KEY),
@@ -231,7 +252,7 @@ class Staging:
             (bad_value, BAD_VALUE),
         ]
         listed = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in reasons]))
-        return self.slot_inputs.withColumn("reasons", F.array_sort(F.array_distinct(listed)))
+        return inputs.withColumn("reasons", F.array_sort(F.array_distinct(listed)))
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -246,8 +267,8 @@ class Staging:
         country = F.when(has_person, F.col("birth_country"))
         checks = [
             (F.col("release_date").isNotNull() & F.col("release_year").isNull(), "release_year"),
-            (~X.fits_int32(F.col("runtime")), "runtime"),
-            (~X.fits_int32(F.col("vote_count")), "vote_count"),
+            (F.array_contains("oversized", "runtime"), "runtime"),
+            (F.array_contains("oversized", "vote_count"), "vote_count"),
             (birthday.isNotNull() & X.iso_date(birthday).isNull(), "birth_date"),
             (X.too_long(F.col("title")), "title"),
             (X.too_long(F.col("director_name")), "director_name"),
@@ -275,11 +296,25 @@ class Staging:
     @cached_property
     def enriched(self) -> DataFrame:
         """One wide, typed row per accepted slot."""
-        return self.checked.where(F.size("reasons") == 0).select(
+        return self._accepted(self.checked, ["page", "pos", "rank"])
+
+    @cached_property
+    def enriched_counts(self) -> DataFrame:
+        """The distinct accepted rows without their positions, and how many slots hold each (copies).
+
+        Equal slots are counted before their movie is attached, so a title that
+        is listed on every page is joined once per run date.
+        """
+        values = ["run_date", "movie_id", "title", "release_date", "listing_rating"]
+        counted = self.slots.groupBy(*values).agg(F.count(F.lit(1)).alias("copies"))
+        return self._accepted(self._with_reasons(self._with_movies(counted)), ["copies"])
+
+    @staticmethod
+    def _accepted(checked: DataFrame, own: list[str]) -> DataFrame:
+        """The rows without reasons in warehouse types, with the given columns of their own."""
+        return checked.where(F.size("reasons") == 0).select(
             "run_date",
-            "page",
-            "pos",
-            "rank",
+            *own,
             "movie_id",
             "title",
             "release_year",
@@ -303,12 +338,19 @@ class Staging:
     def first_slots(self) -> DataFrame:
         """Per run date and movie, every staged value taken from its first-listed accepted slot.
 
-        A movie's director comes from its one chosen detail of the date, so the
-        key (run_date, movie_id, director_id) is one row per movie and date, and
-        the movie, director and fact values all come from one aggregation.
+        The slots of a movie differ only in what the listing gives. So the first
+        slot that passes the checks on those values is taken before the movie's
+        detail and director are joined and checked.
         """
-        values = ["rank", *MOVIE_COLS[1:], "director_name", "birth_date", "birth_country", *FACT_MEASURES]
-        return first_per_key(self.enriched, ["run_date", "movie_id", "director_id"], "rank", values)
+        passing = self.slots.where(
+            F.col("movie_id").isNotNull()
+            & X.release_year(F.col("release_date")).isNotNull()
+            & ~X.too_long(F.col("title"))
+        )
+        first = first_per_key(
+            passing, ["run_date", "movie_id"], "rank", ["rank", "title", "release_date", "listing_rating"]
+        )
+        return self._accepted(self._with_reasons(self._with_movies(first)), ["rank"])
 
     @cached_property
     def dim_movie(self) -> DataFrame:

@@ -30,59 +30,47 @@ def landed_schema(kind: str) -> T.StructType:
     )
 
 
-# Fields read from a listing page body.
+# Fields read from a listing page body. Arrays in bodies are read as texts, one
+# per element, and each element is parsed by itself: an element of another form
+# then has null fields and leaves its neighbours alone.
 LISTING_BODY = T.StructType(
     [
         T.StructField("total_pages", T.LongType()),
-        T.StructField(
-            "results",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("id", T.LongType()),
-                        T.StructField("title", T.StringType()),
-                        T.StructField("release_date", T.StringType()),
-                        T.StructField("vote_average", T.DoubleType()),
-                    ]
-                )
-            ),
-        ),
+        T.StructField("results", T.ArrayType(T.StringType())),
+    ]
+)
+LISTED_MOVIE = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("release_date", T.StringType()),
+        T.StructField("vote_average", T.DoubleType()),
     ]
 )
 
 # Fields read from a movie detail body (requested with credits appended).
-# spoken_languages elements are maps so that a present-but-null name can be
-# told apart from an absent one.
+# Integers are read as text, so that one too large for its column is noticed.
 MOVIE_BODY = T.StructType(
     [
         T.StructField("popularity", T.DoubleType()),
         T.StructField("budget", T.DoubleType()),
         T.StructField("revenue", T.DoubleType()),
-        T.StructField("vote_count", T.LongType()),
+        T.StructField("vote_count", T.StringType()),
         T.StructField("vote_average", T.DoubleType()),
-        T.StructField("runtime", T.LongType()),
-        T.StructField("spoken_languages", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
-        T.StructField(
-            "credits",
-            T.StructType(
-                [
-                    T.StructField(
-                        "crew",
-                        T.ArrayType(
-                            T.StructType(
-                                [
-                                    T.StructField("id", T.LongType()),
-                                    T.StructField("name", T.StringType()),
-                                    T.StructField("job", T.StringType()),
-                                ]
-                            )
-                        ),
-                    )
-                ]
-            ),
-        ),
+        T.StructField("runtime", T.StringType()),
+        T.StructField("spoken_languages", T.ArrayType(T.StringType())),
+        T.StructField("credits", T.StructType([T.StructField("crew", T.ArrayType(T.StringType()))])),
+    ]
+)
+CREW_MEMBER = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("job", T.StringType()),
     ]
 )
+# A spoken language is read as a map, which tells a null name from an absent one.
+SPOKEN_LANGUAGE = T.MapType(T.StringType(), T.StringType())
 
 # Fields read from a person body.
 PERSON_BODY = T.StructType(
@@ -95,6 +83,7 @@ PERSON_BODY = T.StructType(
 
 # The six detail measures, in the order absent keys are reported.
 MEASURES = ["popularity", "budget", "revenue", "vote_count", "vote_average", "runtime"]
+INTEGER_MEASURES = ["vote_count", "runtime"]
 
 # Star-schema tables as stored in the warehouse.
 DIM_MOVIE = T.StructType(

@@ -18,30 +18,15 @@ from starload import schemas as S
 from starload.functions import expressions as X
 
 
-def read_landed(spark: SparkSession, path: str, kind: str, spread: bool = True) -> DataFrame:
-    """Read a landed-response table of the given kind with its declared schema.
-
-    With spread, a table whose files give fewer input partitions than the
-    session's parallelism (a few large row groups) is hash-spread by fetch id,
-    so that decoding its bodies uses every core. Large inputs already have many
-    more partitions than cores and are left as they are.
-    """
-    df = spark.read.schema(S.landed_schema(kind)).parquet(path)
-    if spread:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            inputs = df.rdd.getNumPartitions()
-        except Exception:
-            return df
-        if inputs < cores:
-            df = df.repartition(cores, "fetch_id")
-    return df
+def read_landed(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read a landed-response table of the given kind with its declared schema."""
+    return spark.read.schema(S.landed_schema(kind)).parquet(path)
 
 
 def _listing_payload(parsed: Column) -> Column:
     return F.struct(
         parsed["total_pages"].alias("total_pages"),
-        parsed["results"].alias("results"),
+        F.transform(parsed["results"], lambda item: F.from_json(item, S.LISTED_MOVIE)).alias("results"),
     )
 
 
@@ -49,8 +34,10 @@ def _movie_payload(parsed: Column, keys: Column) -> Column:
     crew = parsed["credits"]["crew"]
     directors = F.col("_directors")
     director = F.get(directors, 0)
+    oversized = [F.when(X.beyond_int32(parsed[m]), F.lit(m)) for m in S.INTEGER_MEASURES]
     return F.struct(
-        *[parsed[m].alias(m) for m in S.MEASURES],
+        *[(X.whole_number(parsed[m]) if m in S.INTEGER_MEASURES else parsed[m]).alias(m) for m in S.MEASURES],
+        F.array_compact(F.array(*oversized)).alias("oversized"),
         X.missing_keys(keys, S.MEASURES).alias("missing_fields"),
         F.coalesce(F.size(crew), F.lit(0)).alias("crew_size"),
         director.isNotNull().alias("has_director"),
@@ -83,7 +70,8 @@ def decode(landed: DataFrame, kind: str) -> DataFrame:
     A response is usable when its status is 200 and its body is exactly one
     JSON object. Decoding never fails: bad bodies get a reason instead.
 
-    Each body is parsed once for its keys and once for its typed fields; the
+    Each body is parsed once for its keys and once for its typed fields, and
+    each element of an array that is read once more by itself; the
     parsed values sit in their own columns, so the optimizer does not inline a
     separate parse for every field that is read.
     """
@@ -105,10 +93,11 @@ def decode(landed: DataFrame, kind: str) -> DataFrame:
             "status",
             "fetched_at",
             "body",
-            F.when(F.col("status") == 200, X.json_object_keys_checked(body)).alias("_keys"),
+            F.when(F.col("status") == 200, F.json_object_keys(body)).alias("_keys"),
+            F.when(F.col("status") == 200, X.followed_body(body, BODY_SCHEMA[kind])).alias("_followed"),
         )
-        .withColumn("usable", (F.col("status") == 200) & keys.isNotNull())
-        .withColumn("_parsed", F.when(F.col("usable"), F.from_json(body, BODY_SCHEMA[kind])))
+        .withColumn("usable", keys.isNotNull() & X.is_one_value(F.col("_followed"), body))
+        .withColumn("_parsed", F.when(F.col("usable"), F.get("_followed", 0)))
     )
     if kind == S.MOVIE:
         rows = rows.withColumn("_directors", X.directors_of(parsed["credits"]["crew"]))

@@ -16,7 +16,7 @@ def test_partitioning_of_the_input_changes_nothing(spark, sf001):
     base = Staging.from_tables(spark, sf001)
 
     def shuffled(name, kind, n):
-        return read_landed(spark, f"{sf001}/{name}.parquet", kind, spread=False).repartition(n)
+        return read_landed(spark, f"{sf001}/{name}.parquet", kind).repartition(n)
 
     other = Staging(
         shuffled("listing_pages", S.LISTING, 7),

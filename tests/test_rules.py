@@ -94,6 +94,8 @@ def test_release_year(spark, text, year):
         ([{"name": ""}], ""),
         ([{"name": None}], None),
         ([{"name": "Deutsch"}, {"name": "English"}], "Deutsch"),
+        ([{"name": "Deutsch"}, "stray"], "Deutsch"),
+        (["stray", {"name": "English"}], "Desconocido"),
     ],
 )
 def test_first_language(spark, langs, expected):
@@ -111,13 +113,15 @@ def test_first_language(spark, langs, expected):
         ([{"id": 1, "name": "a", "job": "director"}, {"id": 2, "name": "b", "job": "Director "}], (None, 0)),
         ([{"id": 3, "name": "c", "job": "Assistant Director"}, {"id": 4, "name": "d", "job": "Director"}], (4, 1)),
         ([{"id": 5, "name": "e", "job": "Director"}, {"id": 6, "name": "f", "job": "Director"}], (5, 2)),
+        (["stray", None, {"id": 5, "name": "e", "job": "Director"}, 7], (5, 1)),
     ],
 )
 def test_first_director(spark, crew, expected):
     body = {"credits": {"crew": crew}} if crew is not None else {}
     df = spark.createDataFrame([(json.dumps(body),)], "b string")
     crew_col = F.from_json("b", S.MOVIE_BODY)["credits"]["crew"]
-    r = df.select(X.first_director(crew_col)["id"], F.coalesce(F.size(X.directors_of(crew_col)), F.lit(0))).first()
+    directors = X.directors_of(crew_col)
+    r = df.select(F.get(directors, 0)["id"], F.coalesce(F.size(directors), F.lit(0))).first()
     assert tuple(r) == expected
 
 
@@ -166,6 +170,38 @@ def test_decode_reasons_and_choice(spark):
     assert chosen.fetch_id == 6 and chosen.payload.popularity == 3.0 and chosen.responses == 7
 
 
+def test_only_one_json_object_is_usable(spark):
+    # Made-up bodies: the first two are fine, the others hold more or less than one JSON object.
+    bodies = [
+        '{"a": 1}', ' {"a": {"b": []}} \n', '{"a": 1} {"b": 2}', '{"a": 1}}', '{"a": 1}, {"b": 2}', '{"a": 1}] {}',
+        '{"a": 1}, {}] {}', "{'a': 1}", "7", "",
+    ]
+    people = landed(spark, S.PERSON, [(i, DAY1, i, 200, b) for i, b in enumerate(bodies)])
+    st = Staging(landed(spark, S.LISTING, []), landed(spark, S.MOVIE, []), people)
+    assert sorted(r.fetch_id for r in st.people_decoded.where("usable").collect()) == [0, 1]
+
+
+def test_stray_listing_elements_keep_their_neighbours(spark):
+    st = happy_staging(spark, items=["stray", HAPPY_ITEM, None, 5])
+    assert [(r.pos, r.movie_id) for r in st.slots.orderBy("pos").collect()] == [(0, None), (1, 1), (2, None), (3, None)]
+    assert [r.title for r in st.dim_movie.collect()] == ["El faro"]
+
+
+@pytest.mark.parametrize(
+    "runtime, value, failed",
+    [
+        (101, 101, []), (101.0, 101, []), (None, None, []), (2**31 - 1, 2**31 - 1, []), (2**31, None, ["runtime"]),
+        (99999999999999999999, None, ["runtime"]), (-(10**60), None, ["runtime"]),
+    ],
+)
+def test_integers_of_any_size(spark, runtime, value, failed):
+    st = happy_staging(spark, measures={"runtime": runtime})
+    row = st.conformed.first()
+    assert (row.runtime, row.failed) == (value, failed)
+    assert [r.reasons for r in st.rejected.collect()] == ([["bad_value"]] if failed else [])
+    assert st.fact.count() == (0 if failed else 1)
+
+
 def test_rejections(spark):
     items = [
         dict(HAPPY_ITEM, id=None),
