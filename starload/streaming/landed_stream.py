@@ -1,203 +1,167 @@
 """Structured Streaming over landed responses as they arrive.
 
-The stream's state is the chosen response of every request: a streaming
-aggregation keeps, per (kind, run_date, key), the usable response with the
-latest landing time (ties to the larger fetch id). Late responses simply
-update their request's choice, so nothing is dropped, and a landed row that
-arrives twice changes nothing. Progress and state live in the checkpoint
-folder, so a stopped query restarts where it left off.
-
-Each micro-batch writes the changed choices to a folder named by its batch
-id (rewritten whole if the batch is replayed), then rebuilds what depends on
-them with the same batch code as the daily load:
-
-* ``SnapshotFactStream`` rewrites the fact partitions of the run dates the
-  batch touched;
-* ``NewMovieStream`` appends movies the movie table lacks, once their first
-  staged run date can no longer change: responses land at most
-  ``lateness_days`` after their run date, and when the input ends every date
-  is final.
+Each micro-batch adds its landed rows to a store partitioned by run date and
+then stages the run dates it touched again, with the batch code of the daily
+load. The staged rows of each date are written as a new version, also when
+there are none, and readers take the newest version of every date. So late,
+changed and repeated responses give what a batch job over all responses gives,
+however late they land, and a micro-batch costs as much as the dates it touches.
+
+Progress lives in the checkpoint folder. Everything a micro-batch writes is
+named by its batch id and written whole when the batch is replayed, so a
+stopped query restarts where it left off.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload import schemas as S
-from starload.functions.expressions import json_object_keys_checked
 from starload.operators.keys import first_per_key, new_rows
 from starload.plans.staging import Staging
 from starload.session import exists
 
+KINDS = [S.LISTING, S.MOVIE, S.PERSON]
 
-def chosen_updates(stream: DataFrame, kind: str, state_days: int | None = None) -> DataFrame:
-    """A streaming aggregation: the current chosen response of each request of one kind.
 
-    Only the usable responses compete; the state holds one response per
-    request. With state_days, a watermark on the run date lets Spark drop the
-    state of run dates more than that many days older than the newest run date
-    seen; set it only when responses are known to land within that many days,
-    since later ones would then be ignored. Without it the state keeps every
-    request.
-    """
-    key = S.REQUEST_KEY[kind]
-    body = F.col("body")
-    usable = (F.col("status") == 200) & F.when(F.col("status") == 200, json_object_keys_checked(body)).isNotNull()
-    rows = stream.select(
-        F.lit(kind).alias("kind"),
-        "run_date",
-        F.col(key).cast("bigint").alias("request_key"),
-        "fetch_id",
-        "status",
-        "fetched_at",
-        "body",
-    ).where(usable)
-    choice = F.max_by(F.struct("fetch_id", "status", "fetched_at", "body"), F.struct("fetched_at", "fetch_id"))
-    keys = ["kind", "run_date", "request_key"]
-    if state_days is not None:
-        rows = rows.withColumn("_run_ts", F.col("run_date").cast("timestamp")).withWatermark("_run_ts", f"{state_days} days")
-        keys.append("_run_ts")
-    return (
-        rows.groupBy(*keys)
-        .agg(choice.alias("_c"))
-        .select("kind", "run_date", "request_key", "_c.fetch_id", "_c.status", "_c.fetched_at", "_c.body")
-    )
-
-
-class ChoiceStore:
-    """The chosen responses written by micro-batches, one folder per batch id."""
+class LandedStore:
+    """Landed responses of all kinds, in a folder per run date and batch."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    def write(self, updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-    def landed(self, kind: str) -> DataFrame:
-        """The current choices of one kind, shaped as landed responses."""
-        schema = S.landed_schema(kind)
-        key = S.REQUEST_KEY[kind]
-        empty = self.spark.createDataFrame([], schema)
-        if not exists(self.spark, self.path):
-            return empty
-        stored = self.spark.read.schema(
-            "kind string, run_date date, request_key bigint, fetch_id bigint, status int, fetched_at timestamp, body string"
-        ).parquet(self.path)
-        return stored.where(F.col("kind") == kind).select(
-            "fetch_id", "run_date", F.col("request_key").cast(schema[key].dataType).alias(key), "status", "fetched_at", "body"
+        self.path = path
+
+    def write(self, rows: DataFrame, batch_id: int) -> list:
+        """Add a micro-batch's rows and return its run dates; rows without one belong to no snapshot."""
+        dated = rows.where(F.col("run_date").isNotNull()).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        writer = dated.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        return [r.run_date for r in dated.select("run_date").distinct().collect()]
+
+    def landed(self, dates: list) -> dict[str, DataFrame]:
+        """All responses of the given run dates by kind, shaped as landed tables; only those dates' folders are read."""
+        folders = [f"{self.path}/run_date={d}" for d in dates]
+        rows = self.spark.read.schema(
+            "kind string, request_key bigint, fetch_id bigint, status int, fetched_at timestamp, body string, run_date date"
+        ).option("basePath", self.path).parquet(*folders)
+        return {
+            kind: rows.where(F.col("kind") == kind).select(
+                *[F.col("request_key" if f.name == S.REQUEST_KEY[kind] else f.name).cast(f.dataType).alias(f.name)
+                  for f in S.landed_schema(kind)]
+            )
+            for kind in KINDS
+        }
+
+
+class DateVersions:
+    """Staged rows kept per snapshot date in versions, the newest of which counts."""
+
+    def __init__(self, spark: SparkSession, path: str, schema, key: str):
+        self.spark = spark
+        self.path = path
+        self.columns = [f for f in schema if f.name != "snapshot_date"]
+        self.key = key
+
+    def write(self, rows: DataFrame, dates: list, batch_id: int) -> None:
+        """Write the given dates' rows as one version; a date without rows gets one row with a null key."""
+        all_dates = self.spark.createDataFrame([(d,) for d in dates], "snapshot_date date")
+        version = all_dates.join(rows, ["snapshot_date"], "left").select("snapshot_date", *[f.name for f in self.columns])
+        version.hint("rebalance", "snapshot_date").write.mode("overwrite").partitionBy("snapshot_date").parquet(
+            f"{self.path}/batch={batch_id}"
         )
 
-    def latest_landing(self) -> dt.datetime | None:
+    def newest(self) -> DataFrame:
+        """The rows of every date's newest version, with their snapshot_date."""
+        names = [f.name for f in self.columns]
+        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.columns)
+        schema = f"{fields}, batch bigint, snapshot_date date"
         if not exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path).agg(F.max("fetched_at")).first()[0]
+            return self.spark.createDataFrame([], schema).select("snapshot_date", *names)
+        stored = self.spark.read.schema(schema).parquet(self.path)
+        last = stored.groupBy("snapshot_date").agg(F.max("batch").alias("batch"))
+        return stored.where(F.col(self.key).isNotNull()).join(last, ["snapshot_date", "batch"]).select("snapshot_date", *names)
 
 
-def _start(
-    streams: dict[str, DataFrame],
-    checkpoint: str,
-    on_batch,
-    trigger: dict | None,
-    state_days: int | None = None,
-):
-    updates = reduce(DataFrame.unionByName, [chosen_updates(df, kind, state_days) for kind, df in streams.items()])
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(on_batch)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+def landed_rows(stream: DataFrame, kind: str) -> DataFrame:
+    """A landed table's rows with the columns that all kinds share."""
+    key = F.col(S.REQUEST_KEY[kind]).cast("bigint").alias("request_key")
+    return stream.select(F.lit(kind).alias("kind"), "run_date", key, "fetch_id", "status", "fetched_at", "body")
+
+
+class _StagedStream:
+    """Lands streamed responses and keeps versions of what ``staged_rows`` gives for each run date."""
+
+    def __init__(self, spark: SparkSession, work_dir: str, schema):
+        base = work_dir.rstrip("/")
+        self.spark = spark
+        self.store = LandedStore(spark, f"{base}/landed")
+        self.versions = DateVersions(spark, f"{base}/staged", schema, "movie_id")
+
+    def staged_rows(self, landed: dict[str, DataFrame], dates: list) -> DataFrame:
+        raise NotImplementedError
 
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        dates = self.store.write(rows, batch_id)
+        if dates:
+            self.versions.write(self.staged_rows(self.store.landed(dates), dates), dates, batch_id)
 
-class SnapshotFactStream:
+    def _start(self, streams: dict[str, DataFrame], checkpoint: str, trigger: dict | None):
+        rows = reduce(DataFrame.unionByName, [landed_rows(df, kind) for kind, df in streams.items()])
+        writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self._on_batch)
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+class SnapshotFactStream(_StagedStream):
     """Snapshot facts kept up to date as movie detail and person responses land.
 
-    listing: the landed listing pages (a batch table). The facts table at
-    ``facts_path`` is partitioned by snapshot_date; a micro-batch rewrites only
-    the partitions of the run dates it touched.
+    listing: the landed listing pages (a batch table).
     """
 
     def __init__(self, spark: SparkSession, listing: DataFrame, work_dir: str):
-        self.spark = spark
+        super().__init__(spark, work_dir, S.FACT)
         self.listing = listing
-        self.work_dir = work_dir.rstrip("/")
-        self.store = ChoiceStore(spark, f"{self.work_dir}/choices")
-        self.facts_path = f"{self.work_dir}/facts"
-
-    def _on_batch(self, updates: DataFrame, batch_id: int) -> None:
-        self.store.write(updates, batch_id)
-        dates = [r.run_date for r in updates.select("run_date").distinct().collect()]
-        if not dates:
-            return
-        st = Staging(self.listing, self.store.landed(S.MOVIE), self.store.landed(S.PERSON), run_dates=dates)
-        st.fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(
-            self.facts_path
-        )
 
-    def start(
-        self, details: DataFrame, people: DataFrame, checkpoint: str, trigger: dict | None = None, state_days: int | None = None
-    ):
+    def staged_rows(self, landed: dict[str, DataFrame], dates: list) -> DataFrame:
+        return Staging(self.listing, landed[S.MOVIE], landed[S.PERSON], run_dates=dates).fact
+
+    def start(self, details: DataFrame, people: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Start the query over streaming details and people; returns the StreamingQuery."""
-        return _start({S.MOVIE: details, S.PERSON: people}, checkpoint, self._on_batch, trigger, state_days)
+        return self._start({S.MOVIE: details, S.PERSON: people}, checkpoint, trigger)
 
     def facts(self) -> DataFrame:
-        if not exists(self.spark, self.facts_path):
-            return self.spark.createDataFrame([], S.FACT)
-        return self.spark.read.schema(S.FACT).parquet(self.facts_path).select(*S.FACT.fieldNames())
+        """The facts of all run dates, as far as responses have landed."""
+        return self.versions.newest().select(*S.FACT.fieldNames())
 
 
-class NewMovieStream:
-    """Appends unseen movies to an insert-only movie table as responses stream in.
+class NewMovieStream(_StagedStream):
+    """Movies that a stored movie table lacks, kept up to date as responses stream in.
 
-    stored: the movie table as it was before the stream (kept unchanged).
-    Added rows carry the values of the movie's earliest staged run date.
+    stored: the movie table, which stays as it is. An added movie carries the
+    values of the earliest run date that stages it.
     """
 
-    def __init__(self, spark: SparkSession, stored: DataFrame, work_dir: str, lateness_days: int = 3):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, stored: DataFrame, work_dir: str):
+        super().__init__(spark, work_dir, S.DIM_MOVIE)
         self.stored = stored
-        self.work_dir = work_dir.rstrip("/")
-        self.lateness_days = lateness_days
-        self.store = ChoiceStore(spark, f"{self.work_dir}/choices")
-        self.added_path = f"{self.work_dir}/added_movies"
-
-    def _added(self) -> DataFrame:
-        if not exists(self.spark, self.added_path):
-            return self.spark.createDataFrame([], S.DIM_MOVIE)
-        return self.spark.read.schema(S.DIM_MOVIE).parquet(self.added_path)
-
-    def _append_final(self, horizon: dt.date | None, tag: str) -> None:
-        st = Staging(self.store.landed(S.LISTING), self.store.landed(S.MOVIE), self.store.landed(S.PERSON))
-        movies = st.dim_movie
-        values = [c for c in S.DIM_MOVIE.fieldNames() if c != "movie_id"]
-        first = first_per_key(movies, ["movie_id"], "snapshot_date", ["snapshot_date", *values])
-        if horizon is not None:
-            first = first.where(F.col("snapshot_date") <= F.lit(horizon))
-        known = self.stored.select("movie_id").unionByName(self._added().select("movie_id"))
-        fresh = new_rows(first.select(*S.DIM_MOVIE.fieldNames()), known, ["movie_id"])
-        fresh.write.mode("overwrite").parquet(f"{self.work_dir}/staged_additions/{tag}")
-        fixed = self.spark.read.schema(S.DIM_MOVIE).parquet(f"{self.work_dir}/staged_additions/{tag}")
-        fixed.write.mode("append").parquet(self.added_path)
-
-    def _on_batch(self, updates: DataFrame, batch_id: int) -> None:
-        self.store.write(updates, batch_id)
-        latest = self.store.latest_landing()
-        if latest is None:
-            return
-        horizon = latest.date() - dt.timedelta(days=self.lateness_days + 1)
-        self._append_final(horizon, f"batch={batch_id}")
+
+    def staged_rows(self, landed: dict[str, DataFrame], dates: list) -> DataFrame:
+        return Staging(landed[S.LISTING], landed[S.MOVIE], landed[S.PERSON]).dim_movie
 
     def start(self, listing: DataFrame, details: DataFrame, people: DataFrame, checkpoint: str, trigger: dict | None = None):
-        return _start({S.LISTING: listing, S.MOVIE: details, S.PERSON: people}, checkpoint, self._on_batch, trigger)
+        """Start the query over the three streaming landed tables; returns the StreamingQuery."""
+        return self._start({S.LISTING: listing, S.MOVIE: details, S.PERSON: people}, checkpoint, trigger)
 
-    def finish(self) -> None:
-        """Once the input has ended, every run date is final: append what is left."""
-        self._append_final(None, "final")
+    def added(self) -> DataFrame:
+        """The movies to add to the stored table, as far as responses have landed."""
+        values = [c for c in S.DIM_MOVIE.fieldNames() if c != "movie_id"]
+        first = first_per_key(self.versions.newest(), ["movie_id"], "snapshot_date", values)
+        return new_rows(first.select(*S.DIM_MOVIE.fieldNames()), self.stored, ["movie_id"])
 
     def table(self) -> DataFrame:
-        """The movie table: stored rows unchanged, then the appended ones, with their origin."""
+        """The movie table: stored rows unchanged, then the added ones, with their origin."""
         return self.stored.select(*S.DIM_MOVIE.fieldNames(), F.lit("stored").alias("origin")).unionByName(
-            self._added().select(*S.DIM_MOVIE.fieldNames(), F.lit("added").alias("origin"))
+            self.added().withColumn("origin", F.lit("added"))
         )
