@@ -185,10 +185,13 @@ def movie_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run date: movies listed, and those that entered or dropped out since the previous run date."""
-    s = _staging(spark, tables_dir).all_slots
-    listed = s.where(F.col("movie_id").isNotNull()).select("run_date", "movie_id").distinct()
-    dates = s.select("run_date").distinct()
+    """Per run date: movies listed, and those that entered or dropped out since the previous run date.
+
+    A run date whose listing is empty counts too: every movie listed before it drops out.
+    """
+    st = _staging(spark, tables_dir)
+    listed = st.all_slots.where(F.col("movie_id").isNotNull()).select("run_date", "movie_id").distinct()
+    dates = st.dim_date.select(F.col("snapshot_date").alias("run_date"))
     order = Window.orderBy("run_date")
     steps = dates.select(F.col("run_date").alias("prev_date"), F.lead("run_date").over(order).alias("run_date")).where(
         F.col("run_date").isNotNull()
@@ -496,7 +499,7 @@ FROM ({STAGED_MOVIES_SQL}) m JOIN ({STAGED_FACTS_SQL}) f USING (snapshot_date, m
 LISTING_CHURN_SQL = f"""
 WITH l AS (SELECT DISTINCT run_date, movie_id FROM ({LISTING_SLOTS_SQL}) WHERE movie_id IS NOT NULL),
      d AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev_date
-           FROM (SELECT DISTINCT run_date FROM ({LISTING_SLOTS_SQL})))
+           FROM (SELECT DISTINCT run_date FROM listing_pages))
 SELECT d.run_date, d.prev_date,
        (SELECT count(*) FROM l WHERE l.run_date = d.run_date)::BIGINT AS listed,
        (SELECT count(*) FROM l WHERE l.run_date = d.run_date

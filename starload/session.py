@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,25 +55,7 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/starload-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    """True for a plain local path (no URI scheme) or a file: URI."""
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    """The local file-system path of a plain path or file: URI."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's file system so any scheme works."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    """Whether a path exists, resolved as Spark's own reads and writes resolve it."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

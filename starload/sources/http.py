@@ -107,6 +107,9 @@ class HttpTransport:
         return attempts
 
 
+# Requests whose responses a task holds in memory before it hands them on.
+REQUESTS_PER_GROUP = 32
+
 Transport = Callable[[str, object, dict, int], list]
 
 
@@ -133,11 +136,12 @@ def fetch(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for req in batch.to_dict("records"):
-                for n, (status, body, at) in enumerate(transport(kind, req[key], req, partitions)):
-                    rows.append((n, req["run_date"], req[key], int(status), at, body))
-            yield _landed_frame(kind, rows)
+            for start in range(0, len(batch), REQUESTS_PER_GROUP):
+                rows = []
+                for req in batch.iloc[start : start + REQUESTS_PER_GROUP].to_dict("records"):
+                    for n, (status, body, at) in enumerate(transport(kind, req[key], req, partitions)):
+                        rows.append((n, req["run_date"], req[key], int(status), at, body))
+                yield _landed_frame(kind, rows)
 
     fetched = todo.mapInPandas(run, out_schema)
     return fetched.withColumn(
@@ -175,9 +179,12 @@ def _attempt_id(run_date, key, at, n: int) -> int:
 
 
 class _PageRange(InputPartition):
-    def __init__(self, first: int, last: int):
+    """Pages first to last, read beside as many other ranges as share the request rate."""
+
+    def __init__(self, first: int, last: int, share: int):
         self.first = first
         self.last = last
+        self.share = share
 
 
 class ListingReader(DataSourceReader):
@@ -188,7 +195,8 @@ class ListingReader(DataSourceReader):
     def partitions(self):
         pages = int(self.options.get("pages", "1"))
         per = max(1, int(self.options.get("pagesPerPartition", "10")))
-        return [_PageRange(p, min(pages, p + per - 1)) for p in range(1, pages + 1, per)] or [_PageRange(1, 0)]
+        starts = range(1, pages + 1, per)
+        return [_PageRange(p, min(pages, p + per - 1), len(starts)) for p in starts] or [_PageRange(1, 0, 1)]
 
     def read(self, partition: _PageRange):
         o = self.options
@@ -201,7 +209,7 @@ class ListingReader(DataSourceReader):
         )
         run_date = dt.date.fromisoformat(o["runDate"])
         for page in range(partition.first, partition.last + 1):
-            for n, (status, body, at) in enumerate(transport(S.LISTING, page, {}, 1)):
+            for n, (status, body, at) in enumerate(transport(S.LISTING, page, {}, partition.share)):
                 yield (_attempt_id(run_date, page, at, n), run_date, page, status, at, body)
 
 
