@@ -21,6 +21,7 @@ from starload.jobs.staging_jobs import (
     STAGED_DIRECTORS_SQL,
     STAGED_FACTS_SQL,
     STAGED_MOVIES_SQL,
+    pages_needed,
 )
 from starload.operators.keys import first_per_key, key_variants, match_marker, new_rows
 from starload.plans import load as LD
@@ -104,37 +105,29 @@ def orphan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_dimension_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repaired stored dimensions: one row per key, keeping the first-stored values.
+    """Repaired copies of the stored dimensions: one whole stored row for each key.
 
-    Stored order is the order rows were appended: older files first, then the
-    row's position in its file; the first row of each key in that order is kept. The result
-    lists, per table and key, the kept row as JSON and how many copies it replaces.
+    The tables record no storing order, so the smallest row of a key (column by
+    column, nulls first) is kept, however the rows are split into files. The
+    copies are written as a new warehouse; the result lists their rows with the
+    number of stored rows each one stands for.
     """
+    base = run_dir(spark, "repair")
+    repaired = Warehouse(spark, root=f"{base}/warehouse")
+    every = list(dict.fromkeys(f for t in ("movie", "director", "date") for f in S.STAR_TABLES[t][0].fields))
     parts = []
     for t in ("movie", "director", "date"):
         schema, keys, _ = S.STAR_TABLES[t]
-        stored = read_stored(spark, tables_dir, t).withColumn(
-            "_order",
-            F.struct(
-                F.col("_metadata.file_modification_time").alias("t"),
-                F.col("_metadata.file_path").alias("f"),
-                F.col("_metadata.row_index").alias("i"),
-            ),
-        )
-        values = [c for c in schema.fieldNames() if c not in keys]
-        kept = stored.groupBy(*keys).agg(
-            F.min_by(F.struct(*values), F.col("_order")).alias("_v"), F.count(F.lit(1)).alias("copies")
-        )
-        parts.append(
-            kept.select(
-                F.lit(t).alias("table_name"),
-                F.col("movie_id") if "movie_id" in keys else _null("movie_id"),
-                F.col("director_id") if "director_id" in keys else _null("director_id"),
-                F.col("snapshot_date") if "snapshot_date" in keys else _null("snapshot_date", "date"),
-                F.to_json(F.col("_v"), {"ignoreNullFields": "false"}).alias("kept_row"),
-                "copies",
-            )
+        kept = (
+            read_stored(spark, tables_dir, t)
+            .groupBy(*keys)
+            .agg(F.min(F.struct(*schema.fieldNames())).alias("row"), F.count(F.lit(1)).alias("copies"))
+            .select("row.*", "copies")
         )
+        kept = LD.materialize(kept, f"{base}/kept/{t}")
+        repaired.append(t, kept)
+        columns = [F.col(f.name) if f in schema.fields else _null(f.name, f.dataType) for f in every]
+        parts.append(kept.select(F.lit(t).alias("table_name"), *columns, "copies"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -256,9 +249,12 @@ def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_snapshot_run(spark: SparkSession, tables_dir: str, d: str = DEFAULT_RUN_DATE, n: int | None = None) -> DataFrame:
-    """One day's job end to end into a copy of the warehouse; a report row per table."""
+    """One day's job end to end into a copy of the warehouse; a report row per table.
+
+    With a movie limit n only the listing pages that n movies fill are read.
+    """
     wh, base = _copy_warehouse(spark, tables_dir, "daily")
-    st = _staging(spark, tables_dir, run_dates=[d], limit=n)
+    st = _staging(spark, tables_dir, run_dates=[d], limit=n, pages=None if n is None else pages_needed(n))
     return LD.run_snapshot(st, wh, f"{base}/work", d)
 
 
@@ -418,6 +414,40 @@ def warehouse_after_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def monthly_warehouse_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies, votes, revenue and mean rating per month, director's birth country and language, with subtotals.
+
+    The measures are running totals, so a movie counts once per month, by its
+    latest snapshot in it. One row per month (level 'month'), per country in it
+    ('country') and per language in that ('language').
+    """
+    measures = ["vote_count", "popularity", "revenue", "rating"]
+    values = ["birth_country", "language", *measures]
+    latest_first = F.struct(
+        -F.unix_date("snapshot_date"), "director_id", *[x for m in measures for x in (F.col(m).isNull(), -F.col(m).cast("double"))]
+    )
+    movies = (
+        warehouse_after_backfill(spark, tables_dir)
+        .groupBy(F.year("snapshot_date").alias("year"), F.month("snapshot_date").alias("month"), "movie_id")
+        .agg(F.min_by(F.struct(*values), latest_first).alias("latest"))
+        .select("year", "month", "latest.*")
+    )
+    by = ["year", "month", "birth_country", "language"]
+    levels = {0: "language", 1: "country", 3: "month"}  # by the grouping id: a bit for each column left out
+    level = F.element_at(F.create_map(*[F.lit(x) for pair in levels.items() for x in pair]), F.col("_level").cast("int"))
+    return (
+        movies.groupingSets([by[:2], by[:3], by], *by)
+        .agg(
+            F.grouping_id().alias("_level"),
+            F.count(F.lit(1)).alias("movies"),
+            F.sum("vote_count").alias("votes"),
+            F.sum("revenue").alias("revenue"),
+            F.avg("rating").alias("mean_rating"),
+        )
+        .select(level.alias("level"), *by, "movies", "votes", "revenue", "mean_rating")
+    )
+
+
 # Reference SQL (DuckDB, over the tables registered as views) -------------------
 
 # Distinct stored keys of each warehouse table with their copies.
@@ -673,3 +703,19 @@ UNION ALL SELECT 'director', count(*), count(*), true FROM dw_director
 UNION ALL SELECT 'date', count(*), count(*), true FROM dw_date
 UNION ALL SELECT 'fact', count(*), count(*), true FROM dw_fact
 """
+
+# The loaded warehouse per month, birth country and language, each movie by its latest snapshot of the month.
+MONTHLY_SUMMARY_SQL = f"""
+WITH latest AS (
+    SELECT year(snapshot_date)::INTEGER AS year, month(snapshot_date)::INTEGER AS month, * FROM ({FACTS_AFTER_BACKFILL_SQL})
+    QUALIFY row_number() OVER (
+        PARTITION BY movie_id, year(snapshot_date), month(snapshot_date)
+        ORDER BY snapshot_date DESC, director_id, vote_count DESC NULLS LAST, popularity DESC NULLS LAST,
+                 revenue DESC NULLS LAST, rating DESC NULLS LAST) = 1
+)
+SELECT CASE grouping(birth_country, language) WHEN 3 THEN 'month' WHEN 1 THEN 'country' ELSE 'language' END AS level,
+       year, month, birth_country, language, count(*) AS movies, sum(vote_count)::BIGINT AS votes,
+       sum(revenue) AS revenue, avg(rating) AS mean_rating
+FROM latest
+GROUP BY GROUPING SETS ((year, month), (year, month, birth_country), (year, month, birth_country, language))
+"""

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions import expressions as X
 from starload.jobs.staging_jobs import (
+    CHECKED_SLOTS_SQL,
     LISTING_SLOTS_SQL,
     REJECTED_SLOTS_SQL,
     STAGED_DIRECTORS_SQL,
@@ -20,6 +21,7 @@ from starload.jobs.staging_jobs import (
     STAGED_MOVIES_SQL,
 )
 from starload.operators.keys import first_per_key, null_safe_condition
+from starload.plans import staging as ST
 from starload.plans.staging import Staging
 from starload.sources import landed as L
 from starload.sources.warehouse import read_stored
@@ -350,6 +352,89 @@ def birthplace_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# How long days stay open, what keeps failing, and dated values ------------------
+
+
+def load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date: when the last response landed that became the chosen one, and how long after the date began.
+
+    Responses are chosen by landing time, so every usable response becomes the
+    chosen one when it lands, and the latest usable landing is the last change.
+    """
+    changes = _decoded_all(_staging(spark, tables_dir)).groupBy("run_date").agg(
+        F.max(F.when(F.col("usable"), F.col("fetched_at"))).alias("last_change")
+    )
+    day_start = F.unix_date("run_date").cast("bigint") * 86_400_000_000
+    return changes.select("run_date", "last_change", ((F.unix_micros("last_change") - day_start) / 1e6).alias("delay_seconds"))
+
+
+def director_rejection_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date and first director: slots, those lost to no_director or bad_payload, and their share of the date's slots."""
+    lost = F.arrays_overlap("reasons", F.array(F.lit(ST.NO_DIRECTOR), F.lit(ST.BAD_PAYLOAD)))
+    per_director = (
+        _staging(spark, tables_dir)
+        .checked_counts.groupBy("run_date", "director_id")
+        .agg(F.sum("copies").alias("slots"), F.sum(F.when(lost, F.col("copies")).otherwise(0)).alias("lost"))
+    )
+    per_date = per_director.groupBy("run_date").agg(F.sum("slots").alias("_all"))
+    return per_director.join(per_date, "run_date").select(
+        "run_date", "director_id", "slots", "lost", (F.col("lost") / F.col("_all")).alias("share")
+    )
+
+
+def movie_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated versions of each movie's staged values: a new one starts wherever a value differs from the staged date before."""
+    values = F.struct(*[c for c in ST.MOVIE_COLS if c != "movie_id"])
+    in_order = Window.partitionBy("movie_id").orderBy("snapshot_date")
+    staged = _staging(spark, tables_dir).dim_movie.select("movie_id", "snapshot_date", values.alias("row"))
+    changed = F.lag("snapshot_date").over(in_order).isNull() | ~F.col("row").eqNullSafe(F.lag("row").over(in_order))
+    versions = (
+        staged.withColumn("_new", changed.cast("int"))
+        .withColumn("version", F.sum("_new").over(in_order).cast("int"))
+        .groupBy("movie_id", "version")
+        .agg(F.min("snapshot_date").alias("valid_from"), F.count(F.lit(1)).alias("snapshots"), F.first("row").alias("row"))
+    )
+    until = F.date_sub(F.lead("valid_from").over(Window.partitionBy("movie_id").orderBy("version")), 1)
+    return versions.select("movie_id", "version", "valid_from", until.alias("valid_to"), "snapshots", "row.*")
+
+
+def movie_watch_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The services that offer each staged movie, per country and kind of offer."""
+    return watch_providers(_staging(spark, tables_dir))
+
+
+def watch_providers(st: ST.Staging) -> DataFrame:
+    """Per staged movie, country, offer and provider: the provider's name in the movie's chosen detail.
+
+    Each level of the body is parsed by itself, so a member of another form
+    gives no row and hides none of its neighbours.
+    """
+
+    def members(column: str) -> Column:
+        return F.from_json(column, "map<string,string>")
+
+    offers = (
+        st.details_landed.where(F.col("status") == 200)
+        .select("run_date", "movie_id", "fetch_id", F.from_json("body", "`watch/providers` string").alias("_b"))
+        .select("run_date", "movie_id", "fetch_id", members("_b.watch/providers")["results"].alias("_results"))
+        .select("run_date", "movie_id", "fetch_id", F.explode(members("_results")).alias("country", "_offers"))
+        .select("run_date", "movie_id", "fetch_id", "country", F.explode(members("_offers")).alias("offer", "_list"))
+        .where(F.col("_list").startswith("["))
+        .select("*", F.posexplode(F.from_json("_list", "array<string>")).alias("_pos", "_text"))
+        .withColumn("_provider", F.from_json("_text", "provider_id bigint, provider_name string"))
+        .where(F.col("_provider.provider_id").isNotNull())
+    )
+    chosen = st.details.select("run_date", "movie_id", "fetch_id").join(
+        st.dim_movie.select(F.col("snapshot_date").alias("run_date"), "movie_id"), ["run_date", "movie_id"], "left_semi"
+    )
+    return (
+        offers.join(chosen, ["run_date", "movie_id", "fetch_id"], "left_semi")
+        .groupBy(F.col("run_date").alias("snapshot_date"), "movie_id", "country", "offer", F.col("_provider.provider_id").alias("provider_id"))
+        .agg(F.min_by(F.struct("_provider.provider_name"), "_pos").alias("_first"))
+        .select("snapshot_date", "movie_id", "country", "offer", "provider_id", "_first.provider_name")
+    )
+
+
 # Reference SQL (DuckDB, over the tables registered as views) -------------------
 
 # For every listed movie: first and last listed date, days listed, slots and best rank.
@@ -530,3 +615,44 @@ SELECT s.snapshot_date, s.director_id, s.birth_country,
 FROM staged s LEFT JOIN stored st USING (director_id) LEFT JOIN first f USING (director_id)
 WHERE s.birth_country IS DISTINCT FROM (CASE WHEN st.director_id IS NOT NULL THEN st.country ELSE f.country END)
 """
+
+# Per run date: the latest landing of a usable response and its delay after the date began.
+LOAD_LATENCY_SQL = """
+WITH landed AS (
+    SELECT run_date, fetched_at, status, body FROM listing_pages
+    UNION ALL SELECT run_date, fetched_at, status, body FROM movie_details
+    UNION ALL SELECT run_date, fetched_at, status, body FROM person_details
+), changes AS (
+    SELECT run_date, max(fetched_at) FILTER (
+        WHERE CASE WHEN status = 200 AND json_valid(body) THEN json_type(body::JSON) = 'OBJECT' END) AS last_change
+    FROM landed GROUP BY run_date
+)
+SELECT run_date, last_change, (epoch_us(last_change) - epoch_us(run_date::TIMESTAMP)) / 1e6 AS delay_seconds FROM changes
+"""
+
+# Per run date and first director: slots, those lost with their director, and the share of the date's slots.
+DIRECTOR_LOSSES_SQL = f"""
+SELECT run_date, director_id, count(*) AS slots, count(*) FILTER (WHERE lost) AS lost,
+       count(*) FILTER (WHERE lost) / sum(count(*)) OVER (PARTITION BY run_date) AS share
+FROM (SELECT *, list_has_any(reasons, ['no_director', 'bad_payload']) AS lost FROM ({CHECKED_SLOTS_SQL}))
+GROUP BY run_date, director_id
+"""
+
+# Versions of each movie's staged values with the dates they hold for.
+MOVIE_VERSIONS_SQL = f"""
+WITH staged AS (SELECT *, (title, release_year, listing_rating, runtime, language, budget) AS v FROM ({STAGED_MOVIES_SQL})),
+flagged AS (
+    SELECT *, row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w AS starts
+    FROM staged WINDOW w AS (PARTITION BY movie_id ORDER BY snapshot_date)
+), numbered AS (
+    SELECT *, (sum(starts::INTEGER) OVER (PARTITION BY movie_id ORDER BY snapshot_date))::INTEGER AS version FROM flagged
+), versions AS (
+    SELECT movie_id, version, min(snapshot_date) AS valid_from, count(*) AS snapshots, min(title) AS title,
+           min(release_year) AS release_year, min(listing_rating) AS listing_rating, min(runtime) AS runtime,
+           min(language) AS language, min(budget) AS budget
+    FROM numbered GROUP BY movie_id, version
+)
+SELECT movie_id, version, valid_from, lead(valid_from) OVER (PARTITION BY movie_id ORDER BY version) - 1 AS valid_to,
+       snapshots, title, release_year, listing_rating, runtime, language, budget
+FROM versions
+"""

@@ -46,7 +46,8 @@ class Staging:
 
     listing, details and people are landed-response DataFrames (see
     ``landed_schema``). run_dates restricts every table to those run dates;
-    limit keeps only the first ``limit`` listing slots of each run date.
+    limit keeps only the first ``limit`` listing slots of each run date, and
+    pages only the listing pages up to that number.
     """
 
     def __init__(
@@ -56,13 +57,14 @@ class Staging:
         people: DataFrame,
         run_dates: list | None = None,
         limit: int | None = None,
+        pages: int | None = None,
     ):
         if run_dates is not None:
             dates = [F.lit(d).cast("date") for d in run_dates]
             listing = listing.where(F.col("run_date").isin(*dates))
             details = details.where(F.col("run_date").isin(*dates))
             people = people.where(F.col("run_date").isin(*dates))
-        self.listing_landed = listing
+        self.listing_landed = listing if pages is None else listing.where(F.col("page") <= pages)
         self.details_landed = details
         self.people_landed = people
         self.limit = limit
@@ -299,15 +301,20 @@ class Staging:
         return self._accepted(self.checked, ["page", "pos", "rank"])
 
     @cached_property
-    def enriched_counts(self) -> DataFrame:
-        """The distinct accepted rows without their positions, and how many slots hold each (copies).
+    def checked_counts(self) -> DataFrame:
+        """The distinct checked slots without their positions, and how many slots are equal to each (copies).
 
         Equal slots are counted before their movie is attached, so a title that
         is listed on every page is joined once per run date.
         """
         values = ["run_date", "movie_id", "title", "release_date", "listing_rating"]
         counted = self.slots.groupBy(*values).agg(F.count(F.lit(1)).alias("copies"))
-        return self._accepted(self._with_reasons(self._with_movies(counted)), ["copies"])
+        return self._with_reasons(self._with_movies(counted))
+
+    @cached_property
+    def enriched_counts(self) -> DataFrame:
+        """The distinct accepted rows without their positions, and how many slots hold each (copies)."""
+        return self._accepted(self.checked_counts, ["copies"])
 
     @staticmethod
     def _accepted(checked: DataFrame, own: list[str]) -> DataFrame:

@@ -13,6 +13,8 @@ LISTING = "listing"
 MOVIE = "movie"
 PERSON = "person"
 REQUEST_KEY = {LISTING: "page", MOVIE: "movie_id", PERSON: "person_id"}
+# File names of the landed tables in a tables folder.
+LANDED_NAMES = {LISTING: "listing_pages", MOVIE: "movie_details", PERSON: "person_details"}
 KEY_TYPE = {LISTING: T.IntegerType(), MOVIE: T.LongType(), PERSON: T.LongType()}
 
 

@@ -37,7 +37,7 @@ from starload import schemas as S
 
 # Request paths of the three response kinds, relative to the API's base URL.
 LISTING_PATH = "/discover/movie?language={language}&page={key}"
-MOVIE_PATH = "/movie/{key}?language={language}&append_to_response=credits"
+MOVIE_PATH = "/movie/{key}?language={language}&append_to_response=credits,watch/providers"
 PERSON_PATH = "/person/{key}?language={language}"
 PATHS = {S.LISTING: LISTING_PATH, S.MOVIE: MOVIE_PATH, S.PERSON: PERSON_PATH}
 RETRY_STATUSES = {429, 500, 502, 503, 504}

@@ -57,7 +57,7 @@ def test_listing_source_splits_pages_into_ranges():
     reader = http.ListingReader({"pages": "25", "pagesPerPartition": "10", "baseUrl": "http://example.invalid", "runDate": "2024-03-09"}, None)
     assert [(p.first, p.last) for p in reader.partitions()] == [(1, 10), (11, 20), (21, 25)]
     t = http.HttpTransport("http://example.invalid/3")
-    assert t.url(S.MOVIE, 7) == "http://example.invalid/3/movie/7?language=es&append_to_response=credits"
+    assert t.url(S.MOVIE, 7) == "http://example.invalid/3/movie/7?language=es&append_to_response=credits,watch/providers"
 
 
 def _plan(df) -> str:

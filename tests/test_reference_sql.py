@@ -73,6 +73,10 @@ CASES = [
     (staging_jobs.conform_types, staging_jobs.CONFORMED_SLOTS_SQL),
     (load_jobs.load_report, load_jobs.LOAD_REPORT_SQL),
     (load_jobs.sink_append_roundtrip, load_jobs.ROUNDTRIP_SQL),
+    (report_jobs.load_latency, report_jobs.LOAD_LATENCY_SQL),
+    (report_jobs.director_rejection_share, report_jobs.DIRECTOR_LOSSES_SQL),
+    (report_jobs.movie_dimension_history, report_jobs.MOVIE_VERSIONS_SQL),
+    (load_jobs.monthly_warehouse_summary, load_jobs.MONTHLY_SUMMARY_SQL),
 ]
 
 
