@@ -299,9 +299,11 @@ def near_duplicate_classes(
     placed = around.join(pivots, "shingle").select("region", "key").distinct().join(images, "key").repartition("region").sortWithinPartitions("region")
     members = settle(placed.select("region", "key", "node", "n", "image").mapInArrow(_thin_out(percent), "region long, key long, node long, n long"))
 
-    wanted = members.select(F.col("node").alias("id")).distinct()
-    sets = texts.join(broadcast_if_small(wanted), "id", "left_semi").mapInArrow(_packed_sets(words), "key long, n long, set binary")
     large = members.groupBy("region").agg(F.sum("n").alias("n"), F.count("*").alias("points")).where(f"n > {region_shingles} and points > 2")
+    # A large region is divided around its pivot, which may itself have left the region.
+    centres = points.join(broadcast_if_small(large.select(F.col("region").alias("key"))), "key", "left_semi")
+    wanted = members.select("node").unionByName(centres.select("node")).distinct().withColumnRenamed("node", "id")
+    sets = texts.join(broadcast_if_small(wanted), "id", "left_semi").mapInArrow(_packed_sets(words), "key long, n long, set binary")
     links = None
     if large.limit(1).count():
         sets = settle(sets.join(points.select("key", "node"), "key").dropDuplicates(["key"]))

@@ -62,6 +62,15 @@ def test_near_duplicate_classes_equal_all_pairs(documents, texts, region_shingle
     assert {tuple(r) for r in found} == classes(texts)
 
 
+def test_near_copies_are_linked_around_a_pivot_that_resembles_none(spark):
+    draw = random.Random(8)
+    chapters = [[draw.choice(WORDS) for _ in range(60)] for _ in range(4)]
+    rows = [" ".join([*chapter, f"end{k}"]) for chapter in chapters for k in range(5)]
+    rows.append(" ".join(itertools.chain(*chapters)))
+    found = jaccard_join.near_duplicate_classes(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), region_shingles=300).collect()
+    assert {tuple(r) for r in found} == classes([*enumerate(rows)])
+
+
 def test_contaminated_words_equal_a_scan(spark, documents, texts):
     long_text = next(t for _, t in texts if t and len(t) > 14000)
     items = [(1, " ".join(long_text.split()[5:40])), (2, "one two"), (3, None), (4, " ".join(long_text.split()[20:30])), (5, "…")]
