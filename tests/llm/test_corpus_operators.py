@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starload.llm import decontamination, jaccard_join, line_dedup, mixing, personal_data, quality_rules, sharding, toxicity, url_filters, warc
 
 WORDS = [a + b for a in "ka lo mi nu re sa to vi".split() for b in "na re ti bo du".split()]
@@ -121,6 +122,12 @@ def test_mix_and_shards_keep_every_row(documents, texts):
     assert placed.count() == len(texts) and placed.columns[-2:] == ["shard_slot", "shard"] and placed.where("shard is null").count() == 0
 
 
+def test_sharded_documents_can_be_read_in_mixed_order(spark, documents):
+    mixed = corpus_pipeline.mix(spark, documents, "")
+    sharded = corpus_pipeline.shard(spark, mixed.repartition(5, "text"), "")
+    assert [r.doc_id for r in sharded.orderBy("mix_position").collect()] == [r.doc_id for r in mixed.collect()]
+
+
 def test_shard_table_is_even_and_stable():
     before = sharding.fill_table([f"n{k}" for k in range(10)], 1009)
     after = sharding.fill_table([f"n{k}" for k in range(9)], 1009)
