@@ -2,8 +2,8 @@
 
 Matches of the patterns are seeds. The words before them ("phone:", "reach me at") are contexts, and a context
 is trusted for a kind as far as the identifiers seen after it are known to be of that kind. Identifiers that
-no pattern knows are scored by the contexts they appear in; those that score high enough count as known, and
-contexts are scored again, for a few rounds. What trusted contexts then introduce is added to the result.
+no pattern knows are scored by the most trusted context they appear in, since the words around a cue vary; those
+that score high enough count as known, and contexts are scored again, for a few rounds. What trusted contexts then introduce is added to the result.
 
 Only DataFrame functions are used. Positions come from splitting a text at the matches: the lengths of the
 parts and of the matches add up to them.
@@ -91,13 +91,12 @@ def learned_kinds(found: DataFrame, rounds: int = ROUNDS, least_seeds: int = LEA
     edges = graph.select("instance", "context").distinct()
     seen = edges.groupBy("context").agg(F.count("*").alias("n"))
     unseen = graph.where(F.col("kind") == UNSEEN).select("instance", "context").distinct()
-    degree = unseen.groupBy("instance").agg(F.count("*").alias("degree"))
     known, learned = seeds, None
     for _ in range(rounds):
         evidence = edges.join(known, "instance").groupBy("context", "kind").agg(F.sum("score").alias("sum")).where(F.col("sum") >= least_seeds)
         trust = evidence.join(seen, "context").select("context", "kind", (F.col("sum") / (F.col("n") + 1)).alias("trust"))
-        scores = unseen.join(trust, "context").groupBy("instance", "kind").agg(F.sum("trust").alias("sum")).join(degree, "instance")
-        learned = settle(scores.select("instance", "kind", (F.col("sum") / F.col("degree")).alias("score")).where(F.col("score") >= least_trust))
+        trusted = trust.where(F.col("trust") >= least_trust)
+        learned = settle(unseen.join(trusted, "context").groupBy("instance", "kind").agg(F.max("trust").alias("score")))
         known = seeds.unionByName(learned)
     return learned.groupBy("instance").agg(F.max_by("kind", F.struct("score", "kind")).alias("learned"))
 

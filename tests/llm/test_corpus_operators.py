@@ -173,6 +173,18 @@ def test_personal_data_by_pattern_and_context(spark):
     assert found[91] == [] and ("ip", 0, 9, False) not in found[92]
 
 
+def learned_from_phones(spark, texts):
+    """What is learned in texts next to many phone numbers and addresses, all made up, with varying words before the cue."""
+    rows = [f"{WORDS[i % 40]}{i}'s phone: +1 (555) 555-{1000 + i} and {WORDS[i % 40]}{i}'s email: a{i}@b.org." for i in range(60)]
+    found = personal_data.personal_data(spark.createDataFrame([*enumerate(texts + rows)], "doc_id long, text string")).where(F.col("doc_id") < len(texts))
+    return [[(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.spans if s.learned] for r in found.orderBy("doc_id").collect()]
+
+
+def test_a_trusted_cue_is_enough_whatever_word_precedes_it(spark):
+    texts = ["Ann's phone: 555-0199-77", "Bob's order: 555-0199-78"]
+    assert learned_from_phones(spark, texts) == [[("phone", "555-0199-77")], []]
+
+
 def test_quality_measures_and_host_verdicts(spark, documents, texts):
     row = spark.createDataFrame([(1, "a b\na b\n\n" + "one two three four five six seven eight " * 2 + "#"), (2, None)], "doc_id long, text string").withColumn("source", F.lit("h"))
     found = {r.doc_id: tuple(r)[1:6] for r in quality_rules.text_measures(row).select("doc_id", *quality_rules.MEASURES).collect()}
