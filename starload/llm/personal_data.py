@@ -23,8 +23,15 @@ PATTERNS = {
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: What may be an identifier: a run of its characters with at least four digits.
-IDENTIFIER = r"(?<![A-Za-z0-9@._%+-])[A-Za-z@._%+-]*+[0-9](?:[A-Za-z@._%+-]*+[0-9]){3}[A-Za-z0-9@_%+-]*+"
+#: Digit groups that no letter follows, and what may stand before them in brackets: "(030) 123-456".
+DIGITS = r"(?:\(\+?[0-9][0-9 ]*+\)[ -]?(?=[0-9]))?+(?![0-9.-]*+[A-Za-z@_%+])[0-9]++(?:[.-][0-9]++)*+"
+#: What may be an identifier: a run of its characters with an @; numbers side by side, up to an IP address, with four
+#: digits in all; or a run of its characters with at least four digits.
+IDENTIFIER = (
+    r"(?<![A-Za-z0-9@._%+-])(?:[A-Za-z0-9._%+-]*+@[A-Za-z0-9@._%+-]*[A-Za-z0-9]"
+    rf"|(?=(?:[ ()/.+-]{{0,3}}[0-9]){{4}})\+?{DIGITS}(?:(?: ?[/-] ?| |(?=\())(?![0-9]++(?:\.[0-9]++){{3}}){DIGITS})*+"
+    r"|[A-Za-z@._%+-]*+[0-9](?:[A-Za-z@._%+-]*+[0-9]){3}[A-Za-z0-9@_%+-]*+)"
+)
 
 CONTEXT_CHARS = 48
 ROUNDS = 3

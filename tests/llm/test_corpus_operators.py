@@ -185,6 +185,12 @@ def test_a_trusted_cue_is_enough_whatever_word_precedes_it(spark):
     assert learned_from_phones(spark, texts) == [[("phone", "555-0199-77")], []]
 
 
+def test_spaced_numbers_and_addresses_without_digits_are_learned_whole(spark):
+    numbers = ["030 123 456", "555 555 7713", "(555) 555-7713", "030 / 123 (45) 67", "AB-1234-567", "5550199"]
+    texts = [f"Ann's phone: {n}, or so" for n in numbers] + ["Ann's email: jane@intranet.", "Ann's phone: 5550199 10.0.0.1", "Ann's phone: 5550199 24h", "Ann's phone: 5550199 1.a@b.org"]
+    assert learned_from_phones(spark, texts) == [*([("phone", n)] for n in numbers), [("email", "jane@intranet")], *[[("phone", "5550199")]] * 3]
+
+
 def test_quality_measures_and_host_verdicts(spark, documents, texts):
     row = spark.createDataFrame([(1, "a b\na b\n\n" + "one two three four five six seven eight " * 2 + "#"), (2, None)], "doc_id long, text string").withColumn("source", F.lit("h"))
     found = {r.doc_id: tuple(r)[1:6] for r in quality_rules.text_measures(row).select("doc_id", *quality_rules.MEASURES).collect()}
