@@ -24,7 +24,11 @@ LEAST_REVISIT_BYTES = 100
 #: Records per archive file. A task reads one file at a time into memory.
 FILE_RECORDS = 4_000
 
-START = re.compile(rb"WARC/\d\.\d\r?\n|\x1f\x8b\x08")
+#: Compressed bytes that are read at once.
+UNZIPPED_AT_ONCE = 1 << 16
+
+VERSION = re.compile(rb"WARC/\d\.\d\r?\n")
+START = re.compile(VERSION.pattern + rb"|\x1f\x8b\x08")
 SCHEMA = (
     "archive string, offset long, length long, problem string, record_id string, record_type string, target_uri string, "
     "refers_to string, payload_digest string, payload_bytes long, payload binary"
@@ -66,8 +70,8 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
 
 def _record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes]:
     """(end, headers, payload) of the record at a position; ValueError says what is wrong with it."""
-    version = START.match(data, at)
-    if not version or data[at] == 0x1F:
+    version = VERSION.match(data, at)
+    if not version:
         raise ValueError("no version line")
     line_end = b"\r\n" if version[0].endswith(b"\r\n") else b"\n"
     stop = data.find(line_end * 2, at)
@@ -94,34 +98,80 @@ def _record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes]:
     return end + 2 * len(line_end), headers, payload
 
 
-def _zipped_record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes]:
-    member = zlib.decompressobj(31)
-    try:
-        content = member.decompress(memoryview(data)[at:])
-    except zlib.error as error:
-        raise ValueError("damaged gzip member") from error
-    if not member.eof:
-        raise ValueError("gzip member does not end")
-    return len(data) - len(member.unused_data), *_record(content, 0)[1:]
+def _unzipped(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """(content, end, problem) of the gzip member at a position, of a damaged one what precedes the damage."""
+    member, parts, step = zlib.decompressobj(31), [], UNZIPPED_AT_ONCE
+    while at < len(data) and not member.eof:
+        before = member.copy()
+        try:
+            parts.append(member.decompress(data[at : at + step]))
+            at = min(at + step, len(data)) - len(member.unused_data)
+        except zlib.error:
+            member, step = before, step // 2
+            if not step:
+                return b"".join(parts), at, "damaged gzip member"
+    return b"".join(parts), at, None if member.eof else "gzip member does not end"
+
+
+def _zipped_size(data: bytes, at: int, size: int) -> int:
+    """How many bytes of the gzip member at a position hold the first bytes of its content."""
+    member, begin = zlib.decompressobj(31), at
+    while size > 0:
+        piece = data[at : at + UNZIPPED_AT_ONCE]
+        size -= len(member.decompress(piece, size))
+        at += len(piece) - len(member.unconsumed_tail)
+    return at - begin
+
 
+def salvage(data: bytes, start: re.Pattern = START) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
+    """(offset, length, problem, headers, payload) for each record and, with a problem, each gap of an archive.
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
-    """(offset, length, problem, headers, payload) for each record and, with a problem, each gap of an archive."""
+    What is inside a gzip member has the offset and length of the member, or of its part before damage.
+    """
     at, gap, problem = 0, None, None
     while at < len(data):
-        try:
-            end, headers, payload = (_zipped_record if data[at] == 0x1F else _record)(data, at)
-        except ValueError as error:
-            if gap is None:
-                gap, problem = at, str(error)
-            following = START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None:
-            yield gap, at - gap, problem, {}, b""
-            gap = None
-        yield at, end - at, None, headers, payload
-        at = end
+        if start is START and data[at] == 0x1F:
+            content, end, wrong = _unzipped(data, at)
+            good, inner = 0, None
+            for offset, length, trouble, headers, payload in salvage(content, VERSION):
+                if trouble:
+                    inner = trouble
+                    continue
+                if wrong and not VERSION.search(content, offset + length):
+                    break  # the damage may have reached the end of this record
+                if gap is not None:
+                    yield gap, at - gap, problem, {}, b""
+                    gap = None
+                if inner:
+                    yield at, end - at, inner, {}, b""
+                    inner = None
+                yield at, end - at, None, headers, payload
+                good = offset + length
+            if good and not wrong:
+                if inner:
+                    yield at, end - at, inner, {}, b""
+                at = end
+                continue
+            wrong = wrong or inner or "empty gzip member"
+            # Stored data is legible in the member too: records that were read must not be found again.
+            at += _zipped_size(data, at, good)
+        else:
+            good = 0
+            try:
+                end, headers, payload = _record(data, at)
+            except ValueError as error:
+                wrong = str(error)
+            else:
+                if gap is not None:
+                    yield gap, at - gap, problem, {}, b""
+                    gap = None
+                yield at, end - at, None, headers, payload
+                at = end
+                continue
+        if gap is None:
+            gap, problem = at, wrong
+        following = start.search(data, at if good else at + 1)
+        at = following.start() if following else len(data)
     if gap is not None:
         yield gap, at - gap, problem, {}, b""
 
@@ -163,7 +213,9 @@ def _read_files(payloads: bool):
 def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """Every record that can be read from the plain or gzipped WARC files under ``path``, and every gap.
 
-    A gap has a ``problem`` and its ``offset`` and ``length`` in the file; for records the problem is null. A
+    A gap has a ``problem`` and its ``offset`` and ``length`` in the file; for records the problem is null. A gzip
+    member may hold any number of records, which then share its offset. Of a damaged one, the records before the
+    last that begins there are returned, and the rest is a gap. A
     revisit has the digest that its headers name, and the size and payload of the record it refers to are not
     repeated. Each file is read whole by one task, so keep files to some tens of MB.
     """

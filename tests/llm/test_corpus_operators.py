@@ -165,6 +165,22 @@ def test_archive_round_trip_and_salvage(spark, tmp_path):
     assert [p is None for _, _, p, *_ in found] == [True, False, True]
 
 
+@pytest.mark.parametrize("level", [0, 9])
+def test_every_record_of_a_gzip_member_is_read_up_to_damage(level):
+    draw = random.Random(2)
+    bodies = [draw.randbytes(30_000).hex().encode() for _ in range(6)]  # made-up payloads, damaged on purpose below
+    records = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(b), b) for b in bodies]
+    read = lambda data: [None if problem else bodies.index(payload) for _, _, problem, _, payload in warc.salvage(data)]
+    whole = gzip.compress(b"".join(records), level)
+    assert read(whole) == [0, 1, 2, 3, 4, 5]
+    assert read(gzip.compress(records[0] + b"junk" + records[1] + b"junk", level) + gzip.compress(records[2], level)) == [0, None, 1, None, 2]
+    cut = whole[: len(whole) * 3 // 5]
+    assert read(cut) == [0, 1, 2, None]
+    assert read(cut + gzip.compress(records[5], level)) == [0, 1, 2, None, 5]
+    legible = [5, None] if level == 0 else []  # stored, not compressed
+    assert read(whole[:-8] + bytes(8)) == [0, 1, 2, 3, 4, None, *legible]
+
+
 def test_personal_data_by_pattern_and_context(spark):
     rows = [(i, f"Call phone: +1 (555) 555-{1000 + i} or a{i}@b.org.") for i in range(60)] + [(90, "Call phone: 555-0199-77 now"), (91, None), (92, "300.1.1.1 4111 1111 1111 1111 4111111111111112")]
     found = {r.doc_id: [(s.kind, s.start, s.end, s.learned) for s in r.spans] for r in personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
