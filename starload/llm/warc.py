@@ -21,8 +21,9 @@ from starload.session import run_dir
 
 #: Smaller payloads are always stored in full.
 LEAST_REVISIT_BYTES = 100
-#: Records per archive file. A task reads one file at a time into memory.
-FILE_RECORDS = 4_000
+#: Records per archive file by the largest body there, so that a file holds about 256 MB of bodies at most, or one
+#: record. A task reads one file at a time into memory.
+FILE_RECORDS = {1 << 16: 4_000, 1 << 20: 250, 1 << 24: 15, 1 << 31: 1}
 
 #: Compressed bytes that are read at once.
 UNZIPPED_AT_ONCE = 1 << 16
@@ -65,7 +66,13 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     lines = [F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit(crlf)), F.lit("")) for name, value in headers.items()]
     # The writer ends each row with the line feed that completes the record's end mark.
     record = F.concat(F.lit(f"WARC/1.1{crlf}"), *lines, F.lit(crlf), block, F.lit("\r\n\r"))
-    rows.select(record.alias("value")).write.option("lineSep", "\n").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    # Bodies of similar size share files, so a few large ones do not make all files short.
+    limit = F.coalesce(*[F.when(F.col("size") <= size, size) for size in FILE_RECORDS])
+    body_bytes = F.coalesce(F.octet_length(F.col(body_col).cast("string")), F.lit(0))
+    found = {r["limit"] for r in pages.select(body_bytes.alias("size")).select(limit.alias("limit")).distinct().collect()}
+    for n, size in enumerate(sorted(found or {min(FILE_RECORDS)})):
+        files = rows.where(limit == size).select(record.alias("value")).write.mode("append" if n else "error")
+        files.option("lineSep", "\n").option("maxRecordsPerFile", FILE_RECORDS[size]).text(path)
 
 
 def _record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes]:

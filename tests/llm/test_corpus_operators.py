@@ -165,6 +165,16 @@ def test_archive_round_trip_and_salvage(spark, tmp_path):
     assert [p is None for _, _, p, *_ in found] == [True, False, True]
 
 
+def test_archive_files_are_bounded_by_bytes(spark, tmp_path):
+    body = F.concat(F.col("id").cast("string"), F.repeat(F.lit("x"), F.when(F.col("id") < 40, 1_100_000).otherwise(10)))
+    pages = spark.range(0, 100, 1, 1).select(F.col("id").alias("page_id"), F.lit("http://x/").alias("url"), body.alias("html"))
+    warc.write_archive(pages, str(tmp_path / "w"))
+    assert max(f.stat().st_size for f in (tmp_path / "w").glob("part-*")) < 20_000_000
+    assert sorted(int(r.record_id) for r in warc.read_archive(spark, str(tmp_path / "w"), payloads=False).collect()) == [*range(100)]
+    warc.write_archive(pages.limit(0), str(tmp_path / "empty"))
+    assert warc.read_archive(spark, str(tmp_path / "empty")).count() == 0
+
+
 @pytest.mark.parametrize("level", [0, 9])
 def test_every_record_of_a_gzip_member_is_read_up_to_damage(level):
     draw = random.Random(2)
