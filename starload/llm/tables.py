@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starload.session import shared_dir
 
-#: Rows of at most a few short columns that may be broadcast; beyond it Spark shuffles both sides.
+#: What may be broadcast; beyond it Spark shuffles both sides.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 100 << 20
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -33,9 +34,15 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A broadcast hint for a side of at most ``rows`` rows; a larger side is left to a shuffled join."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS, size: int = BROADCAST_BYTES) -> DataFrame:
+    """A broadcast hint for a side of at most ``rows`` rows and ``size`` bytes; a larger side is left to a shuffled join.
+
+    The side is settled before it is measured, so what leads to it runs once.
+    """
+    df = settle(df)
+    width = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    count, total = df.agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(df) if count <= rows and total <= size else df
 
 
 def ascii_lower(column: str):
