@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.tables import broadcast_if_small, settle
+from starload.session import run_dir
 
 FANOUT = 16
 HASH = 64  # characters of a hash
+#: Levels of at most so many nodes are joined within one task, without a shuffle.
+FEW_NODES = 10_000
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 PATH = "array<struct<before:string,after:string>>"
 
@@ -65,6 +68,12 @@ def _step(fanout: int) -> Column:
     return F.struct(F.substring("run", F.lit(1), here).alias("before"), F.substring("run", here + HASH + 1, F.length("run")).alias("after"))
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    """The same rows, read back from a new table, so that later plans know its true size and nothing is recomputed."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @dataclass
 class _Tree:
     """``tops``: ``group, top`` (its last node). ``runs``: ``group, up, run, path`` for each parent of leaves, ``up``
@@ -83,13 +92,14 @@ class _Tree:
         return found.withColumn("path", F.when(F.col("run").isNull(), none).otherwise(F.concat(F.array(_step(self.fanout)), "path"))).drop("up", "run")
 
 
-def _tree(leaves: DataFrame, fanout: int) -> _Tree:
-    """Builds all levels over ``leaves`` (group, size, at, hash)."""
+def _tree(leaves: DataFrame, fanout: int, path: str) -> _Tree:
+    """Builds all levels over ``leaves`` (group, size, at, hash), each a table under ``path``."""
     nodes, levels = leaves.select("group", "size", "at", "hash"), []
     top = lambda: nodes.where("size = 1").select("group", F.col("hash").alias("top"))
     tops, largest = top(), leaves.agg(F.max("size")).first()[0] or 0
     while largest > 1:
-        nodes = settle(_parents(nodes.where("size > 1"), fanout))
+        nodes = _store(_parents(nodes.where("size > 1"), fanout), f"{path}-{len(levels) + 1}")
+        nodes = nodes.coalesce(1) if nodes.count() <= FEW_NODES else nodes
         levels.append(nodes)
         tops = tops.unionByName(top())
         largest = -(-largest // fanout)
@@ -121,22 +131,23 @@ class Manifest:
         return found.withColumnRenamed("top", "subroot").drop("group", "at", "size", "further", "nth")
 
 
-def build_manifest(rows: DataFrame, columns: tuple[str, ...] = LEAF_COLUMNS, fanout: int = FANOUT) -> Manifest:
-    """Hashes all rows and builds the tree over them.
+def build_manifest(rows: DataFrame, columns: tuple[str, ...] = LEAF_COLUMNS, fanout: int = FANOUT, path: str | None = None) -> Manifest:
+    """Hashes all rows and builds the tree over them, in tables under ``path``, by default a new folder of the run's.
 
     The first of ``columns`` is the id, by which leaves ascend, the second names the group. Nulls come first in both
     orders; rows that repeat an id are ordered by their hashes. An empty table has no leaves and no root.
     """
+    path = path or run_dir(rows.sparkSession, "manifest")
     group = F.coalesce(F.concat(F.lit("="), F.col(columns[1]).cast("string")), F.lit("-"))  # a null sorts before all texts
     leaves = settle(rows.select(group.alias("group"), F.col(columns[0]).alias("id"), leaf_hash(columns).alias("hash")))
-    leaves = settle(_numbered(leaves, ["id", "hash"]))
-    tree = _tree(leaves, fanout)
-    tops = _numbered(tree.tops.select(F.lit("").alias("group"), F.col("group").alias("member"), F.col("top").alias("hash")), ["member"])
-    tops = settle(tops)
-    above = _tree(tops, fanout)
+    leaves = _store(_numbered(leaves, ["id", "hash"]), f"{path}/leaves")
+    tree = _tree(leaves, fanout, f"{path}/level")
+    tops = tree.tops.select(F.lit("").alias("group"), F.col("group").alias("member"), F.col("top").alias("hash"))
+    tops = _store(_numbered(tops, ["member"]), f"{path}/subroots")
+    above = _tree(tops, fanout, f"{path}/upper-level")
     root = above.tops.select("group", F.col("top").alias("root"))
     groups = above.paths(tops).join(F.broadcast(root), "group")  # one row
-    groups = settle(groups.select(F.col("member").alias("group"), F.col("hash").alias("top"), "root", "path"))
+    groups = _store(groups.select(F.col("member").alias("group"), F.col("hash").alias("top"), "root", "path"), f"{path}/groups")
     return Manifest(leaves.withColumnRenamed("hash", "leaf"), columns, tree, groups)
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.pieces import Pieces, encoder, load_tokenizer, spread
@@ -84,11 +84,10 @@ def load_vocabularies(a: bytes, b: bytes) -> Vocabularies:
 
 
 class Alignment:
-    """The alignment of each distinct piece of some texts; sums over pieces give that of a text."""
+    """The alignment of each distinct piece of some texts, which begin with a space; sums over pieces give that of a text."""
 
     def __init__(self, texts: pa.Array, vocabularies: Vocabularies):
-        texts = pc.if_else(pc.equal(texts, ""), None, texts).cast(pa.large_string())
-        self.pieces = Pieces(pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())))
+        self.pieces = Pieces(texts)
         count = len(self.pieces.distinct)
         ids, bounds = zip(*(self.pieces.ids(n, e) for n, e in zip(vocabularies.names, vocabularies.encoders, strict=True)), strict=True)
         owner = [np.repeat(np.arange(count), np.diff(b)) for b in bounds]
@@ -146,7 +145,7 @@ class Alignment:
 
 
 def _count_pairs(files):
-    """(pair, own, docs) rows: the documents of a task that hold each pair, ``own`` for ids that stand for the same bytes."""
+    """Rows (pair, own, docs): the documents of a task that hold each pair, ``own`` for ids that stand for the same bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = load_vocabularies(*files.value)
@@ -207,6 +206,11 @@ class TokenPairs:
     pairs: DataFrame
 
 
+def _spaced(text_col: str) -> Column:
+    """The text with a space before it, null if it is empty."""
+    return F.when(F.col(text_col).cast("string") != "", F.concat(F.lit(" "), F.col(text_col).cast("string"))).alias("text")
+
+
 def count_token_pairs(documents: DataFrame, tokenizer_file: str, piece_file: str, text_col: str = "text") -> TokenPairs:
     """Counts, for each id of a byte-level tokenizer and of a sentencepiece model, the documents that link them.
 
@@ -219,7 +223,7 @@ def count_token_pairs(documents: DataFrame, tokenizer_file: str, piece_file: str
         with open(path, "rb") as file:
             content.append(file.read())
     files = documents.sparkSession.sparkContext.broadcast(tuple(content))
-    counted = documents.select(F.col(text_col).cast("string").alias("text")).mapInArrow(_count_pairs(files), "pair long, own boolean, docs long")
+    counted = documents.select(_spaced(text_col)).mapInArrow(_count_pairs(files), "pair long, own boolean, docs long")
     counted = settle(counted.groupBy("own", "pair").agg(F.sum("docs").alias("docs")))
     a = F.when(F.col("own"), F.col("pair")).otherwise(F.shiftright("pair", 32))
     same = load_vocabularies(*content).same
@@ -237,7 +241,7 @@ def align_tokens(documents: DataFrame, counted: TokenPairs, id_col: str = "doc_i
     Texts without tokens have zeros and no groups. Ids are whole numbers or null.
     """
     spark = documents.sparkSession
-    docs = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    docs = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), _spaced(text_col))
     best = counted.pairs.groupBy("a").agg(F.max("docs").alias("best"), F.max(F.when(F.col("own"), F.col("docs"))).alias("own")).toArrow()
     size = 1 + (pc.max(best["a"]).as_py() or 0)
     vectors = []
