@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     fetched.add_argument("--tables", required=True)
     fetched.add_argument("--warehouse", required=True)
     fetched.add_argument("--date", required=True)
-    fetched.add_argument("--limit", type=int, required=True)
+    fetched.add_argument("--limit", type=int, help="movies to load; without it, the whole listing")
     daily = sub.add_parser("daily", help="load one run date")
     daily.add_argument("--tables", required=True)
     daily.add_argument("--warehouse", required=True)
@@ -69,11 +69,13 @@ def main(argv: list[str] | None = None) -> None:
         transport = http.HttpTransport(
             args.api, api_key_env=args.api_key_env, retries=0, requests_per_second=args.requests_per_second
         )
-        pages = http.listing_requests(spark, args.date, staging_jobs.pages_needed(args.limit))
-        live.run_day(
-            live.Landing(spark, args.tables), Warehouse(spark, root=args.warehouse), pages, args.date,
-            live.over_http(transport), run_dir(spark, "live"), args.limit, pause=1.0,
-        ).show(truncate=False)
+        landing, fetch, work = live.Landing(spark, args.tables), live.over_http(transport), run_dir(spark, "live")
+        if args.limit is None:
+            pages = live.crawl_listing(landing, [args.date], fetch, f"{work}/listing", pause=1.0)
+        else:
+            pages = http.listing_requests(spark, args.date, staging_jobs.pages_needed(args.limit))
+        warehouse = Warehouse(spark, root=args.warehouse)
+        live.run_day(landing, warehouse, pages, args.date, fetch, work, args.limit, pause=1.0).show(truncate=False)
     elif args.command == "daily":
         pages = None if args.limit is None else staging_jobs.pages_needed(args.limit)
         st = Staging.from_tables(spark, args.tables, run_dates=[args.date], limit=args.limit, pages=pages)

@@ -41,13 +41,13 @@ def new_rows(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def match_marker(batch: DataFrame, stored: DataFrame, keys: list[str], out: str = "match") -> DataFrame:
-    """batch plus a column 'both' when its key is stored and 'left_only' when not."""
+    """batch plus a column 'both' when its key is stored and 'left_only' when not.
+
+    A null key is never stored. Stored keys are shuffled once: made distinct and joined on the same columns.
+    """
     existing = distinct_keys(stored, keys).withColumn("_hit", F.lit(True))
-    joined = batch.join(existing, null_safe_condition(batch, existing, keys), "left")
-    return joined.select(
-        *[batch[c] for c in batch.columns],
-        F.when(F.col("_hit"), F.lit("both")).otherwise(F.lit("left_only")).alias(out),
-    )
+    marked = batch.join(existing, keys, "left").withColumn(out, F.when(F.col("_hit"), F.lit("both")).otherwise(F.lit("left_only")))
+    return marked.select(*batch.columns, out)
 
 
 def row_counts(df: DataFrame, cols: list[str], group: list[str] | None = None, copies: str | None = None) -> DataFrame:

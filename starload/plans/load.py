@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from starload import schemas as S
 from starload.operators.keys import first_per_key, new_rows
+from starload.plans.quarantine import quarantine_changes, stored_changes
 from starload.plans.staging import Staging
 from starload.sources.warehouse import Warehouse
 
@@ -98,10 +100,15 @@ def load(
     warehouse: Warehouse,
     work_dir: str,
     dates: list | None = None,
+    load_id: int | None = None,
 ) -> LoadResult:
     """Load the staged run dates into the warehouse, insert-only, in date order.
 
     dates fixes the load order; by default every staged run date, ascending.
+    Slots that cannot be loaded enter the warehouse's quarantine once all else
+    is stored, and those set aside before that were loaded now are marked as
+    resolved. load_id numbers the load there and must grow from load to load;
+    by default it is the time in milliseconds.
     Raises ListingIncomplete, before writing anything, when a listing page of a
     run date has no usable response.
     """
@@ -138,10 +145,15 @@ def load(
         in_parallel([lambda t=t: append(t, d) for t in dims])
         if (day, "fact") in nonempty:
             append("fact", d)
+    st.fix("rejected", materialize(st.rejected, f"{work_dir}/rejected"))
+    changes = quarantine_changes(st, stored_changes(warehouse, dates), time.time_ns() // 1_000_000 if load_id is None else load_id)
+    changes = materialize(changes, f"{work_dir}/quarantine")
+    if not changes.isEmpty():
+        warehouse.append("quarantine", changes)
     staged_counts = _counts(
         {t: df.withColumn("load_date", F.col("snapshot_date")) for t, df in staged.items()}, "staged"
     )
-    rejected = st.checked.where(F.size("reasons") > 0).groupBy("run_date").agg(F.count(F.lit(1)).alias("rejected"))
+    rejected = st.rejected.groupBy("run_date").agg(F.count(F.lit(1)).alias("rejected"))
     return LoadResult(staged_counts, added_counts, deltas, rejected)
 
 

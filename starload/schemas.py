@@ -134,6 +134,21 @@ STAR_TABLES = {
     "fact": (FACT, ["movie_id", "director_id", "snapshot_date"], "snapshot_date"),
     "date": (DIM_DATE, ["snapshot_date"], None),
 }
+# Listing slots that loads set aside, as the changes that each load made: a slot's latest row tells how it stands.
+# Reasons are joined by commas, so that the table can be in a database too.
+QUARANTINE = T.StructType(
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("page", T.IntegerType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("movie_id", T.LongType()),
+        T.StructField("reasons", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("load_id", T.LongType()),
+    ]
+)
+# Every table a warehouse can hold, described in the same way.
+WAREHOUSE_TABLES = STAR_TABLES | {"quarantine": (QUARANTINE, ["run_date", "page", "pos"], "run_date")}
 # Load order: dimensions before facts, so a fact never lands without them.
 LOAD_ORDER = ["movie", "director", "date", "fact"]
 # File names of the stored tables in a tables folder.

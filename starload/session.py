@@ -56,6 +56,6 @@ def run_dir(spark: SparkSession, label: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, resolved as Spark's own reads and writes resolve it."""
+    """Whether a path, which may hold wildcards, exists, resolved as Spark's own reads and writes resolve it."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(p))

@@ -20,7 +20,8 @@ from starload.functions import expressions as X
 
 def read_landed(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read a landed-response table of the given kind with its declared schema."""
-    return spark.read.schema(S.landed_schema(kind)).parquet(path)
+    schema = S.landed_schema(kind)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def _listing_payload(parsed: Column) -> Column:

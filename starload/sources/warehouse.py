@@ -35,6 +35,7 @@ class Warehouse:
         properties: dict | None = None,
         table_names: dict | None = None,
         write_partitions: int = 8,
+        read_partitions: int = 8,
     ):
         if (root is None) == (url is None):
             raise ValueError("give exactly one of root (Parquet) or url (JDBC)")
@@ -42,8 +43,9 @@ class Warehouse:
         self.root = root.rstrip("/") if root else None
         self.url = url
         self.properties = dict(properties or {})
-        self.names = dict(table_names or {t: t for t in S.STAR_TABLES})
+        self.names = {t: t for t in S.WAREHOUSE_TABLES} | (table_names or {})
         self.write_partitions = write_partitions
+        self.read_partitions = read_partitions
 
     # Layout ---------------------------------------------------------------
 
@@ -52,15 +54,15 @@ class Warehouse:
 
     @staticmethod
     def schema(table: str):
-        return S.STAR_TABLES[table][0]
+        return S.WAREHOUSE_TABLES[table][0]
 
     @staticmethod
     def key_columns(table: str) -> list[str]:
-        return S.STAR_TABLES[table][1]
+        return S.WAREHOUSE_TABLES[table][1]
 
     @staticmethod
     def partition_column(table: str) -> str | None:
-        return S.STAR_TABLES[table][2]
+        return S.WAREHOUSE_TABLES[table][2]
 
     # Create ---------------------------------------------------------------
 
@@ -92,10 +94,20 @@ class Warehouse:
         if self.url is None:
             return self.read(table).select(*cols)
         query = f"(SELECT {', '.join(cols)} FROM {self.names[table]}) stored_keys"
-        df = self.spark.read.jdbc(self.url, query, properties=self.properties)
+        df = self._read_ranges(query, cols[0])
         schema = self.schema(table)
         return df.select(*[F.col(c).cast(schema[c].dataType).alias(c) for c in cols])
 
+    def _read_ranges(self, query: str, column: str) -> DataFrame:
+        """A database query read by several tasks, each taking a range of the column's values."""
+        ends = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {query}) ends"
+        low, high = self.spark.read.jdbc(self.url, ends, properties=self.properties).first()
+        if low is None or low == high:
+            return self.spark.read.jdbc(self.url, query, properties=self.properties)
+        return self.spark.read.jdbc(
+            self.url, query, column=column, lowerBound=str(low), upperBound=str(high), numPartitions=self.read_partitions, properties=self.properties
+        )
+
     def count(self, table: str) -> int:
         return self.read(table).count()
 
