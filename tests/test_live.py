@@ -8,12 +8,15 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import StreamingQueryException
 
 from starload import schemas as S
 from starload.plans import live
+from starload.plans.quarantine import quarantined, stored_changes
 from starload.plans.staging import ListingIncomplete
 from starload.sources import http
 from starload.sources.warehouse import Warehouse
+from starload.streaming import fetch_stream
 
 DAY = dt.date(2024, 3, 9)
 MEASURES = {"popularity": 1.5, "budget": 2.0, "revenue": 3.0, "vote_count": 4, "vote_average": 5.0, "runtime": 90}
@@ -78,3 +81,73 @@ def test_an_unserved_page_stops_the_run_before_loading(spark, tmp_path):
 def test_a_limit_asks_only_for_its_movies(spark, tmp_path):
     got, _, _ = run(spark, tmp_path, "first", {}, limit=1)
     assert got["movie_details"] == (1, 0, 1) and got["person_details"] == (1, 0, 1) and got["dw_fact"] == (None, None, 1)
+
+
+class GrowingListing:
+    """Made-up listing pages of one movie each. Page 1 announces two pages, page 2 four; page 3 fails at first."""
+
+    def __call__(self, kind, key, request, share=1):
+        at = dt.datetime(2024, 3, 9, 12, request["attempt"], tzinfo=dt.timezone.utc)
+        page = int(key)
+        if page > 4:
+            raise AssertionError(f"page {page} was never announced")
+        if page == 3 and request["attempt"] == 1:
+            return [(429, None, at)]
+        return [(200, json.dumps({"total_pages": {1: 2, 2: 4, 3: 4, 4: -1}[page], "results": [{"id": page}]}), at)]
+
+
+def test_the_listing_is_followed_to_its_last_announced_page(spark, tmp_path):
+    landing = live.Landing(spark, f"{tmp_path}/landing")
+    crawl = lambda step: live.crawl_listing(landing, [str(DAY)], live.over_http(GrowingListing(), partitions=2), f"{tmp_path}/{step}")
+    pages = crawl("first")
+    assert sorted(r.page for r in pages.collect()) == [1, 2, 3, 4]
+    report = {r.page: (r.attempts, r.served, r.announced, r["items"]) for r in live.crawl_report(landing, pages).collect()}
+    assert report == {1: (1, True, 2, 1), 2: (1, True, 4, 1), 3: (2, True, 4, 1), 4: (1, True, None, 1)}
+    crawl("second")
+    assert landing.read(S.LISTING).count() == 5  # served pages are not asked for again
+
+
+def test_unserved_requests_read_only_their_own_dates(spark, tmp_path):
+    landing = live.Landing(spark, f"{tmp_path}/landing")
+    live.ask(landing, S.LISTING, http.listing_requests(spark, DAY, 2), live.over_http(MadeUpApi({}), partitions=2), f"{tmp_path}/work")
+    plan = landing.unserved(S.LISTING, http.listing_requests(spark, DAY, 2))._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(run_date" in plan
+    assert [p.name for p in (tmp_path / "landing" / "listing_pages.parquet").glob("run_date=*")] == [f"run_date={DAY}"]
+
+
+def test_rejected_slots_are_stored_until_a_later_load_takes_them_up(spark, tmp_path):
+    slots = lambda: {(r.page, r.pos): (r.movie_id, r.reasons, r.state) for r in quarantined(stored_changes(warehouse)).collect()}
+    _, _, warehouse = run(spark, tmp_path, "first", {(S.MOVIE, 12): 9}, attempts=2)
+    assert slots() == {(1, 1): (12, ["bad_payload"], "open")}
+    run(spark, tmp_path, "again", {(S.MOVIE, 12): 99}, attempts=1)
+    assert warehouse.count("quarantine") == 1
+    for step in ("third", "fourth"):
+        run(spark, tmp_path, step, {})
+        assert slots() == {(1, 1): (12, ["bad_payload"], "resolved")}
+    assert warehouse.count("quarantine") == 2
+
+
+def test_details_are_fetched_once_though_the_stream_stops_and_pages_repeat(spark, tmp_path):
+    landing = live.Landing(spark, f"{tmp_path}/landing")
+    listing = live.Landing(spark, f"{tmp_path}/source")
+    source, send = listing.path(S.LISTING), live.over_http(MadeUpApi({(S.MOVIE, 12): 3, (S.PERSON, 71): 99}), partitions=2)
+
+    def stops_before_people(requests, kind):
+        if kind == S.PERSON:
+            raise RuntimeError("stopped for the test")
+        return send(requests, kind)
+
+    def stream(fetch):
+        pages = spark.readStream.schema(S.landed_schema(S.LISTING)).parquet(source)
+        fetch_stream.start(pages, landing, fetch, f"{tmp_path}/work", f"{tmp_path}/checkpoint").awaitTermination()
+
+    live.ask(listing, S.LISTING, http.listing_requests(spark, DAY, 1), send, f"{tmp_path}/one")
+    with pytest.raises(StreamingQueryException):
+        stream(stops_before_people)
+    stream(send)
+    live.ask(listing, S.LISTING, http.listing_requests(spark, DAY, 2), send, f"{tmp_path}/two")
+    stream(send)
+    made = {(r.kind, r.request_key): (r.attempts, r.fetch_id is not None) for r in fetch_stream.requests_made(listing.read(S.LISTING), landing).collect()}
+    assert made == {
+        (S.MOVIE, 11): (1, True), (S.MOVIE, 12): (3, True), (S.MOVIE, 13): (1, True), (S.PERSON, 70): (1, True), (S.PERSON, 71): (6, False),
+    }
