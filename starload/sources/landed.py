@@ -59,6 +59,27 @@ def _person_payload(parsed: Column, keys: Column) -> Column:
     )
 
 
+def _followed(landed: DataFrame, kind: str) -> DataFrame:
+    """The landed rows with their request_key, ``usable``, and the body's keys (``_keys``) and typed fields (``_followed``)."""
+    ok = F.col("status") == 200
+    return landed.select(
+        F.lit(kind).alias("kind"),
+        "fetch_id",
+        "run_date",
+        F.col(S.REQUEST_KEY[kind]).cast("bigint").alias("request_key"),
+        "status",
+        "fetched_at",
+        "body",
+        F.when(ok, F.json_object_keys("body")).alias("_keys"),
+        F.when(ok, X.followed_body(F.col("body"), BODY_SCHEMA[kind])).alias("_followed"),
+    ).withColumn("usable", F.col("_keys").isNotNull() & X.is_one_value(F.col("_followed"), F.col("body")))
+
+
+def with_usable(landed: DataFrame, kind: str) -> DataFrame:
+    """The landed rows, bodies included, with their kind, request_key and whether they are usable."""
+    return _followed(landed, kind).drop("_keys", "_followed")
+
+
 BODY_SCHEMA = {S.LISTING: S.LISTING_BODY, S.MOVIE: S.MOVIE_BODY, S.PERSON: S.PERSON_BODY}
 
 
@@ -85,21 +106,7 @@ def decode(landed: DataFrame, kind: str) -> DataFrame:
         .when(body.isNull(), F.lit("null_body"))
         .otherwise(F.lit("unparsable"))
     )
-    rows = (
-        landed.select(
-            F.lit(kind).alias("kind"),
-            "fetch_id",
-            "run_date",
-            F.col(S.REQUEST_KEY[kind]).cast("bigint").alias("request_key"),
-            "status",
-            "fetched_at",
-            "body",
-            F.when(F.col("status") == 200, F.json_object_keys(body)).alias("_keys"),
-            F.when(F.col("status") == 200, X.followed_body(body, BODY_SCHEMA[kind])).alias("_followed"),
-        )
-        .withColumn("usable", keys.isNotNull() & X.is_one_value(F.col("_followed"), body))
-        .withColumn("_parsed", F.when(F.col("usable"), F.get("_followed", 0)))
-    )
+    rows = _followed(landed, kind).withColumn("_parsed", F.when(F.col("usable"), F.get("_followed", 0)))
     if kind == S.MOVIE:
         rows = rows.withColumn("_directors", X.directors_of(parsed["credits"]["crew"]))
         payload = _movie_payload(parsed, keys)

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from starload.jobs import load_jobs, report_jobs, staging_jobs
+from starload.jobs import history_jobs, load_jobs, report_jobs, staging_jobs
 
 TABLES = ["listing_pages", "movie_details", "person_details", "dw_movie", "dw_director", "dw_fact", "dw_date"]
 
@@ -77,6 +77,9 @@ CASES = [
     (report_jobs.director_rejection_share, report_jobs.DIRECTOR_LOSSES_SQL),
     (report_jobs.movie_dimension_history, report_jobs.MOVIE_VERSIONS_SQL),
     (load_jobs.monthly_warehouse_summary, load_jobs.MONTHLY_SUMMARY_SQL),
+    (history_jobs.movie_credits, history_jobs.MOVIE_CREDITS_SQL),
+    (history_jobs.stale_stored_facts, history_jobs.STALE_FACTS_SQL),
+    (history_jobs.compact_landings, history_jobs.KEPT_RESPONSES_SQL),
 ]
 
 
