@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import argparse
 
-from starload.jobs import history_jobs, load_jobs, report_jobs, staging_jobs
+from starload.jobs import forecast_jobs, history_jobs, load_jobs, report_jobs, staging_jobs
 from starload.plans import live
 from starload.plans import load as LD
 from starload.plans.staging import Staging
@@ -30,7 +30,7 @@ from starload.sources.warehouse import Warehouse
 
 
 def _job(name: str):
-    for module in (staging_jobs, load_jobs, report_jobs, history_jobs):
+    for module in (staging_jobs, load_jobs, report_jobs, history_jobs, forecast_jobs):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
             return fn
