@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import heapq
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.llm.tables import read
 
 ROUND_SLOTS = 10_000
+#: With many sources a round is longer, so that weights still tell.
+SLOTS_PER_SOURCE = 10
 BLOCK_ROWS = 10
 GROUP_ROWS = 10_000
 
@@ -65,43 +68,46 @@ def mix_sources(
     number of rows to ``power``, which lifts small sources. Every row appears once: a source that has run out
     leaves its slots empty, and the others keep their proportions to each other. Within a source the order is
     a fixed shuffle by id. Null sources count as one source named ''; a source that ``weights`` lacks is an
-    error. Repeated rows get positions of their own; columns of the same names are replaced. At most
-    ``round_slots`` sources are supported, so the round's order that is broadcast is bounded by it.
+    error. Repeated rows get positions of their own; columns of the two added names are replaced. A round has
+    ``round_slots`` slots or more, in proportion to the number of sources; its order is worked out on the driver.
     """
     spark = documents.sparkSession
-    source = F.coalesce(F.col(source_col).cast("string"), F.lit(""))
     documents = documents.drop("mix_slot", "mix_position")
-    rows = documents.withColumns({"_source": source, "_draw": F.xxhash64(id_col)})
-    totals = {r["_source"]: r["count"] for r in rows.groupBy("_source").count().limit(round_slots + 1).collect()}
+    own = [F.col(f"`{c}`") for c in documents.columns]
+    # Rows without an id are told apart by their other values. The caller's columns travel in one, so no name can clash.
+    draw = F.when(F.col(id_col).isNull(), F.xxhash64(*own)).otherwise(F.xxhash64(id_col))
+    rows = documents.select(F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"), draw.alias("draw"), F.struct(*own).alias("doc"))
+    totals = {r["source"]: r["count"] for r in rows.groupBy("source").count().collect()}  # a number for each source
     if not totals:
         return documents.withColumns({"mix_slot": F.lit(0).cast("long"), "mix_position": F.lit(0).cast("long")})
     if weights is not None and set(totals) - set(weights):
         raise ValueError(f"no weight for the sources {sorted(set(totals) - set(weights))[:5]}")
+    round_slots = max(round_slots, SLOTS_PER_SOURCE * len(totals))
     shares = round_shares({s: weights[s] if weights else n**power for s, n in totals.items()}, round_slots)
 
     # A row's number within its source: sources are cut into groups of bounded size, numbered side by side.
-    rows = rows.withColumn("_group", F.pmod(F.xxhash64("_draw"), F.lit(1 + sum(totals.values()) // GROUP_ROWS)))
-    sizes = rows.groupBy("_source", "_group").count()
-    before = sizes.select("_source", "_group", (F.sum("count").over(Window.partitionBy("_source").orderBy("_group")) - F.col("count")).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("_source", "_group").orderBy("_draw")) - 1
-    rows = rows.withColumn("_within", within).join(before, ["_source", "_group"]).withColumn("_number", F.col("_before") + F.col("_within"))
+    rows = rows.withColumn("group", F.pmod(F.xxhash64("draw"), F.lit(1 + sum(totals.values()) // GROUP_ROWS)))
+    sizes = rows.groupBy("source", "group").count()
+    before = sizes.select("source", "group", (F.sum("count").over(Window.partitionBy("source").orderBy("group")) - F.col("count")).alias("before"))
+    within = F.row_number().over(Window.partitionBy("source", "group").orderBy("draw")) - 1
+    rows = rows.withColumn("within", within).join(before, ["source", "group"]).withColumn("number", F.col("before") + F.col("within"))
 
     turns: dict[str, int] = {}
     order = []
     for slot, s in enumerate(round_order(shares)):
         order.append((s, turns.get(s, 0), slot))
         turns[s] = turns.get(s, 0) + 1
-    share = spark.createDataFrame(list(shares.items()), "_source string, _share long")
-    order = spark.createDataFrame(order, "_source string, _turn long, _slot long")
-    block = F.floor(F.col("_number") / block_rows)
+    share = spark.createDataFrame(pa.table({"source": list(shares), "share": list(shares.values())}))
+    order = spark.createDataFrame(pa.table(dict(zip(("source", "turn", "slot"), zip(*order, strict=True), strict=True))))
+    block = F.floor(F.col("number") / block_rows)
     slotted = (
-        rows.join(F.broadcast(share), "_source")
-        .withColumns({"_turn": block % F.col("_share"), "_round": F.floor(block / F.col("_share"))})
-        .join(F.broadcast(order), ["_source", "_turn"])
-        .withColumn("mix_slot", F.col("_round") * round_slots + F.col("_slot"))
-        .withColumn("mix_position", F.col("mix_slot") * block_rows + F.col("_number") % block_rows)
+        rows.join(F.broadcast(share), "source")
+        .withColumns({"turn": block % F.col("share"), "round": F.floor(block / F.col("share"))})
+        .join(F.broadcast(order), ["source", "turn"])
+        .withColumn("mix_slot", F.col("round") * round_slots + F.col("slot"))
+        .withColumn("mix_position", F.col("mix_slot") * block_rows + F.col("number") % block_rows)
     )
-    return slotted.select(*documents.columns, "mix_slot", "mix_position")
+    return slotted.select("doc.*", "mix_slot", "mix_position")
 
 
 def in_mixed_order(documents: DataFrame, **options) -> DataFrame:
