@@ -27,6 +27,10 @@ FEWEST_DOCS = 4
 #: Squared standard deviations by which the labels of a term's documents must differ from the average.
 LEAST_SURPRISE = 16.0
 MOST_TERMS = 20_000
+#: Of the terms that say nothing alone, so many of the most frequent are tried in pairs; as these are many, chance
+#: explains larger deviations.
+PAIRED_TERMS = 1_000
+LEAST_PAIR_SURPRISE = 64.0
 FACTORS = 8
 EPOCHS = 12
 
@@ -64,11 +68,26 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + float(self.weights[at].sum()) + pairs, -30, 30))))
 
 
+def _telling_in_pairs(documents: list[np.ndarray], labels: np.ndarray, terms: np.ndarray, share: float) -> np.ndarray:
+    """Those of the sorted terms that occur together with another one in documents whose labels differ from the average."""
+    both, toxic = np.zeros((2, len(terms), len(terms)), np.float32)
+    for begin in range(0, len(documents), 1000):
+        part = documents[begin : begin + 1000]
+        held = np.stack([np.isin(terms, d, assume_unique=True) for d in part]).astype(np.float32)
+        both += held.T @ held
+        toxic += held.T @ (held * labels[begin : begin + 1000, None].astype(np.float32))
+    surprise = (toxic - share * both) ** 2 / (share * (1 - share) * np.maximum(both, 1))
+    surprise[both < FEWEST_DOCS] = 0
+    np.fill_diagonal(surprise, 0)
+    return terms[surprise.max(1, initial=0) >= LEAST_PAIR_SURPRISE]
+
+
 def fit(documents: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS, epochs: int = EPOCHS, rate: float = 0.1, decay: float = 1e-4) -> FactorizationMachine:
     """Trains on each document's distinct terms and its label 0 or 1, by stochastic gradients (AdaGrad).
 
     Known terms are those of at least ``FEWEST_DOCS`` documents whose labels differ from the average by more than
-    chance explains, ``MOST_TERMS`` at most. The order of steps is fixed.
+    chance explains, ``MOST_TERMS`` at most, and frequent terms of which that is true only in pairs. The order of steps
+    is fixed.
     """
     share = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3))
     count, toxic = np.zeros(1 << TERM_BITS), np.zeros(1 << TERM_BITS)
@@ -80,11 +99,15 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, factors: int = FACTORS,
     surprise = (toxic - share * count) ** 2 / (share * (1 - share) * count)
     kept = np.sort(np.argsort(-surprise, kind="stable")[:MOST_TERMS])
     kept = kept[surprise[kept] >= LEAST_SURPRISE]
+    silent = np.setdiff1d(np.arange(len(terms)), kept)
+    frequent = np.sort(silent[np.argsort(-count[silent], kind="stable")[:PAIRED_TERMS]])
+    paired = _telling_in_pairs(documents, labels, terms[frequent], share) if len(frequent) else terms[:0]
+    known_terms = np.union1d(terms[kept], paired)
 
     draw = np.random.default_rng(7)
-    model = FactorizationMachine(terms[kept], float(np.log(share / (1 - share))), np.zeros(len(kept)), draw.normal(0, 0.01, (len(kept), factors)))
+    model = FactorizationMachine(known_terms, float(np.log(share / (1 - share))), np.zeros(len(known_terms)), draw.normal(0, 0.01, (len(known_terms), factors)))
     known = [model.known(d) for d in documents]
-    bias_square, weight_square, vector_square = 1e-3, np.full(len(kept), 1e-3), np.full((len(kept), factors), 1e-3)
+    bias_square, weight_square, vector_square = 1e-3, np.full(len(known_terms), 1e-3), np.full((len(known_terms), factors), 1e-3)
     for _ in range(epochs):
         for i in draw.permutation(len(documents)):
             at = known[i]
