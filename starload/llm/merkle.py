@@ -3,10 +3,9 @@
 Rows are leaves, in order within their group (such as a source). Each run of consecutive nodes becomes one node, level
 by level, until a group has one, its subroot; the subroots are joined to the root in the same way.
 
-A level is built by self-joins that need no grouping: the node in slot 0 of a run takes up its neighbour's hashes,
-then those of the neighbours two slots on, then four, and so on, each time by an equality join on the computed index
-of that sibling. Afterwards the slot-0 nodes hold the whole run and emit the parents. No step gathers a group in one
-task, however many rows it has.
+Each level is one self-join: the node in slot 0 of a run computes the indices of its siblings, an equality join brings
+their hashes, and the slot-0 node emits the parent. No step gathers more than one run in a place, however many rows a
+group has.
 """
 
 from __future__ import annotations
@@ -51,15 +50,12 @@ def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
 
 def _parents(nodes: DataFrame, fanout: int) -> DataFrame:
     """The parents of ``nodes`` (group, size, at, hash), with the hashes of each one's ``run`` of children."""
-    slot, step = F.pmod("at", F.lit(fanout)), 1
-    runs = nodes.select("group", "size", "at", F.col("hash").alias("run"))
-    while step < fanout:
-        sibling = runs.where(slot % (2 * step) == step).select("group", (F.col("at") - step).alias("at"), F.col("run").alias("more"))
-        runs = runs.where(slot % (2 * step) == 0).join(sibling, ["group", "at"], "left")
-        runs = runs.withColumn("run", F.concat("run", F.coalesce("more", F.lit("")))).drop("more")
-        step *= 2
+    heads = nodes.where(F.pmod("at", F.lit(fanout)) == 0).select("group", "size", F.col("at").alias("head"), F.explode(F.sequence(F.col("at"), F.col("at") + fanout - 1)).alias("at"))
+    members = heads.join(nodes.select("group", "at", "hash"), ["group", "at"])
+    runs = members.groupBy("group", "size", "head").agg(F.array_sort(F.collect_list(F.struct("at", "hash"))).alias("members"))
+    runs = runs.select("group", "size", "head", F.array_join("members.hash", "").alias("run"))
     up = lambda column: F.ceil(F.col(column) / fanout)
-    return runs.select("group", up("size").alias("size"), up("at").alias("at"), "run", F.sha2(F.col("run").cast("binary"), 256).alias("hash"))
+    return runs.select("group", up("size").alias("size"), up("head").alias("at"), "run", F.sha2(F.col("run").cast("binary"), 256).alias("hash"))
 
 
 def _step(fanout: int) -> Column:
