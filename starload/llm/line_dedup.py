@@ -51,32 +51,36 @@ class Lines:
         return mix(self.raw(begin, end) + (end - begin).astype(np.uint64))
 
 
-def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_lines(fewest_words: int):
     """(row, line, hash, halves) of each line with a word; halves are the keys of its two halves.
 
     Each text also has a row with line -1, so that texts without such lines are known too.
     """
-    for batch in small_batches(batches):
-        lines = Lines(batch.column("text"))
-        kept = np.flatnonzero(lines.end > lines.begin)
-        begin, end = lines.begin[kept], lines.end[kept]
-        size = end - begin
-        halves = []
-        for half in (size // 2, (size - 1) // 2):  # lines that differ by one word in length have one in common
-            halves += [lines.hash(begin, begin + half), lines.hash(end - half, end) + np.uint64(1)]
-        halves = np.stack(halves, axis=1)[size >= FEWEST_WORDS]
-        texts = batch.num_rows
-        offsets = np.concatenate([[0], np.cumsum(np.where(size >= FEWEST_WORDS, 4, 0))])
-        offsets = np.concatenate([offsets, np.full(texts, offsets[-1])])
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("row").take(pa.array(np.concatenate([lines.text[kept], np.arange(texts)]))),
-                pa.array(np.concatenate([lines.number[kept], np.full(texts, -1)]), pa.int32()),
-                pa.array(np.concatenate([lines.hash(begin, end).view(np.int64), np.zeros(texts, np.int64)])),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(halves.reshape(-1).view(np.int64))),
-            ],
-            ["row", "line", "hash", "halves"],
-        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            lines = Lines(batch.column("text"))
+            kept = np.flatnonzero(lines.end > lines.begin)
+            begin, end = lines.begin[kept], lines.end[kept]
+            size = end - begin
+            halves = []
+            for half in (size // 2, (size - 1) // 2):  # lines that differ by one word in length have one in common
+                halves += [lines.hash(begin, begin + half), lines.hash(end - half, end) + np.uint64(1)]
+            halves = np.stack(halves, axis=1)[size >= fewest_words]
+            texts = batch.num_rows
+            offsets = np.concatenate([[0], np.cumsum(np.where(size >= fewest_words, 4, 0))])
+            offsets = np.concatenate([offsets, np.full(texts, offsets[-1])])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("row").take(pa.array(np.concatenate([lines.text[kept], np.arange(texts)]))),
+                    pa.array(np.concatenate([lines.number[kept], np.full(texts, -1)]), pa.int32()),
+                    pa.array(np.concatenate([lines.hash(begin, end).view(np.int64), np.zeros(texts, np.int64)])),
+                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(halves.reshape(-1).view(np.int64))),
+                ],
+                ["row", "line", "hash", "halves"],
+            )
+
+    return run
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,22 +106,22 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.concatenate([whole[owner], whole[owner], whole]).view(np.int64)), pa.array(roles, pa.int32())], ["key", "hash", "role"])
 
 
-def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", fewest_words: int = FEWEST_WORDS) -> DataFrame:
     """One row per document: ``id_col, n_lines, repeated`` (numbers from 0 of the lines to remove, in order).
 
     Lines are the parts between line feeds, compared by their words; lines without a word are not counted and
-    never removed. Of equal lines the earliest stays, by document id and line number; a line of at least eight
-    words also goes if an earlier one, itself kept or not, differs by one word added, dropped or replaced.
+    never removed. Of equal lines the earliest stays, by document id and line number; a line of at least
+    ``fewest_words`` words also goes if an earlier one, itself kept or not, differs by one word added, dropped or replaced.
     Documents with a null id come first; rows that repeat an id are told apart by their text, and equal rows are
     one document. Null and empty texts have no lines. Lines are compared by 64-bit hashes.
     """
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("row", F.struct("id", F.xxhash64("text").alias("text_hash")))
     kind = docs.schema["row"].dataType.simpleString()
-    lines = settle(docs.select("row", "text").mapInArrow(_hash_lines, f"row {kind}, line int, hash long, halves array<long>"))
+    lines = settle(docs.select("row", "text").mapInArrow(_hash_lines(fewest_words), f"row {kind}, line int, hash long, halves array<long>"))
     documents, lines = lines.where("line < 0").select("row").distinct(), lines.where("line >= 0")
-    distinct = settle(lines.groupBy("hash").agg(F.min(F.struct("row", "line")).alias("first"), F.count("*").alias("n")))
+    distinct = settle(lines.groupBy("hash").agg(F.min(F.struct("row", "line")).alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")))
 
-    halves = lines.select(F.explode("halves").alias("half"), "hash").repartition("half").sortWithinPartitions("half", "hash")
+    halves = distinct.select(F.explode("halves").alias("half"), "hash").repartition("half").sortWithinPartitions("half", "hash")
     similar = halves.mapInArrow(shared_keys, "half long, hash long").select("hash").distinct()
     wanted = distinct.join(similar, "hash", "left_semi").groupBy(F.col("first.row").alias("row")).agg(F.collect_list("first.line").alias("lines"))
     variants = docs.join(broadcast_if_small(wanted), "row").select("text", "lines").mapInArrow(_variants, "key long, hash long, role int")
@@ -129,7 +133,7 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     against = F.when(F.col("role") == GAP, F.col("gap")).when(F.col("role") == SHORTER, F.col("whole")).otherwise(F.col("longer"))
     edited = placed.join(earliest, "key").where(against < F.col("first")).select("hash").distinct()
 
-    known = distinct.join(edited.withColumn("edited", F.lit(True)), "hash", "left").where("n > 1 or edited")
+    known = distinct.drop("halves").join(edited.withColumn("edited", F.lit(True)), "hash", "left").where("n > 1 or edited")
     judged = lines.join(known, "hash", "left").withColumn("gone", F.col("edited").isNotNull() | F.coalesce(F.struct("row", "line") != F.col("first"), F.lit(False)))
     found = judged.groupBy("row").agg(F.collect_set("line").alias("lines"), F.array_sort(F.collect_set(F.when(F.col("gone"), F.col("line")))).alias("repeated"))
     counted = documents.join(found, "row", "left").select("row.id", F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"), "repeated")

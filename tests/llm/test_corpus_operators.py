@@ -91,17 +91,18 @@ def within_one_word(a, b):
     return len(long) - len(short) == 1 and any(long[:k] + long[k + 1 :] == short for k in range(len(long)))
 
 
-def test_repeated_lines_equal_a_comparison_with_every_earlier_line(documents, texts):
+@pytest.mark.parametrize("fewest", [8, 1])
+def test_repeated_lines_equal_a_comparison_with_every_earlier_line(documents, texts, fewest):
     expected, earlier = {}, []
     for i, t in sorted(dict(texts).items()):
         expected[i] = []
         for n, line in enumerate((t or "").split("\n")):
             words = re.findall(r"[^\x20\x09-\x0D]+", line)
-            if words and any(w == words or min(len(w), len(words)) >= 8 and within_one_word(w, words) for w in earlier):
+            if words and any(w == words or min(len(w), len(words)) >= fewest and within_one_word(w, words) for w in earlier):
                 expected[i].append(n)
             if words:
                 earlier.append(words)
-    found = line_dedup.repeated_lines(documents).collect()
+    found = line_dedup.repeated_lines(documents, fewest_words=fewest).collect()
     assert {r.doc_id: r.repeated for r in found} == expected
 
 
