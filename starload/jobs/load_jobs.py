@@ -31,6 +31,7 @@ from starload.sources.warehouse import Warehouse, read_stored, read_stored_all
 
 DEFAULT_RUN_DATE = "2024-03-01"
 DEFAULT_INCREMENTAL_DATE = "2024-03-02"
+STORED_BUCKETS = 16
 
 
 def _staging(spark: SparkSession, tables_dir: str, **kw) -> Staging:
@@ -41,10 +42,10 @@ def _null(name: str, type_: str = "bigint"):
     return F.lit(None).cast(type_).alias(name)
 
 
-def _copy_warehouse(spark: SparkSession, tables_dir: str, label: str) -> tuple[Warehouse, str]:
+def _copy_warehouse(spark: SparkSession, tables_dir: str, label: str, buckets: int | None = None) -> tuple[Warehouse, str]:
     """A fresh warehouse holding a copy of the stored tables, and a work folder for the run."""
     base = run_dir(spark, label)
-    wh = Warehouse(spark, root=f"{base}/warehouse")
+    wh = Warehouse(spark, root=f"{base}/warehouse", buckets=buckets)
     wh.copy_from(read_stored_all(spark, tables_dir))
     return wh, base
 
@@ -258,9 +259,9 @@ def daily_snapshot_run(spark: SparkSession, tables_dir: str, d: str = DEFAULT_RU
     return LD.run_snapshot(st, wh, f"{base}/work", d)
 
 
-def incremental_load(spark: SparkSession, tables_dir: str, d: str = DEFAULT_INCREMENTAL_DATE) -> DataFrame:
+def incremental_load(spark: SparkSession, tables_dir: str, d: str = DEFAULT_INCREMENTAL_DATE, buckets: int | None = None) -> DataFrame:
     """Append one run date's new rows to a copy of the warehouse; table sizes before and after."""
-    wh, base = _copy_warehouse(spark, tables_dir, "incremental")
+    wh, base = _copy_warehouse(spark, tables_dir, "incremental", buckets)
     before = {t: wh.count(t) for t in LD.ALL_TABLES}
     st = _staging(spark, tables_dir, run_dates=[d])
     LD.load(st, wh, f"{base}/work", dates=[d])
@@ -269,6 +270,11 @@ def incremental_load(spark: SparkSession, tables_dir: str, d: str = DEFAULT_INCR
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
 
 
+def bucketed_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The incremental load into a warehouse whose movies and directors are bucketed by key, so that they are not shuffled."""
+    return incremental_load(spark, tables_dir, buckets=STORED_BUCKETS)
+
+
 def resume_interrupted_load(spark: SparkSession, tables_dir: str, d: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Rerun a partly loaded date against a copy of the warehouse; the fact rows it appends."""
     wh, base = _copy_warehouse(spark, tables_dir, "resume")

@@ -8,6 +8,9 @@ Two storage kinds share one interface:
 * A JDBC database. Key scans push the key projection into the database query,
   and appends go through Spark's JDBC writer with bounded parallelism.
 
+With ``buckets``, the Parquet movie and director tables are split by a hash of their key when written. They are then
+joined on that key where they lie: a load shuffles its own rows to them, however many are stored.
+
 Writes are appends only: a stored row is never rewritten or deleted. Only one
 writer may load a table at a time, since an anti-join followed by an append is
 not atomic.
@@ -15,6 +18,7 @@ not atomic.
 
 from __future__ import annotations
 
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +27,9 @@ from pyspark.sql import functions as F
 from starload import schemas as S
 from starload.session import exists
 
+#: The tables that grow with every load and are joined on their key alone.
+BUCKETED = ("movie", "director")
+
 
 class Warehouse:
     """The four star tables at a Parquet root, or in a JDBC database when url is given."""
@@ -36,6 +43,7 @@ class Warehouse:
         table_names: dict | None = None,
         write_partitions: int = 8,
         read_partitions: int = 8,
+        buckets: int | None = None,
     ):
         if (root is None) == (url is None):
             raise ValueError("give exactly one of root (Parquet) or url (JDBC)")
@@ -46,12 +54,28 @@ class Warehouse:
         self.names = {t: t for t in S.WAREHOUSE_TABLES} | (table_names or {})
         self.write_partitions = write_partitions
         self.read_partitions = read_partitions
+        #: Fixed when the tables are created; every later load must give the same number.
+        self.buckets = buckets if root else None
 
     # Layout ---------------------------------------------------------------
 
     def path(self, table: str) -> str:
         return f"{self.root}/{self.names[table]}"
 
+    def _bucketed(self, table: str) -> str | None:
+        """The name under which this session's catalog knows a bucketed table; None for others."""
+        if not self.buckets or table not in BUCKETED:
+            return None
+        name = f"starload_{table}_{zlib.crc32(self.path(table).encode()):08x}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema(table).fields)
+        keys = ", ".join(self.key_columns(table))
+        location = self.path(table).replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+        )
+        return name
+
     @staticmethod
     def schema(table: str):
         return S.WAREHOUSE_TABLES[table][0]
@@ -82,6 +106,8 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The stored rows with the declared column types."""
         schema = self.schema(table)
+        if bucketed := self._bucketed(table):
+            return self.spark.table(bucketed)
         if self.url is None:
             df = self.spark.read.schema(schema).parquet(self.path(table))
         else:
@@ -121,7 +147,9 @@ class Warehouse:
 
     def _write(self, table: str, df: DataFrame) -> None:
         part = self.partition_column(table)
-        if self.url is None:
+        if bucketed := self._bucketed(table):  # one task and file for each bucket
+            df.repartition(self.buckets, *self.key_columns(table)).write.insertInto(bucketed)
+        elif self.url is None:
             writer = df.write.mode("append")
             if part:
                 writer = writer.partitionBy(part)

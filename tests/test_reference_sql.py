@@ -68,6 +68,7 @@ CASES = [
     (report_jobs.birthplace_drift, report_jobs.BIRTHPLACE_DRIFT_SQL),
     (load_jobs.daily_snapshot_run, load_jobs.DAILY_RUN_REPORT_SQL),
     (load_jobs.incremental_load, load_jobs.INCREMENTAL_SIZES_SQL),
+    (load_jobs.bucketed_incremental_load, load_jobs.INCREMENTAL_SIZES_SQL),
     (load_jobs.snapshot_history_backfill, load_jobs.BACKFILL_ADDITIONS_SQL),
     (load_jobs.snapshot_two_days, load_jobs.TWO_DAY_ADDITIONS_SQL),
     (staging_jobs.conform_types, staging_jobs.CONFORMED_SLOTS_SQL),
