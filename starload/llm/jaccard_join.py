@@ -3,8 +3,9 @@
 Jaccard distance is a metric, so pivots can divide the documents into regions that are joined one by one:
 
 1. Documents with equal shingle sets are one point. Two points can only be linked if they share one of the
-   few rarest shingles of each (a set that loses more than a quarter of its shingles is too far away). Points
-   without such a partner are at distance one from everything that matters and need no region.
+   few rarest shingles of each (a set that loses more than a quarter of its shingles is too far away). Where
+   they first meet in the order of rarity, what each has missed before bounds how large the other may be. Points
+   without a partner within these bounds are linked with nothing and need no region.
 2. Around each shared rare shingle, the point that shares the most serves as pivot. Its region holds all
    points that share such a shingle with it, so points at a boundary belong to several regions, and each
    linked pair meets in at least one.
@@ -19,6 +20,7 @@ Jaccard distance is a metric, so pivots can divide the documents into regions th
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.components import components
 from starload.llm.tables import broadcast_if_small, read, settle
-from starload.llm.words import hashed_words, key_runs, mix, run_hashes, shared_keys, small_batches
+from starload.llm.words import hashed_words, key_runs, mix, run_hashes, small_batches
 
 SHINGLE_WORDS = 5
 LINK_PERCENT = 75
@@ -38,6 +40,16 @@ REGION_SHINGLES = 2_000_000
 COUNTED_SHINGLES = 4_000_000
 COMMON_SHINGLES = 1_000_000
 SHELL = 0.05
+#: Rare shingles are dealt by their first bits and compared by 32 more. A chance match costs a comparison, never a link.
+BUCKET_BITS = 12
+BUCKETS = 1 << BUCKET_BITS
+PACKED = ["bucket", "part", "packed"]
+PACKED_SHINGLES = 1_000_000
+#: A rare shingle of a set; sizes are kept as logarithms in steps of about 5 %, rounded so that no partner is lost.
+ENTRY = np.dtype([("rest", np.uint32), ("set", np.uint16), ("size", np.uint8), ("reach", np.uint8)])
+SIZE_STEPS = 20
+#: Copies beyond this number go through the search for partners like other texts.
+SKIPPED_COPIES = 5_000_000
 #: Larger regions are not thinned out, since that compares each pair of images.
 THINNED_POINTS = 1000
 
@@ -126,16 +138,38 @@ def _fingerprints(words: int):
     return run
 
 
-def _rare_shingles(words: int, percent: int, common):
-    """The rarest shingles of each set, as many as it can lose and one more, in one order for all sets."""
+def _reach(size: int, before: np.ndarray, percent: int) -> np.ndarray:
+    """The largest set that one of this size can be linked with, if their first common shingle has ``before`` others ahead."""
+    return ((100 * size - (100 + percent) * before) / percent).clip(1)
+
+
+def _rare_shingles(words: int, percent: int, common, copies):
+    """The rarest shingles of each set, as many as it can lose and one more, in one order for all sets.
+
+    They are packed by ``bucket``, the first bits of the shingle; ``part`` and a number within it stand for the set.
+    Rows without a bucket name the sets of a part. Documents in ``copies`` are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = common.value
         seen: set[int] = set()
+        keys: list[int] = []
+        held: list[np.ndarray] = []
+        size = 0
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            names = np.array(keys, np.int64).tobytes()
+            part = int.from_bytes(hashlib.blake2b(names, digest_size=8).digest(), "big") >> 17  # leaves room for a set's number
+            found = np.concatenate(held)
+            found = found[np.argsort(found["bucket"], kind="stable")]
+            cuts = np.flatnonzero(np.diff(found["bucket"], prepend=-1))
+            entries = [e.tobytes() for e in np.split(found["entry"], cuts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(found["bucket"][cuts], pa.int32()), pa.array([part] * len(cuts), pa.int64()), pa.array(entries, pa.binary())], PACKED)
+            yield pa.RecordBatch.from_arrays([pa.array([-1 - part % BUCKETS], pa.int32()), pa.array([part], pa.int64()), pa.array([names], pa.binary())], PACKED)
+
         for batch in small_batches(batches):
-            found, keys = [], []
-            for _, key, shingles in _sets(batch, words):
-                if key in seen or not len(shingles):
+            for doc, key, shingles in _sets(batch, words):
+                if doc is None or key in seen or not len(shingles) or _is_copy(copies.value, doc, key):
                     continue
                 seen.add(key)
                 count = len(shingles) + (-percent * len(shingles)) // 100 + 1
@@ -144,16 +178,73 @@ def _rare_shingles(words: int, percent: int, common):
                     at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
                     order = np.where(known[at] == shingles, rank[at], 0)
                 rare = shingles[np.argsort(order, kind="stable")[:count]]  # shingles are sorted: ties by hash
-                found.append(rare)
-                keys.append(np.full(len(rare), key, np.int64))
-            if found:
-                yield _batch("shingle key", np.concatenate(found).view(np.int64), np.concatenate(keys))
-            if len(seen) > COUNTED_SHINGLES:
-                seen.clear()
+                rows = np.empty(count, np.dtype([("bucket", np.int32), ("entry", ENTRY)]))
+                rows["bucket"] = rare >> np.uint64(64 - BUCKET_BITS)
+                rows["entry"]["rest"] = (rare >> np.uint64(32 - BUCKET_BITS)) & np.uint64(0xFFFFFFFF)
+                rows["entry"]["set"] = len(keys)
+                rows["entry"]["size"] = min(np.log(len(shingles)) * SIZE_STEPS, 255)
+                rows["entry"]["reach"] = np.ceil(np.log(_reach(len(shingles), np.arange(count), percent)) * SIZE_STEPS + 1e-6).clip(max=255)
+                held.append(rows)
+                keys.append(key)
+                size += count
+                if size > PACKED_SHINGLES or len(keys) == 1 << 16:
+                    yield from packed()
+                    keys, held, size = [], [], 0
+                    seen.clear()
+        if held:
+            yield from packed()
 
     return run
 
 
+def _pair_hash(docs: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """One number for a document's id and set."""
+    return mix(mix(docs.astype(np.int64).view(np.uint64)) + keys.astype(np.int64).view(np.uint64))
+
+
+def _is_copy(copies: np.ndarray, doc: int, key: int) -> bool:
+    if not len(copies):
+        return False
+    wanted = _pair_hash(np.array([doc]), np.array([key]))[0]
+    return copies[min(np.searchsorted(copies, wanted), len(copies) - 1)] == wanted
+
+
+def may_meet(shingle: np.ndarray, size: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Whether each row may have a partner with the same shingle, by their sizes; rows are sorted by shingle and size.
+
+    Of two linked sets, each is within the other's reach at their first common shingle, so they always stay.
+    """
+    _, group = np.unique(shingle, return_inverse=True)
+    at, spot = np.arange(len(group)), group.astype(np.int64) << 16
+    begin = np.searchsorted(group, group)
+    end = np.searchsorted(spot + size, spot + reach, "right")  # rows up to here are small enough
+    furthest = np.maximum.accumulate(spot + reach)
+    before = np.minimum(at, end)  # of the smaller sets, one must reach this one
+    return (end > at + 1) | ((before > begin) & (furthest[before - 1] >= spot + size))
+
+
+def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(shingle, member) of sets that may have a partner with that shingle, and (member, key) of all sets."""
+    for rows in key_runs(batches, "bucket"):
+        bucket, parts = rows.column("bucket")[0].as_py(), rows.column("part").to_numpy()
+        packed = [p.as_buffer() for p in rows.column("packed")]
+        if bucket < 0:
+            for part, names in zip(parts, packed, strict=True):
+                key = np.frombuffer(names, np.int64)
+                member = (int(part) << 16) + np.arange(len(key))
+                yield pa.RecordBatch.from_arrays([pa.nulls(len(key), pa.int64()), pa.array(member), pa.array(key)], ["shingle", "member", "key"])
+            continue
+        entries = [np.frombuffer(p, ENTRY) for p in packed]
+        member = np.repeat(parts << 16, [len(e) for e in entries])
+        entry = np.concatenate(entries)
+        member += entry["set"]
+        shingle = (bucket << 32) + entry["rest"].astype(np.int64)
+        order = np.argsort((shingle << 8) + entry["size"], kind="stable")
+        shingle, member, entry = shingle[order], member[order], entry[order]
+        kept = may_meet(shingle, entry["size"].astype(np.int64), entry["reach"].astype(np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(shingle[kept]), pa.array(member[kept]), pa.nulls(int(kept.sum()), pa.int64())], ["shingle", "member", "key"])
+
+
 def _packed_sets(words: int):
     """(key, n, set) of each document, the set as packed 64-bit numbers."""
 
@@ -290,11 +381,16 @@ def near_duplicate_classes(
     order = np.argsort(known)
     shared_order = spark.sparkContext.broadcast((known[order], times[order]))
 
-    rare = texts.mapInArrow(_rare_shingles(words, percent, shared_order), "shingle long, key long")
-    around = settle(rare.repartition("shingle").sortWithinPartitions("shingle", "key").mapInArrow(shared_keys, "shingle long, key long"))
-    weights = around.groupBy("key").agg(F.count("*").alias("weight"))
-    pivots = around.join(weights, "key").groupBy("shingle").agg(F.max(F.struct("weight", "key"))["key"].alias("region"))
     points = rows.where("n > 0 and id is not null").groupBy("key").agg(F.min("id").alias("node"), F.first("n").alias("n"))
+    repeated = rows.where("id is not null").join(points.select("key", "node"), "key").where("id != node").select("id", "key").limit(SKIPPED_COPIES).toArrow()
+    copies = spark.sparkContext.broadcast(np.sort(_pair_hash(repeated.column("id").to_numpy(), repeated.column("key").to_numpy())))
+
+    rare = texts.mapInArrow(_rare_shingles(words, percent, shared_order, copies), "bucket int, part long, packed binary")
+    met = settle(rare.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_partners, "shingle long, member long, key long"))
+    names = broadcast_if_small(met.where("shingle is null").select("member", "key").join(met.where("shingle is not null").select("member").distinct(), "member", "left_semi"))
+    around = met.where("shingle is not null").select("shingle", "member").join(names, "member").select("shingle", "key")
+    weights = broadcast_if_small(around.groupBy("key").agg(F.count("*").alias("weight")))
+    pivots = around.join(weights, "key").groupBy("shingle").agg(F.max(F.struct("weight", "key"))["key"].alias("region"))
     images = scanned.join(points.select("key", F.col("node").alias("id")), ["key", "id"]).select("key", "image", "n", F.col("id").alias("node"))
     placed = around.join(pivots, "shingle").select("region", "key").distinct().join(images, "key").repartition("region").sortWithinPartitions("region")
     members = settle(placed.select("region", "key", "node", "n", "image").mapInArrow(_thin_out(percent), "region long, key long, node long, n long"))

@@ -7,6 +7,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,26 @@ def test_near_copies_are_linked_around_a_pivot_that_resembles_none(spark):
     assert {tuple(r) for r in found} == classes([*enumerate(rows)])
 
 
+def test_only_sets_that_may_be_linked_meet_at_a_rare_shingle():
+    """Random sets over few shingles, so that most share rare ones by chance."""
+    draw = np.random.default_rng(3)
+    sets = [set(draw.choice(3000, 100 + k % 60, replace=False).tolist()) for k in range(150)]
+    sets += [set(list(s)[draw.integers(0, 22) :]) for s in sets[:50]]
+    rows = []
+    for k, s in enumerate(sets):
+        reach = jaccard_join._reach(len(s), np.arange(len(s) // 4 + 1), 75)
+        rows += [(shingle, len(s), r, k) for shingle, r in zip(sorted(s), np.ceil(reach), strict=False)]
+    shingle, size, reach, member = np.array(sorted(rows)).astype(np.int64).T
+    kept = jaccard_join.may_meet(shingle, size, reach)
+    left = set(zip(shingle[kept].tolist(), member[kept].tolist(), strict=True))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            first = min(sets[a] & sets[b])
+            assert {(first, a), (first, b)} <= left
+    shared = np.bincount(shingle)[shingle] > 1
+    assert kept.sum() < 0.75 * shared.sum()
+
+
 def test_contaminated_words_equal_a_scan(spark, documents, texts):
     long_text = next(t for _, t in texts if t and len(t) > 14000)
     items = [(1, " ".join(long_text.split()[5:40])), (2, "one two"), (3, None), (4, " ".join(long_text.split()[20:30])), (5, "…")]
