@@ -29,17 +29,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Orders the documents so that sources alternate by their target weights."""
-    return mixing.in_mixed_order(docs)
+    """Orders the documents so that sources alternate by their target weights, and adds each one's place in that order."""
+    return mixing.in_mixed_order(docs, positions=True)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds each document's training shard and its place in the mix.
+    """Adds each document's training shard.
 
-    Files are not read back in the order of their rows, so the place is a column: sorted by ``mix_position``, each
-    shard, like the whole corpus, is in mixed order.
+    Files are not read back in the order of their rows, so the mix gave each document its place as a column: sorted
+    by ``mix_position``, each shard, like the whole corpus, is in mixed order.
     """
-    return sharding.assign_shards(mixing.mix_sources(docs))
+    return sharding.assign_shards(docs)
 
 
 STAGES = [

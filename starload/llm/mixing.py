@@ -110,9 +110,13 @@ def mix_sources(
     return slotted.select("doc.*", "mix_slot", "mix_position")
 
 
-def in_mixed_order(documents: DataFrame, **options) -> DataFrame:
-    """The same rows and columns, laid out in mixed order over the partitions and within them."""
-    return mix_sources(documents, **options).orderBy("mix_position").select(documents.columns)
+def in_mixed_order(documents: DataFrame, positions: bool = False, **options) -> DataFrame:
+    """The same rows and columns, laid out in mixed order over the partitions and within them.
+
+    With ``positions`` they also keep ``mix_slot`` and ``mix_position``, which tell the order once rows have moved.
+    """
+    mixed = mix_sources(documents, **options).orderBy("mix_position")
+    return mixed if positions else mixed.select(documents.columns)
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -150,6 +150,12 @@ def test_sharded_documents_can_be_read_in_mixed_order(spark, documents):
     assert [r.doc_id for r in sharded.orderBy("mix_position").collect()] == [r.doc_id for r in mixed.collect()]
 
 
+def test_shards_take_over_the_order_that_the_mix_gave(spark, documents):
+    reverse = corpus_pipeline.mix(spark, documents, "").withColumn("mix_position", -F.col("mix_position"))
+    sharded = corpus_pipeline.shard(spark, reverse, "")
+    assert sorted(r.mix_position for r in sharded.collect()) == sorted(r.mix_position for r in reverse.collect())
+
+
 def test_shard_table_is_even_and_stable():
     before = sharding.fill_table([f"n{k}" for k in range(10)], 1009)
     after = sharding.fill_table([f"n{k}" for k in range(9)], 1009)
