@@ -28,6 +28,9 @@ KINDS = [S.LISTING, S.MOVIE, S.PERSON]
 # An unusable answer is followed by at most five more tries.
 ATTEMPTS = 6
 
+# Beyond this many requests, every stored answer of their dates is decoded rather than looked up first.
+LOOKED_UP = 5_000_000
+
 # Sends requests (run_date, the kind's key, and attempt counted from 1) and returns their answers as landed rows.
 Fetch = Callable[[DataFrame, str], DataFrame]
 
@@ -59,6 +62,14 @@ class Landing:
         rows = L.read_landed(self.spark, self.path(kind), kind)
         return rows if dates is None else rows.where(F.col("run_date").isin([F.lit(d).cast("date") for d in dates]))
 
+    def answers_to(self, kind: str, requests: DataFrame) -> DataFrame:
+        """The stored responses that answer the given requests, decoded; other bodies are not parsed."""
+        stored = self.read(kind, dates_of(requests))
+        wanted = requests.select("run_date", S.REQUEST_KEY[kind]).distinct()
+        if wanted.count() <= LOOKED_UP:
+            stored = stored.join(F.broadcast(wanted), ["run_date", S.REQUEST_KEY[kind]], "left_semi")
+        return L.decode(stored, kind)
+
     def add(self, kind: str, answers: DataFrame) -> None:
         writer = answers.select(*S.landed_schema(kind).fieldNames()).write.mode("append")
         if not exists(self.spark, f"{self.path(kind)}/*.parquet"):
@@ -72,8 +83,8 @@ class Landing:
 
     def answered(self, kind: str, requests: DataFrame) -> DataFrame:
         """The requests with ``answers``, how many are stored, and ``served``, whether one of them is usable."""
-        key, dates = S.REQUEST_KEY[kind], dates_of(requests)
-        stored = L.decode(self.read(kind, dates), kind).groupBy("run_date", F.col("request_key").alias(key))
+        key = S.REQUEST_KEY[kind]
+        stored = self.answers_to(kind, requests).groupBy("run_date", F.col("request_key").alias(key))
         stored = stored.agg(F.count_distinct("fetch_id").alias("answers"), F.max("usable").alias("served"))
         found = requests.join(stored, ["run_date", key], "left")
         return found.withColumns({"answers": F.coalesce("answers", F.lit(0)).cast("int"), "served": F.coalesce("served", F.lit(False))})
@@ -100,7 +111,7 @@ def ask(
 ) -> DataFrame:
     """Send the requests that have no usable answer yet, store all answers, and repeat for those still without one.
 
-    The requests of each attempt are written under work_dir first. It ends
+    The requests of each attempt are written under work_dir first, and only their answers are looked at for the next. It ends
     when all are served, after the given attempts, or when an attempt brings no answer. With
     in_all, answers stored before count as attempts too, so a request that keeps failing is given up for good. pause is
     the wait in seconds before the second attempt; it doubles each time.
@@ -108,15 +119,16 @@ def ask(
     """
     asked = LD.materialize(requests.select("run_date", S.REQUEST_KEY[kind]).distinct(), f"{work_dir}/{kind}-requests")
     dates = dates_of(asked)
-    stored = landing.read(kind, dates).count()
+    stored, open_requests = landing.read(kind, dates).count(), asked
     for attempt in range(1, attempts + 1):
-        todo = landing.answered(kind, asked).where("not served")
+        todo = landing.answered(kind, open_requests).where("not served")
         if in_all:
             todo = todo.where(F.col("answers") < attempts)
         todo = todo.withColumn("attempt", F.col("answers") + 1).drop("answers", "served")
         todo = LD.materialize(todo, f"{work_dir}/{kind}-attempt-{attempt}")
         if todo.isEmpty():
             break
+        open_requests = todo.drop("attempt")
         if attempt > 1 and pause:
             time.sleep(pause * 2 ** (attempt - 2))
         landing.add(kind, fetch(todo, kind))

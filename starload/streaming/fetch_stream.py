@@ -29,10 +29,9 @@ def fetch_listed(listing: DataFrame, landing: live.Landing, fetch: live.Fetch, w
     movies = live.ask(landing, S.MOVIE, listed_movies(listing), fetch, work_dir, in_all=True, **tries)
     if movies.isEmpty():
         return
-    answers = L.choose(L.decode(landing.read(S.MOVIE, live.dates_of(movies)), S.MOVIE))
+    answers = L.choose(landing.answers_to(S.MOVIE, movies))
     details = answers.select("run_date", F.col("request_key").alias("movie_id"), "payload.director_id")
-    people = http.person_requests(details.join(movies, ["run_date", "movie_id"], "left_semi"))
-    live.ask(landing, S.PERSON, people, fetch, work_dir, in_all=True, **tries)
+    live.ask(landing, S.PERSON, http.person_requests(details.join(movies, ["run_date", "movie_id"], "left_semi")), fetch, work_dir, in_all=True, **tries)
 
 
 def start(listing: DataFrame, landing: live.Landing, fetch: live.Fetch, work_dir: str, checkpoint: str, trigger: dict | None = None, **tries):

@@ -151,3 +151,11 @@ def test_details_are_fetched_once_though_the_stream_stops_and_pages_repeat(spark
     assert made == {
         (S.MOVIE, 11): (1, True), (S.MOVIE, 12): (3, True), (S.MOVIE, 13): (1, True), (S.PERSON, 70): (1, True), (S.PERSON, 71): (6, False),
     }
+
+
+def test_only_answers_to_the_given_requests_are_decoded(spark, tmp_path):
+    landing = live.Landing(spark, f"{tmp_path}/landing")
+    asked = spark.createDataFrame([(DAY, 11), (DAY, 12), (DAY, 13)], "run_date date, movie_id long")
+    live.ask(landing, S.MOVIE, asked, live.over_http(MadeUpApi({(S.MOVIE, 12): 3}), partitions=2), f"{tmp_path}/work")
+    found = landing.answers_to(S.MOVIE, asked.where("movie_id = 12")).select("request_key", "usable").collect()
+    assert sorted(tuple(r) for r in found) == [(12, False), (12, False), (12, True)]
