@@ -1,11 +1,13 @@
 """Structured Streaming over landed responses as they arrive.
 
-Each micro-batch adds its landed rows to a store partitioned by run date and
-then stages the run dates it touched again, with the batch code of the daily
-load. The staged rows of each date are written as a new version, also when
+Each micro-batch decodes its landed rows, adds them to a store partitioned by
+run date, and then stages the run dates it touched again, with the batch code of
+the daily load. So a body is parsed once, however often its date is staged. The staged rows of each date are written as a new version, also when
 there are none, and readers take the newest version of every date. So late,
 changed and repeated responses give what a batch job over all responses gives,
-however late they land, and a micro-batch costs as much as the dates it touches.
+however late they land. Beyond decoding its own rows, a micro-batch costs a read
+of the decoded fields of the dates it touches: let a trigger take all that has
+landed, not one file, where many files land at a time.
 
 Progress lives in the checkpoint folder. Everything a micro-batch writes is
 named by its batch id and written whole when the batch is replayed, so a
@@ -23,37 +25,47 @@ from starload import schemas as S
 from starload.operators.keys import first_per_key, new_rows
 from starload.plans.staging import Staging
 from starload.session import exists
+from starload.sources import landed as L
 
 KINDS = [S.LISTING, S.MOVIE, S.PERSON]
 
 
 class LandedStore:
-    """Landed responses of all kinds, in a folder per run date and batch."""
+    """Decoded responses of all kinds, in a folder per run date and batch; each kind's payload has a column of its own."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.schema = self._decoded({kind: spark.createDataFrame([], S.landed_schema(kind)) for kind in KINDS}).schema
+
+    @staticmethod
+    def _decoded(landed: dict[str, DataFrame]) -> DataFrame:
+        parts = [
+            L.decode(rows, kind).select("kind", "request_key", "fetch_id", "fetched_at", "usable", F.col("payload").alias(kind), "run_date")
+            for kind, rows in landed.items()
+        ]
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     def write(self, rows: DataFrame, batch_id: int) -> list:
         """Add a micro-batch's rows and return its run dates; rows without one belong to no snapshot."""
-        dated = rows.where(F.col("run_date").isNotNull()).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        writer = dated.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date", "batch")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        return [r.run_date for r in dated.select("run_date").distinct().collect()]
-
-    def landed(self, dates: list) -> dict[str, DataFrame]:
-        """All responses of the given run dates by kind, shaped as landed tables; only those dates' folders are read."""
-        folders = [f"{self.path}/run_date={d}" for d in dates]
-        rows = self.spark.read.schema(
-            "kind string, request_key bigint, fetch_id bigint, status int, fetched_at timestamp, body string, run_date date"
-        ).option("basePath", self.path).parquet(*folders)
-        return {
-            kind: rows.where(F.col("kind") == kind).select(
+        dated = rows.where(F.col("run_date").isNotNull())
+        landed = {
+            kind: dated.where(F.col("kind") == kind).select(
                 *[F.col("request_key" if f.name == S.REQUEST_KEY[kind] else f.name).cast(f.dataType).alias(f.name)
                   for f in S.landed_schema(kind)]
             )
             for kind in KINDS
         }
+        decoded = self._decoded(landed).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        writer = decoded.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        return [r.run_date for r in dated.select("run_date").distinct().collect()]
+
+    def decoded(self, dates: list) -> dict[str, DataFrame]:
+        """All responses of the given run dates by kind, as far as choosing among them needs; only those dates' folders are read."""
+        folders = [f"{self.path}/run_date={d}" for d in dates]
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return {kind: rows.where(F.col("kind") == kind).withColumn("payload", F.col(kind)).drop(*KINDS) for kind in KINDS}
 
 
 class DateVersions:
@@ -100,13 +112,13 @@ class _StagedStream:
         self.store = LandedStore(spark, f"{base}/landed")
         self.versions = DateVersions(spark, f"{base}/staged", schema, "movie_id")
 
-    def staged_rows(self, landed: dict[str, DataFrame], dates: list) -> DataFrame:
+    def staged_rows(self, decoded: dict[str, DataFrame], dates: list) -> DataFrame:
         raise NotImplementedError
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         dates = self.store.write(rows, batch_id)
         if dates:
-            self.versions.write(self.staged_rows(self.store.landed(dates), dates), dates, batch_id)
+            self.versions.write(self.staged_rows(self.store.decoded(dates), dates), dates, batch_id)
 
     def _start(self, streams: dict[str, DataFrame], checkpoint: str, trigger: dict | None):
         rows = reduce(DataFrame.unionByName, [landed_rows(df, kind) for kind, df in streams.items()])
@@ -124,8 +136,9 @@ class SnapshotFactStream(_StagedStream):
         super().__init__(spark, work_dir, S.FACT)
         self.listing = listing
 
-    def staged_rows(self, landed: dict[str, DataFrame], dates: list) -> DataFrame:
-        return Staging(self.listing, landed[S.MOVIE], landed[S.PERSON], run_dates=dates).fact
+    def staged_rows(self, decoded: dict[str, DataFrame], dates: list) -> DataFrame:
+        listing = L.decode(self.listing.where(F.col("run_date").isin(dates)), S.LISTING)
+        return Staging.from_decoded(listing, decoded[S.MOVIE], decoded[S.PERSON]).fact
 
     def start(self, details: DataFrame, people: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Start the query over streaming details and people; returns the StreamingQuery."""
@@ -147,8 +160,8 @@ class NewMovieStream(_StagedStream):
         super().__init__(spark, work_dir, S.DIM_MOVIE)
         self.stored = stored
 
-    def staged_rows(self, landed: dict[str, DataFrame], dates: list) -> DataFrame:
-        return Staging(landed[S.LISTING], landed[S.MOVIE], landed[S.PERSON]).dim_movie
+    def staged_rows(self, decoded: dict[str, DataFrame], dates: list) -> DataFrame:
+        return Staging.from_decoded(*[decoded[kind] for kind in KINDS]).dim_movie
 
     def start(self, listing: DataFrame, details: DataFrame, people: DataFrame, checkpoint: str, trigger: dict | None = None):
         """Start the query over the three streaming landed tables; returns the StreamingQuery."""

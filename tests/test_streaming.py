@@ -88,3 +88,14 @@ def test_added_movies_take_the_earliest_date_however_late_it_lands(spark):
     assert titles() == [("added", "Second title"), ("stored", "Stored")]
     a.land(S.MOVIE, [(1, DAY1, 6, 1, DETAIL)])
     assert titles() == [("added", "First title"), ("stored", "Stored")]
+
+
+def test_bodies_are_parsed_once_and_dates_staged_from_their_fields(spark):
+    a = Arrivals(spark)
+    listing = landed(spark, S.LISTING, [(1, DAY1, 0, 1, page("A"))])
+    a.land(S.MOVIE, [(1, DAY1, 0, 1, dict(DETAIL, overview="long " * 50))])
+    a.land(S.PERSON, [(1, DAY1, 0, 7, PERSON)])
+    a.run(SnapshotFactStream(spark, listing, f"{a.base}/out"), S.MOVIE, S.PERSON)
+    stored = spark.read.parquet(f"{a.base}/out/landed")
+    assert "body" not in stored.columns
+    assert [r.popularity for r in stored.where("kind = 'movie'").select("movie.popularity").collect()] == [1.5]
