@@ -21,7 +21,7 @@ Jaccard distance is a metric, so pivots can divide the documents into regions th
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -246,12 +246,15 @@ def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _packed_sets(words: int):
-    """(key, n, set) of each document, the set as packed 64-bit numbers."""
+    """(key, n, set) of each set that a task's documents have, the set as packed 64-bit numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in small_batches(batches):
-            rows = [(key, len(s), s.tobytes()) for _, key, s in _sets(batch, words)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["key", "n", "set"])
+            rows = {key: (key, len(s), s.tobytes()) for _, key, s in _sets(batch, words) if key not in seen}
+            seen.update(rows)
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows.values(), strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["key", "n", "set"])
 
     return run
 
@@ -326,14 +329,14 @@ def _pivot_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("region", "key", "node", "n", "pivot_node", "pivot_n")), pa.array(shared, pa.int64())], ["region", "key", "node", "n", "pivot_node", "pivot_n", "shared"])
 
 
-def _divide(members: DataFrame, large: DataFrame, sets: DataFrame, percent: int, region_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """The members of too large regions in smaller ones, and the links to their pivots.
+def _divide(members: DataFrame, centres: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, region_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """The members of too large regions in smaller ones, and the links to their pivots, the ``centres``.
 
-    Shells around the pivot are cut into cells of at most half a region; a new region is a pair of cells.
+    Shells around the pivot are cut into cells of at most half a region; a new region is a pair of cells. Only the sets
+    of these members and pivots are moved.
     """
-    pivots = sets.select(F.col("key").alias("region"), F.col("set").alias("pivot_set"), F.col("n").alias("pivot_n"), F.col("node").alias("pivot_node"))
-    far = members.join(broadcast_if_small(large.select("region")), "region", "left_semi")
-    known = far.join(sets.select("key", "set"), "key").join(pivots, "region")
+    pivots = centres.join(sets_of(centres).dropDuplicates(["key"]), "key").select(F.col("key").alias("region"), F.col("set").alias("pivot_set"), F.col("n").alias("pivot_n"), F.col("node").alias("pivot_node"))
+    known = sets_of(members).join(broadcast_if_small(members.drop("n")), "key").join(broadcast_if_small(pivots), "region")
     known = settle(known.mapInArrow(_pivot_overlaps, "region long, key long, node long, n long, pivot_node long, pivot_n long, shared long"))
     union = F.col("n") + F.col("pivot_n") - F.col("shared")
     known = known.withColumn("inside", 100 * F.col("shared") >= percent * union).withColumn("shell", F.when(F.col("inside"), -1).otherwise(F.floor((1 - F.col("shared") / union) / SHELL)))
@@ -396,16 +399,22 @@ def near_duplicate_classes(
     members = settle(placed.select("region", "key", "node", "n", "image").mapInArrow(_thin_out(percent), "region long, key long, node long, n long"))
 
     large = members.groupBy("region").agg(F.sum("n").alias("n"), F.count("*").alias("points")).where(f"n > {region_shingles} and points > 2")
-    # A large region is divided around its pivot, which may itself have left the region.
-    centres = points.join(broadcast_if_small(large.select(F.col("region").alias("key"))), "key", "left_semi")
-    wanted = members.select("node").unionByName(centres.select("node")).distinct().withColumnRenamed("node", "id")
-    sets = texts.join(broadcast_if_small(wanted), "id", "left_semi").mapInArrow(_packed_sets(words), "key long, n long, set binary")
+
+    def sets_of(some: DataFrame) -> DataFrame:
+        """``key, n, set`` of the documents named by ``node``; of rows that repeat an id, also other sets."""
+        wanted = some.select(F.col("node").alias("id")).distinct()
+        return texts.join(broadcast_if_small(wanted), "id", "left_semi").mapInArrow(_packed_sets(words), "key long, n long, set binary")
+
     links = None
     if large.limit(1).count():
-        sets = settle(sets.join(points.select("key", "node"), "key").dropDuplicates(["key"]))
-        parts, links = _divide(members, large, sets, percent, region_shingles)
-        members = members.join(broadcast_if_small(large.select("region")), "region", "left_anti").unionByName(parts)
-    gathered = members.select("region", "key", "node").join(sets.select("key", "set"), "key").select("region", "node", "set")
+        large = broadcast_if_small(large.select("region"))
+        # A large region is divided around its pivot, which may itself have left the region.
+        centres = points.join(large.withColumnRenamed("region", "key"), "key", "left_semi").select("key", "node")
+        parts, links = _divide(members.join(large, "region", "left_semi"), centres, sets_of, percent, region_shingles)
+        members = members.join(large, "region", "left_anti").unionByName(parts)
+    # Sets are by far the widest rows here: with the members broadcast, they are shuffled once, to their regions.
+    members = broadcast_if_small(members.select("region", "key", "node"))
+    gathered = sets_of(members).join(members, "key").select("region", "node", "set")
     found = gathered.repartition("region").sortWithinPartitions("region").mapInArrow(_join_regions(percent), "node long, root long")
     roots = components(found if links is None else found.unionByName(links))
 

@@ -73,6 +73,27 @@ def test_near_copies_are_linked_around_a_pivot_that_resembles_none(spark):
     assert {tuple(r) for r in found} == classes([*enumerate(rows)])
 
 
+def test_dividing_a_large_region_stores_no_sets_but_those_of_pivots(spark, monkeypatch):
+    def copies(name, count):
+        return [" ".join(f"{name}{i}" if i != 7 * k else "other" for i in range(120)) for k in range(1, count + 1)]
+
+    stored = []
+    settle = jaccard_join.settle
+
+    def recorded(df):
+        df = settle(df)
+        stored.extend(df.count() for c in df.columns if c in ("set", "pivot_set"))
+        return df
+
+    monkeypatch.setattr(jaccard_join, "settle", recorded)
+    monkeypatch.setattr("starload.llm.tables.settle", recorded)
+    rows = [*copies("a", 12), *copies("b", 2), *copies("c", 2)]
+    found = jaccard_join.near_duplicate_classes(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), region_shingles=600).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 12 else i - i % 2 for i in range(16)}
+    assert 0 < sum(stored) < 12  # the large group alone has twelve sets
+
+
+
 def test_only_sets_that_may_be_linked_meet_at_a_rare_shingle():
     """Random sets over few shingles, so that most share rare ones by chance."""
     draw = np.random.default_rng(3)
