@@ -96,10 +96,10 @@ class Model:
 
 def _settle(low: np.ndarray, size: np.ndarray, emit) -> None:
     """Shifts settled words out of the lanes' ranges; ``emit(lanes)`` is told whose, in order, before each shift."""
-    lanes = np.arange(len(low))
+    lanes, lows, sizes = np.arange(len(low)), low, size
     while True:
-        settled = (low[lanes] ^ (low[lanes] + size[lanes])) < SETTLED
-        narrow = ~settled & (size[lanes] < LEAST)
+        settled = (lows ^ (lows + sizes)) < SETTLED
+        narrow = ~settled & (sizes < LEAST)
         if narrow.any():  # the range straddles a word's border: cut it there
             at = lanes[narrow]
             size[at] = (~low[at] + np.uint64(1)) & (LEAST - np.uint64(1))
@@ -107,8 +107,8 @@ def _settle(low: np.ndarray, size: np.ndarray, emit) -> None:
         if not len(lanes):
             return
         emit(lanes)
-        low[lanes] <<= WORD
-        size[lanes] <<= WORD
+        lows, sizes = low[lanes] << WORD, size[lanes] << WORD
+        low[lanes], size[lanes] = lows, sizes
 
 
 def _lanes(count: int) -> int:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -19,15 +20,20 @@ import pyarrow.compute as pc
 
 #: Distinct pieces whose ids a worker remembers, about 200 MB.
 REMEMBERED = 1_000_000
+#: Few enough that their lists of ids are gone before the garbage collector looks through them again and again.
+ENCODED_AT_ONCE = 500
 
 _BYTES = np.arange(256)
 _LETTER = (_BYTES | 32 >= 97) & (_BYTES | 32 <= 122) & (_BYTES < 128)
-#: Last bytes of white-space characters beyond ASCII; other characters that end in them are only cut less.
+#: Last bytes of white-space characters beyond ASCII. Characters of two bytes that end in them are letters or signs if
+#: they begin with one of ``_TWO_BYTES``; longer ones are only cut less.
 _WIDE_SPACE = np.isin(_BYTES, [*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF])
+_TWO_BYTES = (_BYTES >= 0xC3) & (_BYTES < 0xE0)
 _SOLID = (_BYTES > 32) & ~_WIDE_SPACE
 _OTHER = (_BYTES < 128) & ~_LETTER
-#: Bits per byte value: may end a piece before any other ASCII character, or before a space; is such a character, or a space.
-_KINDS = (_LETTER + 2 * _SOLID + 4 * _OTHER + 8 * (_BYTES == 32)).astype(np.uint8)
+#: Bits per byte value: may end a piece before any other ASCII character, or before a space; is such a character, or a space;
+#: may end a piece before a space if it follows one of ``_TWO_BYTES``; is one of these.
+_KINDS = (_LETTER + 2 * _SOLID + 4 * _OTHER + 8 * (_BYTES == 32) + 16 * (_WIDE_SPACE & (_BYTES >= 128)) + 128 * _TWO_BYTES).astype(np.uint8)
 
 MEMORY: dict[str, dict[str, bytes]] = {}
 
@@ -52,6 +58,7 @@ class Pieces:
             return
         at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         kinds = _KINDS[np.frombuffer(data, np.uint8)[at[0] : at[-1]]]
+        kinds[1:] |= (kinds[1:] >> 3) & (kinds[:-1] >> 6) & 2
         begins = np.zeros(len(kinds) + 1, bool)
         begins[1:-1] = kinds[:-1] & (kinds[1:] >> 2)
         begins[at - at[0]] = True
@@ -65,12 +72,14 @@ class Pieces:
     def ids(self, name: str, encode: Callable[[list[str]], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
         """(ids, bounds) of the distinct pieces' tokens; ``name`` tells one tokenizer's memory from another's."""
         known = MEMORY.setdefault(name, {})
-        new = [p for p in self.distinct if p not in known]
+        found = list(map(known.get, self.distinct))
+        new = [i for i, ids in enumerate(found) if ids is None]
         if len(known) + len(new) > REMEMBERED:
             known.clear()
-            new = self.distinct
-        known.update(zip(new, (np.array(ids, np.uint32).tobytes() for ids in encode(new)), strict=True))
-        found = [known[p] for p in self.distinct]
+        for some in itertools.batched(new, ENCODED_AT_ONCE):
+            pieces = [self.distinct[i] for i in some]
+            for i, piece, ids in zip(some, pieces, encode(pieces), strict=True):
+                found[i] = known[piece] = array("I", ids).tobytes()
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         return np.frombuffer(b"".join(found), np.uint32), np.concatenate([[0], np.cumsum(sizes)])
 
@@ -110,7 +119,8 @@ def encoder(tokenizer) -> Callable[[list[str]], list[list[int]]]:
     def encode(texts: list[str]) -> list[list[int]]:
         plain = [form is not None and t.isascii() and t.removeprefix(" ").isalpha() for t in texts]
         others = iter(tokenizer.encode_batch_fast([t for t, p in zip(texts, plain, strict=True) if not p], add_special_tokens=False))
-        return [[token.id for token in tokenizer.model.tokenize(form(t))] if p else next(others).ids for t, p in zip(texts, plain, strict=True)]
+        tokenize = tokenizer.model.tokenize  # each look at ``model`` makes a new object
+        return [[token.id for token in tokenize(form(t))] if p else next(others).ids for t, p in zip(texts, plain, strict=True)]
 
     return encode
 

@@ -74,7 +74,7 @@ def _write(vocabulary, end_id: int, block_ids: int):
         def block() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([write_block(parts, np.concatenate(held), number)], pa.binary())], ["block"])
 
-        for batch in small_batches(batches, 1000):
+        for batch in small_batches(batches, 2000):
             ids, bounds = token_ids(batch.column(1), str(hash(vocabulary.value)), tokenizer)
             for i, doc in enumerate(batch.column(0).to_pylist()):
                 rest, kind = np.append(ids[bounds[i] : bounds[i + 1]], np.uint32(end_id)), BEGINS | (0 if doc is None else NAMED)
@@ -141,7 +141,7 @@ def _read(with_ids: bool):
             for path, content in zip(batch.column(0), batch.column(1), strict=True):
                 held, size = [], 0
                 for doc, at, ids in documents_of(content.as_py()):
-                    held.append((path.as_py(), doc, at, len(ids), zlib.crc32(ids.astype("<u4").tobytes()), ids.astype(np.int32) if with_ids else None))
+                    held.append((path.as_py(), doc, at, len(ids), zlib.crc32(ids.astype("<u4", copy=False)), ids.astype(np.int32) if with_ids else None))
                     size += len(ids)
                     if size > BLOCK_IDS or len(held) == 10_000:
                         yield rows(held)

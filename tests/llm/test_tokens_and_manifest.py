@@ -199,3 +199,11 @@ def test_a_single_row_is_its_own_root_and_empty_tables_have_none(spark, document
     path = run_dir(spark, "test")
     token_files.write_token_files(none, path, f"{FOLDER}/word_bpe_49k.json", 2)
     assert token_files.token_positions(token_files.read_token_files(spark, path)).count() == 0
+
+
+def test_texts_are_cut_after_accented_letters_but_not_after_wide_spaces():
+    import pyarrow as pa
+
+    wide = "a  b  c　 d\u0085 e"
+    found = pieces.Pieces(pa.array(["né à côté d'un café là", wide]))
+    assert [found.distinct[i] for i in found.index] == ["né", " à", " côté", " d", "'un", " café", " là", wide]
